@@ -1,0 +1,78 @@
+"""Equi-joins that stay balanced when one key owns a large share of the rows.
+
+A sort-merge join sends every row of a key to one task. When a single
+account owns, say, a third of all report lines, that task does a third of
+the work. ``salted_join`` finds such hot keys first, spreads each hot key's
+rows on the large side over ``salts`` sub-keys, and copies only the hot
+keys' rows on the other side to every sub-key. Cold keys join as usual.
+
+The hot-key list is a top-k over a partial-aggregated key count, so what is
+broadcast is bounded by ``max_hot_keys`` rows whatever the data size. Keys
+beyond that bound are still joined exactly, only without salting.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int, max_hot_keys: int) -> DataFrame:
+    """Up to ``max_hot_keys`` non-null keys holding at least ``min_rows`` rows each."""
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .where(F.col("_rows") >= min_rows)
+        .orderBy(F.col("_rows").desc(), F.col(key))
+        .limit(max_hot_keys)
+        .select(F.col(key).alias("_hot_key"))
+    )
+
+
+def salted_join(
+    large: DataFrame,
+    small: DataFrame,
+    large_key: str,
+    small_key: str,
+    how: str = "inner",
+    salts: int = 64,
+    min_rows: int = 100_000,
+    max_hot_keys: int = 1000,
+) -> DataFrame:
+    """Join ``large`` to ``small`` on ``large_key == small_key``.
+
+    ``how`` is ``inner`` or ``left`` (all rows of ``large`` kept). Row
+    multiplicity is exactly that of the plain join: each large row meets
+    each matching small row once. The salt of a large row is a hash of the
+    row itself, so a retried task puts every row back on the same sub-key.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"salted_join supports inner and left joins, not {how!r}")
+    hot = F.broadcast(hot_keys(large, large_key, min_rows, max_hot_keys).withColumn("_is_hot", F.lit(True)))
+
+    large_cols = [F.col(c) for c in large.columns]
+    large_salted = (
+        large.join(hot, F.col(large_key) == F.col("_hot_key"), "left")
+        .withColumn(
+            "_salt",
+            F.when(F.col("_is_hot"), F.pmod(F.xxhash64(*large_cols), F.lit(salts))).otherwise(F.lit(0)),
+        )
+        .drop("_hot_key", "_is_hot")
+    )
+    small_salted = (
+        small.join(hot, F.col(small_key) == F.col("_hot_key"), "left")
+        .withColumn(
+            "_salt",
+            F.explode(
+                F.when(F.col("_is_hot"), F.sequence(F.lit(0).cast("bigint"), F.lit(salts - 1).cast("bigint")))
+                .otherwise(F.array(F.lit(0).cast("bigint")))
+            ),
+        )
+        .drop("_hot_key", "_is_hot")
+        .withColumnRenamed("_salt", "_salt_small")
+    )
+    cond = (large_salted[large_key] == small_salted[small_key]) & (
+        large_salted["_salt"] == small_salted["_salt_small"]
+    )
+    return large_salted.join(small_salted, cond, how).drop("_salt", "_salt_small")

@@ -21,7 +21,7 @@ from scorewise.operators.counts import count_by
 from scorewise.operators.histogram import dense_histogram
 from scorewise.operators.skew import salted_join
 from scorewise.plans import sql_text as sql
-from scorewise.plans.reports import latest_lines, report_lines, scores_of, well_formed
+from scorewise.plans.reports import latest_lines, latest_report_files, report_lines, scores_of, well_formed
 from scorewise.sources.tables import load_tables
 
 NOT_DEFINED = "N/D"
@@ -64,9 +64,13 @@ def average_score(reports: DataFrame) -> DataFrame:
 
 
 def latest_scores(reports: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """Readable scores of the lines of each account key's latest file."""
-    lines = latest_lines(reports, landed_files)
-    return lines.select(F.explode("scores").alias("score"))
+    """Readable scores of the lines of each account key's latest file.
+
+    Scores are unnested from the raw lines and read one element per row, so
+    the reading stays in generated code instead of a per-row lambda.
+    """
+    latest = latest_report_files(landed_files).select("source_path")
+    return scores_of(reports.join(latest, "source_path", "left_semi"))
 
 
 def average_score_latest(reports: DataFrame, landed_files: DataFrame) -> DataFrame:

@@ -24,3 +24,9 @@ def from_epoch_millis(ms: Column | str) -> Column:
     """UTC timestamp (without time zone) from epoch milliseconds; null stays null."""
     m = F.col(ms) if isinstance(ms, str) else ms
     return F.timestamp_add("MILLISECOND", m, _EPOCH)
+
+
+def utc_wall_clock(instant: Column | str) -> Column:
+    """A timestamp with time zone as its UTC wall clock, without time zone."""
+    i = F.col(instant) if isinstance(instant, str) else instant
+    return F.timestamp_add("MICROSECOND", F.unix_micros(i), _EPOCH)

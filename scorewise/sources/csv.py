@@ -29,9 +29,17 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out.write.mode("overwrite").options(**_KEEP_TEXT).csv(path)
 
 
+# A null token no writer emits: with it, an unquoted empty field reads as null
+# and a quoted empty field ("") as the empty string, as they were written.
+_NEVER_WRITTEN = "\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a headed CSV folder with ``schema``, or with inferred types when none is given."""
-    reader = spark.read.options(**_KEEP_TEXT)
+    """Read a headed CSV folder with ``schema``, or with inferred types when none is given.
+
+    Values may span lines (quoted newlines), so each part file is parsed whole.
+    """
+    reader = spark.read.options(**_KEEP_TEXT).option("nullValue", _NEVER_WRITTEN).option("multiLine", "true")
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).option("enforceSchema", "false").csv(path)

@@ -1,9 +1,11 @@
 """Readers for landed JSON trees and their file listing.
 
-Account documents land as ``accounts/<export day>/<uuid>.json`` and credit
-reports as ``reports/<landing day>/<account key>/<n>.json``, one JSON document
-per line. These readers return the same columns as the stored tables, so
-every analysis runs unchanged on a freshly landed tree or on a Parquet copy.
+Account documents land as ``<accounts root>/<export day>/<uuid>.json`` and
+credit reports as ``<reports root>/<landing day>/<account key>/<n>.json``, one
+JSON document per line. These readers return the same columns as the stored
+tables: paths are spelled ``accounts/...`` and ``reports/...`` below their
+roots and times are UTC wall clock, so every analysis runs unchanged on a
+freshly landed tree or on a Parquet copy of one.
 
 Only names ending in ``.json`` (case counts) are read, at any depth. Spark's
 file index skips hidden names (``.x.crc``) and names starting with ``_``. A
@@ -12,19 +14,27 @@ malformed line becomes a row whose ``corrupt_record`` holds the raw text.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scorewise.functions.times import utc_wall_clock
 from scorewise.schemas import ACCOUNT_DOCUMENT, CORRUPT_RECORD, REPORT_DOCUMENT
 
 
-def _relative(path: Column, base: str | None) -> Column:
-    """Path below ``base`` (for example ``reports/2019-01-01/k/1.json``)."""
-    if base is None:
-        return path
-    prefix = base.rstrip("/") + "/"
-    return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
+def _below(path: Column, root: str, tree_name: str) -> Column:
+    """``<tree_name>/<path below root>``; ``path`` may be a URI in any spelling."""
+    root_path = urlparse(root).path.rstrip("/") or "/"
+    marker = root_path.rstrip("/") + "/"
+    start = F.instr(path, marker) + F.lit(len(marker))
+    return F.concat(F.lit(tree_name + "/"), F.substring(path, start, F.length(path)))
+
+
+def _decoded(uri: Column) -> Column:
+    """Undo the percent-encoding of a file URI, keeping literal plus signs."""
+    return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
 
 
 def _reader(spark: SparkSession, schema: StructType):
@@ -37,39 +47,39 @@ def _reader(spark: SparkSession, schema: StructType):
     )
 
 
-def read_reports(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Report lines under ``root`` with ``source_path`` and ``file_modified_at``.
-
-    ``base`` is the URI prefix to strip from each path, normally the folder
-    holding both trees as Spark spells it (``file:/data/landing``).
-    """
+def read_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Report lines under ``root`` with ``source_path`` and ``file_modified_at``."""
     df = _reader(spark, REPORT_DOCUMENT).json(root)
     return df.select(
-        _relative(F.col("_metadata.file_path"), base).alias("source_path"),
-        F.col("_metadata.file_modification_time").alias("file_modified_at"),
+        _below(_decoded(F.col("_metadata.file_path")), root, "reports").alias("source_path"),
+        utc_wall_clock(F.col("_metadata.file_modification_time")).alias("file_modified_at"),
         "user_uuid",
         "report",
         CORRUPT_RECORD,
     )
 
 
-def read_accounts(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+def read_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Account document lines under ``root`` with ``source_path``."""
     df = _reader(spark, ACCOUNT_DOCUMENT).json(root)
     return df.select(
-        *[c for c in ACCOUNT_DOCUMENT.fieldNames()],
-        _relative(F.col("_metadata.file_path"), base).alias("source_path"),
+        *ACCOUNT_DOCUMENT.fieldNames(),
+        _below(_decoded(F.col("_metadata.file_path")), root, "accounts").alias("source_path"),
     )
 
 
-def list_landed_files(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
-    """Listing of every visible file under ``root``: path, size_bytes, modified_at.
-
-    File contents are never selected, so the scan reads metadata only.
-    """
+def _listing(spark: SparkSession, root: str, tree_name: str) -> DataFrame:
     df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     return df.select(
-        _relative(F.col("_metadata.file_path"), base).alias("path"),
-        F.col("_metadata.file_size").alias("size_bytes"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
+        _below(F.col("path"), root, tree_name).alias("path"),
+        F.col("length").alias("size_bytes"),
+        utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
     )
+
+
+def list_landed_files(spark: SparkSession, accounts_root: str, reports_root: str) -> DataFrame:
+    """Listing of every visible file of both trees: path, size_bytes, modified_at.
+
+    File contents are never selected, so the scan reads file metadata only.
+    """
+    return _listing(spark, accounts_root, "accounts").unionByName(_listing(spark, reports_root, "reports"))

@@ -32,6 +32,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder the caller created itself."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, True)
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path``; empty when it does not exist."""
     fs, p = _fs_and_path(spark, path)

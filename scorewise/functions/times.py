@@ -30,3 +30,12 @@ def utc_wall_clock(instant: Column | str) -> Column:
     """A timestamp with time zone as its UTC wall clock, without time zone."""
     i = F.col(instant) if isinstance(instant, str) else instant
     return F.timestamp_add("MICROSECOND", F.unix_micros(i), _EPOCH)
+
+
+def wall_clock_literal(value) -> Column:
+    """A literal timestamp without time zone from a naive ``datetime``.
+
+    Passing a ``datetime`` straight to ``lit`` would read it in the local time
+    zone of the Python process; spelling it as text keeps the wall clock.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

@@ -62,7 +62,21 @@ def dense_histogram(
     nothing. Empty ranges below the top get 0, a group without any ranged
     value gets no rows, and rows come out ordered by group and range.
     """
-    counts = range_counts(df, value, width, groups)
+    return dense_from_counts(range_counts(df, value, width, groups), width, groups, label, count)
+
+
+def dense_from_counts(
+    counts: DataFrame,
+    width: int,
+    groups: Sequence[str] = (),
+    label: str = "score_range",
+    count: str = "number_of_elements",
+) -> DataFrame:
+    """``dense_histogram`` from counts already made: (groups, range_index, number_of_elements).
+
+    Ranges whose count is not positive are treated as empty.
+    """
+    counts = counts.where(F.col("number_of_elements") > 0)
     tops = counts.groupBy(*groups).agg(F.max("range_index").alias("_top"))
     grid = dense_grid(tops, groups, "_top").withColumn("number_of_elements", F.lit(0).cast("bigint"))
     merged = (

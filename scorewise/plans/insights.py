@@ -45,9 +45,14 @@ def account_rows(accounts: DataFrame) -> DataFrame:
     )
 
 
+def employment_counts(rows: DataFrame) -> DataFrame:
+    """Count account rows (as from ``account_rows``) per employment status."""
+    return count_by(rows, "employment_status", "employment_status", "number_of_users", NOT_DEFINED)
+
+
 def users_by_employment(accounts: DataFrame) -> DataFrame:
     """Rows per employment status as written; null and ``N/D`` share ``N/D``."""
-    return count_by(account_rows(accounts), "employment_status", "employment_status", "number_of_users", NOT_DEFINED)
+    return employment_counts(account_rows(accounts))
 
 
 def users_by_bank(accounts: DataFrame) -> DataFrame:
@@ -107,7 +112,11 @@ def enrich(accounts: DataFrame, lines: DataFrame) -> DataFrame:
     match and duplicate keys multiply. Keeps the lines' scores for callers
     that break scores down by account attributes.
     """
-    acc = account_rows(accounts)
+    return enrich_rows(account_rows(accounts), lines)
+
+
+def enrich_rows(acc: DataFrame, lines: DataFrame) -> DataFrame:
+    """``enrich`` for account rows already projected by ``account_rows``."""
     right = well_formed(lines).select(
         "user_uuid", "scores", "number_of_active_accounts", "total_outstanding_balance"
     )

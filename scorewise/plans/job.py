@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from scorewise.operators.histogram import dense_histogram
+from scorewise.plans import insights as insights_sql
 from scorewise.plans.insights import RANGE_WIDTH, average_score, enrich, users_by_employment
 from scorewise.plans.reports import latest_report_files, report_lines
 from scorewise.schemas import ENRICHED_BANK_DATA
@@ -169,5 +170,26 @@ def main(argv: list[str] | None = None) -> None:
     insights_job(spark, *args)
 
 
+
+# ------------------------------------------------------ reference statement
+# The four results in the long layout (DuckDB dialect over the table views).
+
+INSIGHTS_JOB_SQL = f"""
+SELECT 'average_score' AS result, NULL::VARCHAR AS label, NULL::VARCHAR AS user_uuid,
+       NULL::VARCHAR AS employment_status, NULL::VARCHAR AS bank_name, NULL::BIGINT AS n, avg_score AS value
+FROM ({insights_sql.AVERAGE_SCORE_SQL})
+UNION ALL
+SELECT 'users_by_employment', employment_status, NULL, NULL, NULL, number_of_users, NULL
+FROM ({insights_sql.USERS_BY_EMPLOYMENT_SQL})
+UNION ALL
+SELECT 'score_ranges', score_range, NULL, NULL, NULL, number_of_elements, NULL
+FROM ({insights_sql.SCORE_RANGES_LATEST_SQL})
+UNION ALL
+SELECT 'enriched_bank_data', NULL, user_uuid, employment_status, bank_name,
+       number_of_active_accounts, total_outstanding_balance
+FROM ({insights_sql.ENRICHED_BANK_DATA_SQL})
+"""
+
+
 if __name__ == "__main__":
     main()

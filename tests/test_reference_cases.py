@@ -1,0 +1,175 @@
+"""The four insights on a small invented tree with known answers, and edge cases."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from builders import Tree, account_doc, reference_fixture, report_doc, rows
+from scorewise.plans import files, insights, quality
+from scorewise.plans.reports import latest_lines, latest_report_files, score_elements
+
+
+@pytest.fixture(scope="module")
+def ref(spark):
+    return reference_fixture().tables(spark)
+
+
+def test_average_over_all_reports(ref):
+    assert insights.average_score(ref.reports).first().avg_score == pytest.approx(1077 / 7, abs=0)
+    assert insights.average_score(ref.reports).first().avg_score == 153.85714285714286
+
+
+def test_latest_files(ref):
+    got = latest_report_files(ref.landed_files).collect()
+    assert sorted(r.source_path.rsplit("/", 1)[1] for r in got) == ["6.json", "7.json"]
+
+
+def test_users_by_employment(ref):
+    got = insights.users_by_employment(ref.accounts)
+    assert rows(got) == [("FT_EMPLOYED", 2), ("STUDENT", 1)]
+    assert dict(got.dtypes)["number_of_users"] == "bigint"
+
+
+def test_score_ranges_all_reports(ref):
+    got = [(r.score_range, r.number_of_elements) for r in insights.score_ranges_all(ref.reports).collect()]
+    assert [n for _, n in got] == [2, 1, 2, 1, 0, 0, 0, 0, 0, 1]
+    assert got[0][0] == "[0-50]" and got[-1][0] == "[451-500]"
+
+
+def test_score_ranges_latest_reports(ref):
+    got = [r.number_of_elements for r in insights.score_ranges_latest(ref.reports, ref.landed_files).collect()]
+    assert got == [0, 0, 0, 1, 0, 0, 0, 0, 0, 1]
+
+
+def test_enriched_bank_data(ref):
+    got = insights.enriched_bank_data(ref.accounts, ref.reports, ref.landed_files)
+    assert rows(got) == [("a", "FT_EMPLOYED", "BANK_1", 1, 398.0), ("b", "FT_EMPLOYED", "BANK_1", 0, 0.0)]
+    assert got.dtypes == [
+        ("user_uuid", "string"), ("employment_status", "string"), ("bank_name", "string"),
+        ("number_of_active_accounts", "int"), ("total_outstanding_balance", "double"),
+    ]
+
+
+# ------------------------------------------------------------- edge cases
+
+
+def test_score_lists_empty_null_and_two(spark):
+    t = Tree()
+    t.add("reports/d/a/1.json", [report_doc("a", [])])
+    t.add("reports/d/b/1.json", [report_doc("b", None)])
+    t.add("reports/d/c/1.json", [report_doc("c", ["2", "3"])])
+    t.add("reports/d/e/1.json", [report_doc("e", None, delphi=None)])
+    got = score_elements(t.tables(spark).reports)
+    assert rows(got.select("account_key", "position", "score")) == [("c", 1, 2.0), ("c", 2, 3.0)]
+
+
+def test_latest_compares_numbers_and_keeps_every_line(spark):
+    t = Tree()
+    t.add("reports/d/a/2.json", [report_doc("a", ["1"])])
+    t.add("reports/d/a/10.json", [report_doc("a", ["2"]), report_doc("a", ["3"])])
+    tb = t.tables(spark)
+    got = latest_lines(tb.reports, tb.landed_files)
+    assert sorted(r.scores[0] for r in got.collect()) == [2.0, 3.0]
+
+
+def test_same_name_in_two_day_folders_is_one_key_smallest_path_wins(spark):
+    t = Tree()
+    t.add("reports/y/a/1.json", [report_doc("a", ["1"])])
+    t.add("reports/x/a/1.json", [report_doc("a", ["2"])])
+    got = latest_report_files(t.tables(spark).landed_files).collect()
+    assert [(r.account_key, r.source_path) for r in got] == [("a", "reports/x/a/1.json")]
+
+
+def test_unnumbered_names_rank_below_numbered(spark):
+    alone = Tree().add("reports/d/a/final.json", [report_doc("a", ["1"])])
+    assert latest_report_files(alone.tables(spark).landed_files).first().source_path == "reports/d/a/final.json"
+    both = Tree().add("reports/d/a/final.json", [report_doc("a", ["1"])]).add("reports/d/a/1.json", [report_doc("a", ["2"])])
+    got = latest_report_files(both.tables(spark).landed_files).first()
+    assert (got.source_path, got.report_number) == ("reports/d/a/1.json", 1)
+
+
+def test_ignored_and_empty_files(spark):
+    t = Tree()
+    t.add("reports/d/a/1.json", [report_doc("a", ["100"])])
+    t.add("reports/d/a/3.JSON", [report_doc("a", ["300"])])
+    t.add("reports/d/a/2.json", [])  # an empty newest file hides the older report
+    tb = t.tables(spark)
+    assert latest_report_files(tb.landed_files).first().source_path == "reports/d/a/2.json"
+    assert latest_lines(tb.reports, tb.landed_files).count() == 0
+    assert [r.path for r in files.ignored_files(tb.landed_files).collect()] == ["reports/d/a/3.JSON"]
+    assert insights.average_score(tb.reports).first().avg_score == 100.0
+
+
+def test_malformed_latest_file_gives_no_score_and_no_enriched_row(spark):
+    t = Tree()
+    t.add("accounts/d/a.json", [account_doc("a", "FT_EMPLOYED", "BANK_1")])
+    t.add("reports/d/a/1.json", [report_doc("a", ["100"], "1", "10")])
+    t.add("reports/d/a/2.json", ['{"user_uuid": "a", "report": {"score_b'])  # deliberately cut short
+    tb = t.tables(spark)
+    assert insights.score_ranges_latest(tb.reports, tb.landed_files).count() == 0
+    assert insights.enriched_bank_data(tb.accounts, tb.reports, tb.landed_files).count() == 0
+    assert [r.raw_text for r in quality.malformed_report_lines(tb.reports).collect()] == [
+        '{"user_uuid": "a", "report": {"score_b'
+    ]
+
+
+def test_missing_status_label(spark):
+    t = Tree()
+    for i, status in enumerate([None, "", "N/D", "FT_EMPLOYED", "FT_EMPLOYED "]):
+        t.add(f"accounts/d/u{i}.json", [account_doc(f"u{i}", status, "B")])
+    got = dict((r.employment_status, r.number_of_users) for r in insights.users_by_employment(t.tables(spark).accounts).collect())
+    assert got == {"N/D": 2, "": 1, "FT_EMPLOYED": 1, "FT_EMPLOYED ": 1}
+
+
+def test_join_keys_unmatched_null_and_duplicate(spark):
+    t = Tree()
+    t.add("accounts/d/a.json", [account_doc("a", "S1", "B1")])
+    t.add("accounts/e/a.json", [account_doc("a", "S2", "B1")])  # re-exported account
+    t.add("accounts/d/z.json", [account_doc(None, "S3", "B3")])
+    t.add("reports/d/a/1.json", [report_doc("a", ["1"], "1", "1")])
+    t.add("reports/d/q/1.json", [report_doc("q", ["1"], "1", "1")])
+    t.add("reports/d/n/1.json", [report_doc(None, ["1"], "1", "1")])
+    tb = t.tables(spark)
+    got = insights.enriched_bank_data(tb.accounts, tb.reports, tb.landed_files)
+    assert sorted(r.employment_status for r in got.collect()) == ["S1", "S2"]
+
+
+def test_case_counts_in_uuid_match(spark):
+    t = Tree()
+    t.add("accounts/d/a.json", [account_doc("abc", "S1", "B1")])
+    t.add("reports/d/abc/1.json", [report_doc("ABC", ["1"], "1", "1")])
+    tb = t.tables(spark)
+    assert insights.enriched_bank_data(tb.accounts, tb.reports, tb.landed_files).count() == 0
+    assert [r.user_uuid for r in quality.misfiled_reports(tb.reports).collect()] == ["ABC"]
+    assert [r.user_uuid for r in quality.orphan_reports(tb.reports, tb.accounts).collect()] == ["ABC"]
+    assert [r.uuid for r in quality.accounts_without_reports(tb.accounts, tb.reports).collect()] == ["abc"]
+
+
+def test_late_files(spark):
+    t = Tree()
+    t.add("reports/d1/a/5.json", [report_doc("a", ["1"])], minutes=0)
+    t.add("reports/d2/a/3.json", [report_doc("a", ["1"])], minutes=60 * 24 * 3)
+    t.add("reports/d2/a/4.json", [report_doc("a", ["1"])], minutes=60 * 24 * 3 + 1)
+    t.add("reports/d2/a/9.json", [report_doc("a", ["1"])], minutes=60 * 24 * 3 + 2)
+    t.add("reports/d2/a/8.json", [report_doc("a", ["1"])], minutes=60 * 24 * 3 + 3)
+    t.add("reports/d2/a/7.json", [report_doc("a", ["1"])], minutes=60 * 24 * 3 + 3)
+    got = quality.late_report_files(t.tables(spark).landed_files)
+    assert rows(got.select("path", "newer_number")) == [
+        ("reports/d2/a/3.json", 5), ("reports/d2/a/4.json", 5), ("reports/d2/a/7.json", 9), ("reports/d2/a/8.json", 9),
+    ]
+
+
+def test_repartitioning_changes_nothing(spark, ref):
+    base = rows(insights.enriched_bank_data(ref.accounts, ref.reports, ref.landed_files))
+    spread = rows(
+        insights.enriched_bank_data(ref.accounts.repartition(5), ref.reports.repartition(7), ref.landed_files.repartition(3))
+    )
+    assert base == spread
+
+
+def test_report_scores_keep_text_and_position(spark):
+    t = Tree().add("reports/d/a/1.json", [report_doc("a", [" 577 ", "n/a", None])])
+    got = score_elements(t.tables(spark).reports).select("position", "score_text", "score").collect()
+    assert [tuple(r) for r in got] == [(1, " 577 ", 577.0), (2, "n/a", None), (3, None, None)]
+    assert F is not None

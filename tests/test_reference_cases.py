@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from builders import Tree, account_doc, reference_fixture, report_doc, rows
 from scorewise.plans import files, insights, quality
@@ -172,4 +171,3 @@ def test_report_scores_keep_text_and_position(spark):
     t = Tree().add("reports/d/a/1.json", [report_doc("a", [" 577 ", "n/a", None])])
     got = score_elements(t.tables(spark).reports).select("position", "score_text", "score").collect()
     assert [tuple(r) for r in got] == [(1, " 577 ", 577.0), (2, "n/a", None), (3, None, None)]
-    assert F is not None

@@ -1,24 +1,23 @@
 """Dense fixed-width histograms: every range from zero to the highest occupied.
 
 Counting is a plain grouped count, combined in each partition before the
-shuffle. The empty ranges come from a generated grid per group; the grid is
-built in blocks so that a group with a very wide span is generated by many
-tasks instead of one. Grid and counts are merged with a union and a sum, so
-a null group (for example a missing bank name) is a group like any other.
+shuffle. The empty ranges are then filled in from the gaps between occupied
+ranges: a window per group, ordered by range, sees each occupied range and
+the one before it and emits the empty ranges in between. The window holds
+one row per occupied range of one group, so its size is bounded by the
+score span, never by the number of scores. A null group (for example a
+missing bank name) is a group like any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorewise.functions.ranges import check_width, range_index, range_label
 
-# Ranges generated per grid block; one block is one row before the second explode.
-GRID_BLOCK = 65536
-
 
 def range_counts(
     df: DataFrame, value: str, width: int, groups: Sequence[str] = ()
@@ -34,20 +33,6 @@ def range_counts(
     )
 
 
-def dense_grid(tops: DataFrame, groups: Sequence[str], top: str) -> DataFrame:
-    """Rows (groups, range_index) for every index 0..top of each group."""
-    g = [F.col(c) for c in groups]
-    blocks = tops.select(
-        *g,
-        F.col(top),
-        F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col(top) / GRID_BLOCK).cast("bigint"))).alias("_block"),
-    )
-    spread = blocks.repartition(*g, F.col("_block")) if groups else blocks.repartition(F.col("_block"))
-    start = F.col("_block") * GRID_BLOCK
-    end = F.least(F.col(top), start + (GRID_BLOCK - 1))
-    return spread.select(*g, F.explode(F.sequence(start, end)).alias("range_index"))
-
-
 def dense_histogram(
     df: DataFrame,
     value: str,
@@ -60,7 +45,8 @@ def dense_histogram(
 
     ``value`` is a double column; a row whose value has no range adds
     nothing. Empty ranges below the top get 0, a group without any ranged
-    value gets no rows, and rows come out ordered by group and range.
+    value gets no rows. Without groups the rows come out in range order in
+    one partition; with groups, in range order within each group.
     """
     return dense_from_counts(range_counts(df, value, width, groups), width, groups, label, count)
 
@@ -77,15 +63,17 @@ def dense_from_counts(
     Ranges whose count is not positive are treated as empty.
     """
     counts = counts.where(F.col("number_of_elements") > 0)
-    tops = counts.groupBy(*groups).agg(F.max("range_index").alias("_top"))
-    grid = dense_grid(tops, groups, "_top").withColumn("number_of_elements", F.lit(0).cast("bigint"))
-    merged = (
-        counts.unionByName(grid)
-        .groupBy(*groups, "range_index")
-        .agg(F.sum("number_of_elements").alias("number_of_elements"))
-    )
-    return merged.orderBy(*[F.col(c).asc_nulls_first() for c in groups], "range_index").select(
+    order = Window.partitionBy(*groups).orderBy("range_index") if groups else Window.orderBy("range_index")
+    previous = F.coalesce(F.lag("range_index").over(order), F.lit(-1).cast("bigint"))
+    with_previous = counts.withColumn("_previous", previous)
+    filled = with_previous.select(
         *groups,
-        range_label(F.col("range_index"), width).alias(label),
-        F.col("number_of_elements").cast("bigint").alias(count),
+        F.col("range_index").alias("_occupied"),
+        F.col("number_of_elements").alias("_n"),
+        F.explode(F.sequence(F.col("_previous") + 1, F.col("range_index"))).alias("range_index"),
     )
+    n = F.when(F.col("range_index") == F.col("_occupied"), F.col("_n")).otherwise(F.lit(0)).cast("bigint")
+    dense = filled.select(*groups, range_label(F.col("range_index"), width).alias(label), n.alias(count))
+    # One group: a single, already ordered partition holding one row per range.
+    # Several groups: rows stay ordered by range within each group.
+    return dense if groups else dense.coalesce(1)

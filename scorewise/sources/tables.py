@@ -33,10 +33,30 @@ class Tables:
     landed_files: DataFrame
 
 
+class _FolderTables:
+    """Tables of a folder, each read on first use (a read lists files and reads the footer)."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark, self._root, self._read = spark, root, {}
+
+    def _get(self, name: str) -> DataFrame:
+        if name not in self._read:
+            self._read[name] = read_table(self._spark, self._root, name)
+        return self._read[name]
+
+    @property
+    def accounts(self) -> DataFrame:
+        return self._get(ACCOUNTS)
+
+    @property
+    def reports(self) -> DataFrame:
+        return self._get(REPORTS)
+
+    @property
+    def landed_files(self) -> DataFrame:
+        return self._get(LANDED_FILES)
+
+
 def load_tables(spark: SparkSession, root: str) -> Tables:
-    """Lazy handles on the three tables under ``root``."""
-    return Tables(
-        accounts=read_table(spark, root, ACCOUNTS),
-        reports=read_table(spark, root, REPORTS),
-        landed_files=read_table(spark, root, LANDED_FILES),
-    )
+    """Handles on the three tables under ``root``; each is read when first used."""
+    return _FolderTables(spark, root)

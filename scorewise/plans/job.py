@@ -160,7 +160,7 @@ def run_insights_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def main(argv: list[str] | None = None) -> None:
-    """``spark-submit -m scorewise.plans.job ACCOUNTS REPORTS OUTPUT``."""
+    """``spark-submit --py-files scorewise.zip scorewise/plans/job.py ACCOUNTS REPORTS OUTPUT``."""
     import sys
 
     args = sys.argv[1:] if argv is None else argv

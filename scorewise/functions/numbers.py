@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Signed decimal without exponent ("003", "-1.7").
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)$"
-# Leading and trailing white space.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends: space, tab, line feed, vertical tab,
+# form feed, carriage return (the characters of Java's \s).
+_WHITE_SPACE = " \t\n\u000b\f\r"
 
 
 def _as_column(c: Column | str) -> Column:
@@ -29,8 +30,8 @@ def _as_column(c: Column | str) -> Column:
 
 
 def trimmed(text: Column | str) -> Column:
-    """The text without leading and trailing white space of any kind."""
-    return F.regexp_replace(_as_column(text), _EDGE_SPACE, "")
+    """The text without leading and trailing white space."""
+    return F.btrim(_as_column(text), F.lit(_WHITE_SPACE))
 
 
 def is_number_text(text: Column | str) -> Column:

@@ -16,7 +16,7 @@ def _one(spark, expr, value, dtype="string"):
 @pytest.mark.parametrize(
     "text, expected",
     [
-        ("577", 577.0), (" 577 ", 577.0), ("-61", -61.0), ("653.5", 653.5), ("6.47e2", 647.0),
+        ("577", 577.0), (" 577 ", 577.0), ("\t42\r\n", 42.0), ("-61", -61.0), ("653.5", 653.5), ("6.47e2", 647.0),
         ("4.874E+02", 487.4), ("+5", 5.0), (".5", 0.5), ("5.", 5.0), ("007", 7.0),
         ("n/a", None), ("N/A", None), ("", None), ("score", None), ("1,116.14", None), ("--", None),
         ("NaN", None), ("Infinity", None), ("1d", None), ("0x10", None), ("1e", None), (None, None),
@@ -29,7 +29,7 @@ def test_to_double(spark, text, expected):
 @pytest.mark.parametrize(
     "text, expected",
     [
-        ("007", 7), ("1.7", 1), ("-1.7", -1), ("0.7", 0), ("-0.5", 0), (" 3", 3), ("+4", 4), ("2.", 2),
+        ("007", 7), ("\t5 ", 5), ("1.7", 1), ("-1.7", -1), ("0.7", 0), ("-0.5", 0), (" 3", 3), ("+4", 4), ("2.", 2),
         (".9", 0), ("2147483647", 2147483647), ("2147483647.99999999999", 2147483647),
         ("-2147483648", -2147483648), ("2147483648", None), ("-2147483649", None),
         ("1e2", None), ("abc", None), ("n/a", None), ("", None), (None, None), ("1,000", None),

@@ -13,15 +13,25 @@ folder (see ``scorewise.sources.tables``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scorewise.functions.numbers import to_double
 from scorewise.functions.paths import is_data_file
 from scorewise.operators.counts import count_by
 from scorewise.operators.histogram import dense_histogram
 from scorewise.operators.skew import salted_join
 from scorewise.plans import sql_text as sql
-from scorewise.plans.reports import latest_lines, latest_report_files, report_lines, scores_of, well_formed
+from scorewise.plans.reports import (
+    DELPHI,
+    data_lines,
+    latest_lines,
+    latest_report_files,
+    report_files,
+    report_lines,
+    scores_of,
+    well_formed,
+)
 from scorewise.sources.tables import load_tables
 
 NOT_DEFINED = "N/D"
@@ -384,3 +394,71 @@ SELECT account_key, count(*) AS lines, CAST(sum(n) AS BIGINT) AS scores,
        sum(total) / nullif(sum(n), 0) AS avg_score
 FROM per_line GROUP BY 1
 """
+
+
+# ------------------------------------------------------- score movement
+
+
+def score_change_per_account(reports: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Per account key, the mean readable score of its latest and previous report files.
+
+    Files rank as for the latest file (highest whole number first, unnumbered
+    last, ties to the smallest path). The two best files per key come from a
+    ``row_number() <= 2`` window, which Spark trims to two rows per key in
+    each partition before the shuffle, so a busy account costs two rows per
+    partition. Columns: account_key, latest_path, latest_score,
+    previous_path, previous_score, score_change (null when either mean is).
+    """
+    files = report_files(landed_files)
+    order = Window.partitionBy("account_key").orderBy(
+        F.col("report_number").isNull(), F.col("report_number").desc(), F.col("path")
+    )
+    top = files.select("account_key", "path", F.row_number().over(order).alias("rank")).where(F.col("rank") <= 2)
+    per_file = (
+        data_lines(reports)
+        .join(top.select(F.col("path").alias("source_path")), "source_path", "left_semi")
+        .select("source_path", F.explode(F.col(DELPHI)).alias("element"))
+        .select("source_path", to_double(F.col("element.score")).alias("score"))
+        .groupBy("source_path")
+        .agg(F.avg("score").alias("mean_score"))
+    )
+    scored = top.join(per_file, top["path"] == per_file["source_path"], "left")
+    return (
+        scored.groupBy("account_key")
+        .agg(
+            F.max(F.when(F.col("rank") == 1, F.col("path"))).alias("latest_path"),
+            F.max(F.when(F.col("rank") == 1, F.col("mean_score"))).alias("latest_score"),
+            F.max(F.when(F.col("rank") == 2, F.col("path"))).alias("previous_path"),
+            F.max(F.when(F.col("rank") == 2, F.col("mean_score"))).alias("previous_score"),
+        )
+        .withColumn("score_change", F.col("latest_score") - F.col("previous_score"))
+    )
+
+
+def run_score_change_per_account(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return score_change_per_account(t.reports, t.landed_files)
+
+
+SCORE_CHANGE_PER_ACCOUNT_SQL = f"""
+WITH files AS (
+  SELECT path, {sql.parent('path')} AS account_key, {sql.number('path')} AS report_number
+  FROM landed_files WHERE path LIKE 'reports/%' AND {sql.is_json('path')}
+), top AS (
+  SELECT account_key, path,
+         row_number() OVER (PARTITION BY account_key
+                            ORDER BY report_number IS NULL, report_number DESC, path) AS rank
+  FROM files QUALIFY rank <= 2
+), per_file AS (
+  SELECT source_path, avg(score) AS mean_score
+  FROM ({sql.lines_scores(sql.REPORT_LINES)}) GROUP BY source_path
+)
+SELECT account_key,
+       max(path) FILTER (WHERE rank = 1) AS latest_path,
+       max(mean_score) FILTER (WHERE rank = 1) AS latest_score,
+       max(path) FILTER (WHERE rank = 2) AS previous_path,
+       max(mean_score) FILTER (WHERE rank = 2) AS previous_score,
+       max(mean_score) FILTER (WHERE rank = 1) - max(mean_score) FILTER (WHERE rank = 2) AS score_change
+FROM top LEFT JOIN per_file ON top.path = per_file.source_path
+GROUP BY account_key
+"""

@@ -171,3 +171,10 @@ def test_report_scores_keep_text_and_position(spark):
     t = Tree().add("reports/d/a/1.json", [report_doc("a", [" 577 ", "n/a", None])])
     got = score_elements(t.tables(spark).reports).select("position", "score_text", "score").collect()
     assert [tuple(r) for r in got] == [(1, " 577 ", 577.0), (2, "n/a", None), (3, None, None)]
+
+
+def test_score_change_between_latest_and_previous_file(spark, ref):
+    got = {r.account_key: r for r in insights.score_change_per_account(ref.reports, ref.landed_files).collect()}
+    assert (got["a"].latest_score, got["a"].previous_score, got["a"].score_change) == (176.0, 150.0, 26.0)
+    assert got["a"].previous_path.endswith("/a/5.json")
+    assert (got["b"].previous_path, got["b"].score_change) == (None, None)

@@ -42,15 +42,22 @@ def is_number_text(text: Column | str) -> Column:
     return trimmed(text).rlike(NUMBER_PATTERN)
 
 
+# Characters a number text may hold once trimmed.
+_NUMBER_CHARACTERS = "0123456789+-.eE"
+
+
 def to_double(text: Column | str) -> Column:
     """Read a text as a double, or null when it is not a number.
 
-    The pattern guard rejects what Java's parser would otherwise accept
-    (``NaN``, ``Infinity``, ``1d``, hex floats), and ``try_cast`` keeps ANSI
-    mode from failing the task on anything left.
+    Texts made only of digits, signs, points and exponent letters go to
+    ``try_cast``, whose decimal grammar on those characters is exactly
+    ``NUMBER_PATTERN``; everything else Java's parser would accept (``NaN``,
+    ``Infinity``, ``1d``, hex floats) holds some other character and is
+    rejected first. No regular expression runs per value.
     """
     t = trimmed(text)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    only_number_characters = F.translate(t, _NUMBER_CHARACTERS, "") == ""
+    return F.when(only_number_characters, t.try_cast("double"))
 
 
 def to_int_truncated(text: Column | str) -> Column:

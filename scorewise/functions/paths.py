@@ -25,21 +25,27 @@ def is_data_file(path: Column | str) -> Column:
 
 def tree(path: Column | str) -> Column:
     """First path segment, such as ``accounts`` or ``reports``."""
-    return F.element_at(F.split(_as_column(path), "/"), 1)
+    return F.substring_index(_as_column(path), "/", 1)
 
 
 def parent_folder(path: Column | str) -> Column:
-    """Name of the folder holding the file: the account key of a report."""
-    return F.element_at(F.split(_as_column(path), "/"), -2)
+    """Name of the folder holding the file: the account key of a report.
+
+    Built from ``substring_index`` rather than a split, so no array is made
+    per row; a path without a folder gives null.
+    """
+    p = _as_column(path)
+    return F.when(p.contains("/"), F.substring_index(F.substring_index(p, "/", -2), "/", 1))
 
 
 def file_name(path: Column | str) -> Column:
-    return F.element_at(F.split(_as_column(path), "/"), -1)
+    return F.substring_index(_as_column(path), "/", -1)
 
 
 def file_stem(path: Column | str) -> Column:
     """File name without its final ``.json`` suffix."""
-    return F.regexp_replace(file_name(path), r"\.json$", "")
+    name = file_name(path)
+    return F.when(name.endswith(DATA_SUFFIX), F.left(name, F.length(name) - len(DATA_SUFFIX))).otherwise(name)
 
 
 def report_number(path: Column | str) -> Column:
@@ -49,7 +55,8 @@ def report_number(path: Column | str) -> Column:
     digits too long for 64 bits.
     """
     stem = file_stem(path)
-    return F.when(stem.rlike(r"^[0-9]+$"), stem.try_cast("bigint"))
+    all_digits = (F.length(stem) > 0) & (F.translate(stem, "0123456789", "") == "")
+    return F.when(all_digits, stem.try_cast("bigint"))
 
 
 def is_report_file(path: Column | str) -> Column:

@@ -30,7 +30,7 @@ from scorewise.sources import fs
 from scorewise.sources.csv import read_csv, write_csv
 from scorewise.sources.json_tree import list_landed_files, read_accounts, read_reports
 from scorewise.sources.tables import Tables, load_tables
-from scorewise.workspace import checkpoint_root, new_folder
+from scorewise.workspace import new_folder
 
 AVERAGE_FOLDER, EMPLOYMENT_FOLDER, RANGES_FOLDER, ENRICHED_FOLDER = "1.csv", "2.csv", "3.csv", "4.csv"
 
@@ -65,13 +65,17 @@ def latest_line_table(reports: DataFrame, landed_files: DataFrame) -> DataFrame:
     """Typed lines of each account's latest report file, with the lineage cut.
 
     The table has one entry per latest line, so it grows with accounts, not
-    with report history; it is written to the session's checkpoint folder.
+    with report history. It is written as Parquet to a fresh folder under the
+    session's checkpoint folder and read back, so both results that use it
+    start from durable files instead of re-joining the report tree.
     """
-    checkpoint_root(reports.sparkSession)
+    spark = reports.sparkSession
     latest = latest_report_files(landed_files).select("source_path")
     lines = report_lines(reports).join(latest, "source_path", "left_semi")
     narrow = lines.select("user_uuid", "scores", "number_of_active_accounts", "total_outstanding_balance", "is_malformed")
-    return narrow.checkpoint(eager=True)
+    path = new_folder(spark, "latest-lines")
+    narrow.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def compute_insights(tables: Tables, width: int = RANGE_WIDTH) -> Insights:

@@ -42,8 +42,9 @@ def is_number_text(text: Column | str) -> Column:
     return trimmed(text).rlike(NUMBER_PATTERN)
 
 
-# Characters a number text may hold once trimmed.
+# Characters a number text may hold once trimmed, with and without exponent.
 _NUMBER_CHARACTERS = "0123456789+-.eE"
+_DECIMAL_CHARACTERS = "0123456789+-."
 
 
 def to_double(text: Column | str) -> Column:
@@ -65,11 +66,13 @@ def to_int_truncated(text: Column | str) -> Column:
 
     ``"007"`` gives 7, ``"1.7"`` gives 1, ``"-1.7"`` gives -1, and anything
     with an exponent, any word or a value beyond 32 bits gives null. The
-    integer part is taken from the text itself, so long fractions cannot
-    round it across a limit the way a trip through double would.
+    text must be a number (``try_cast`` to double) made of digits, signs and
+    points only, which is ``DECIMAL_PATTERN``. The integer part is then cut
+    from the text itself, so long fractions cannot round it across a limit
+    the way a trip through double would.
     """
     t = trimmed(text)
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    digits = F.regexp_extract(t, r"^[+-]?(\d*)", 1)
-    whole = F.when(digits == "", F.lit("0")).otherwise(F.concat(sign, digits))
-    return F.when(t.rlike(DECIMAL_PATTERN), whole.try_cast("int"))
+    decimal = (F.translate(t, _DECIMAL_CHARACTERS, "") == "") & t.try_cast("double").isNotNull()
+    whole = F.substring_index(t, ".", 1)
+    whole = F.when(whole.isin("", "+", "-"), F.lit("0")).otherwise(whole)
+    return F.when(decimal, whole.try_cast("int"))

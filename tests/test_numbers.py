@@ -20,6 +20,7 @@ def _one(spark, expr, value, dtype="string"):
         ("4.874E+02", 487.4), ("+5", 5.0), (".5", 0.5), ("5.", 5.0), ("007", 7.0),
         ("n/a", None), ("N/A", None), ("", None), ("score", None), ("1,116.14", None), ("--", None),
         ("NaN", None), ("Infinity", None), ("1d", None), ("0x10", None), ("1e", None), (None, None),
+        (".", None), ("1.2.3", None), ("e5", None), ("1e5.5", None), ("--1", None), ("1-", None), ("+", None),
     ],
 )
 def test_to_double(spark, text, expected):
@@ -33,6 +34,7 @@ def test_to_double(spark, text, expected):
         (".9", 0), ("2147483647", 2147483647), ("2147483647.99999999999", 2147483647),
         ("-2147483648", -2147483648), ("2147483648", None), ("-2147483649", None),
         ("1e2", None), ("abc", None), ("n/a", None), ("", None), (None, None), ("1,000", None),
+        (".", None), ("+", None), ("-", None), ("1.2.3", None), ("--1", None), ("1-", None), ("+.5", 0),
     ],
 )
 def test_to_int_truncated(spark, text, expected):

@@ -5,19 +5,22 @@ replaced only by one that ranks higher: a higher whole-number name, numbered
 names above unnumbered ones, ties to the smallest path. Landing order plays
 no part, so a file landing late never displaces a newer one.
 
-Storage is a change log partitioned by landing day: partition ``day=d`` holds
-the account keys whose latest file improved on day ``d``, measured against
-the days before it. The table is the best row per key over all partitions.
-Merging a day rewrites only that day's partition with rows that depend only
-on earlier days, so merging the same day twice changes nothing, and a merge
-that dies half-way is simply run again.
+Storage is a change log: rows of account keys whose latest file improved on
+a landing day ``day``, measured against the days before it. The table is the
+best row per key over the whole log. Merging a day writes that day's rows
+into ``days/day=<d>`` with rows that depend only on earlier days, so merging
+the same day twice changes nothing, and a merge that dies half-way is
+simply run again.
 
-Two ways fill the log and give the same partitions:
+Two ways fill the log and give the same rows:
 
 * ``merge_day`` merges one day's files, as a daily job does;
-* ``backfill`` replays a whole history in one job: per (key, day) it takes
-  the day's best file and compares it with the best of all earlier days, a
-  window over at most one row per key and calendar day.
+* ``backfill`` replays a whole history in one job into ``base``: per
+  (key, day) it takes the day's best file and compares it with the best of
+  all earlier days, a window over at most one row per key and calendar day.
+
+A day present in both ``base`` and ``days`` holds the same rows twice,
+which leaves the best row per key unchanged.
 """
 
 from __future__ import annotations
@@ -68,9 +71,14 @@ class LatestFileTable:
 
     def log(self) -> DataFrame:
         """All change rows (LATEST_FILE_SCHEMA plus ``day``); empty for a new table."""
-        if not fs.exists(self.spark, self.path):
+        parts = []
+        if fs.exists(self.spark, f"{self.path}/base/_SUCCESS"):
+            parts.append(self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/base"))
+        if fs.exists(self.spark, f"{self.path}/days"):
+            parts.append(self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/days"))
+        if not parts:
             return self.spark.createDataFrame([], _LOG_SCHEMA)
-        return self.spark.read.schema(_LOG_SCHEMA).parquet(self.path)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def read(self) -> DataFrame:
         """One row per account key: its latest file and when it landed."""
@@ -89,7 +97,7 @@ class LatestFileTable:
             .where(F.col("_prior").isNull() | (F.col("_o") < F.col("_prior")))
             .select(*LATEST_FILE_SCHEMA.fieldNames())
         )
-        changes.write.mode("overwrite").parquet(f"{self.path}/day={day.isoformat()}")
+        changes.write.mode("overwrite").parquet(f"{self.path}/days/day={day.isoformat()}")
 
     def backfill(self, listed_files: DataFrame) -> None:
         """Merge every listed report file, day by day in day order, in one job."""
@@ -103,21 +111,35 @@ class LatestFileTable:
             F.col("_o.landed_at").alias("landed_at"),
             "day",
         )
-        # Spread the day folders over as many writers as the session's shuffle
-        # width; a count keeps adaptive execution from merging them into one task.
-        writers = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        (
-            changes.repartition(writers, "day")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(self.path)
-        )
+        changes.write.mode("overwrite").parquet(f"{self.path}/base")
+
+
+def landing_days(landed_files: DataFrame) -> list[dt.date]:
+    """Distinct UTC landing days of listed report files, in order (one row per calendar day)."""
+    days = _candidates(landed_files).select("day").distinct().orderBy("day")
+    return [r.day for r in days.collect()]
+
+
+def catch_up(table: LatestFileTable, landed_files: DataFrame, daily_tail: int = 7) -> None:
+    """Backfill all but the last ``daily_tail`` landing days in one job, then merge those day by day.
+
+    This is how a table is brought up to date after an outage: history in
+    bulk, recent days through the same merge the daily job runs. The last
+    day is merged a second time, which must leave the table unchanged.
+    """
+    days = landing_days(landed_files)
+    bulk, recent = days[: max(len(days) - daily_tail, 0)], days[max(len(days) - daily_tail, 0):]
+    if bulk:
+        table.backfill(landed_files.where(F.to_date("modified_at") <= F.lit(bulk[-1])))
+    for day in recent:
+        table.merge_day(landed_files, day)
+    if recent:
+        table.merge_day(landed_files, recent[-1])
 
 
 def run_latest_reports_upsert(spark: SparkSession, root: str) -> DataFrame:
     table = LatestFileTable(spark, new_folder(spark, "latest-files"))
-    table.backfill(load_tables(spark, root).landed_files)
+    catch_up(table, load_tables(spark, root).landed_files)
     return table.read()
 
 

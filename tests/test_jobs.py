@@ -173,3 +173,19 @@ def test_incremental_runs_equal_one_batch_run_and_survive_a_crash(spark, scratch
     restarted.run(tb)
     restarted.run(tb)
     assert rows(job.read_insights(spark, out)) == expected
+
+
+def test_catch_up_mixes_backfill_and_daily_merges(spark, scratch):
+    t = Tree()
+    for day in range(10):
+        t.add(f"reports/d{day}/a/{10 - day}.json", [report_doc("a", ["1"])], minutes=60 * 24 * day)
+        t.add(f"reports/d{day}/b/{day}.json", [report_doc("b", ["1"])], minutes=60 * 24 * day)
+    listing = t.tables(spark).landed_files
+    mixed = upsert.LatestFileTable(spark, os.path.join(scratch, "mixed"))
+    upsert.catch_up(mixed, listing, daily_tail=4)
+    bulk = upsert.LatestFileTable(spark, os.path.join(scratch, "bulk"))
+    bulk.backfill(listing)
+    assert rows(mixed.log()) == rows(bulk.log())
+    assert [r.source_path for r in mixed.read().orderBy("account_key").collect()] == [
+        "reports/d0/a/10.json", "reports/d9/b/9.json",
+    ]

@@ -120,7 +120,7 @@ def landing_days(landed_files: DataFrame) -> list[dt.date]:
     return [r.day for r in days.collect()]
 
 
-def catch_up(table: LatestFileTable, landed_files: DataFrame, daily_tail: int = 7) -> None:
+def catch_up(table: LatestFileTable, landed_files: DataFrame, daily_tail: int = 3) -> None:
     """Backfill all but the last ``daily_tail`` landing days in one job, then merge those day by day.
 
     This is how a table is brought up to date after an outage: history in

@@ -24,7 +24,7 @@ from scorewise.functions.times import utc_wall_clock
 from scorewise.schemas import ACCOUNT_DOCUMENT, CORRUPT_RECORD, REPORT_DOCUMENT
 
 
-def _below(path: Column, root: str, tree_name: str) -> Column:
+def below_root(path: Column, root: str, tree_name: str) -> Column:
     """``<tree_name>/<path below root>``; ``path`` may be a URI in any spelling."""
     root_path = urlparse(root).path.rstrip("/") or "/"
     marker = root_path.rstrip("/") + "/"
@@ -32,7 +32,7 @@ def _below(path: Column, root: str, tree_name: str) -> Column:
     return F.concat(F.lit(tree_name + "/"), F.substring(path, start, F.length(path)))
 
 
-def _decoded(uri: Column) -> Column:
+def decoded_uri(uri: Column) -> Column:
     """Undo the percent-encoding of a file URI, keeping literal plus signs."""
     return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
 
@@ -51,7 +51,7 @@ def read_reports(spark: SparkSession, root: str) -> DataFrame:
     """Report lines under ``root`` with ``source_path`` and ``file_modified_at``."""
     df = _reader(spark, REPORT_DOCUMENT).json(root)
     return df.select(
-        _below(_decoded(F.col("_metadata.file_path")), root, "reports").alias("source_path"),
+        below_root(decoded_uri(F.col("_metadata.file_path")), root, "reports").alias("source_path"),
         utc_wall_clock(F.col("_metadata.file_modification_time")).alias("file_modified_at"),
         "user_uuid",
         "report",
@@ -64,14 +64,14 @@ def read_accounts(spark: SparkSession, root: str) -> DataFrame:
     df = _reader(spark, ACCOUNT_DOCUMENT).json(root)
     return df.select(
         *ACCOUNT_DOCUMENT.fieldNames(),
-        _below(_decoded(F.col("_metadata.file_path")), root, "accounts").alias("source_path"),
+        below_root(decoded_uri(F.col("_metadata.file_path")), root, "accounts").alias("source_path"),
     )
 
 
 def _listing(spark: SparkSession, root: str, tree_name: str) -> DataFrame:
     df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
     return df.select(
-        _below(F.col("path"), root, tree_name).alias("path"),
+        below_root(F.col("path"), root, tree_name).alias("path"),
         F.col("length").alias("size_bytes"),
         utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
     )

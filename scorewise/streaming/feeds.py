@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from scorewise.functions.times import utc_wall_clock
 from scorewise.schemas import ACCOUNT_DOCUMENT, CORRUPT_RECORD, REPORT_DOCUMENT
-from scorewise.sources.json_tree import _below, _decoded
+from scorewise.sources.json_tree import below_root, decoded_uri
 
 
 def _json_stream(spark: SparkSession, root: str, schema: StructType, max_files: int | None) -> DataFrame:
@@ -37,7 +37,7 @@ def _json_stream(spark: SparkSession, root: str, schema: StructType, max_files:
 def json_report_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     df = _json_stream(spark, root, REPORT_DOCUMENT, max_files_per_trigger)
     return df.select(
-        _below(_decoded(F.col("_metadata.file_path")), root, "reports").alias("source_path"),
+        below_root(decoded_uri(F.col("_metadata.file_path")), root, "reports").alias("source_path"),
         utc_wall_clock(F.col("_metadata.file_modification_time")).alias("file_modified_at"),
         "user_uuid",
         "report",
@@ -49,7 +49,7 @@ def json_account_stream(spark: SparkSession, root: str, max_files_per_trigger: i
     df = _json_stream(spark, root, ACCOUNT_DOCUMENT, max_files_per_trigger)
     return df.select(
         *ACCOUNT_DOCUMENT.fieldNames(),
-        _below(_decoded(F.col("_metadata.file_path")), root, "accounts").alias("source_path"),
+        below_root(decoded_uri(F.col("_metadata.file_path")), root, "accounts").alias("source_path"),
     )
 
 
@@ -62,7 +62,7 @@ def landing_listing_stream(
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(root)
     return df.select(
-        _below(F.col("path"), root, tree_name).alias("path"),
+        below_root(F.col("path"), root, tree_name).alias("path"),
         F.col("length").alias("size_bytes"),
         utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
     )

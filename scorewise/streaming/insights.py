@@ -13,7 +13,7 @@ current result.
   streaming aggregation keyed by account whose updates go to a change log.
 * ``ScoreRangesStream``: the latest-score histogram. The per-account tracker
   (``scorewise.streaming.latest``) says which scores left and joined the
-  latest lines; only those deltas, summed per range, are stored.
+  latest lines; those deltas update running counts per range.
 * ``EnrichedBankDataStream``: accounts beside their latest bank totals. New
   account rows are matched to the current latest lines, and an account
   key's new latest lines are matched to all accounts so far; each result row
@@ -97,24 +97,25 @@ class LatestFileStream:
         return self.sink.read()
 
 
-_DELTAS = StructType(
+_COUNTS = StructType(
     [StructField("range_index", LongType()), StructField("number_of_elements", LongType())]
 )
 
 
 class ScoreRangesStream:
+    """Latest-score histogram kept as running counts per range.
+
+    Each micro-batch adds its deltas to the previous batch's counts and
+    writes the sum as its own snapshot, so a batch costs the number of
+    ranges, however long the stream has run; a replayed batch recomputes
+    the same snapshot from the same inputs.
+    """
+
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, width: int = RANGE_WIDTH):
-        self.deltas = AppendLogSink(spark, f"{output}/deltas", _DELTAS)
-        self.histogram = SnapshotSink(
-            spark, f"{output}/histogram",
-            StructType([StructField("score_range", StringType()), StructField("number_of_elements", LongType())]),
-        )
+        self.counts = SnapshotSink(spark, f"{output}/counts", _COUNTS)
         self.checkpoint = checkpoint
         self.width = width
 
-    def _counts(self, upto: int) -> DataFrame:
-        return self.deltas.read(upto).groupBy("range_index").agg(F.sum("number_of_elements").alias("number_of_elements"))
-
     def start(self, listing: DataFrame, reports: DataFrame, available_now: bool = True) -> StreamingQuery:
         changes = latest_changes(report_events(listing, reports))
 
@@ -123,19 +124,22 @@ class ScoreRangesStream:
             moved = markers.select(F.explode("removed_scores").alias("score"), F.lit(-1).alias("d")).unionByName(
                 markers.select(F.explode("added_scores").alias("score"), F.lit(1).alias("d"))
             )
-            deltas = (
-                moved.select(range_index(F.col("score"), self.width).alias("range_index"), "d")
-                .where(F.col("range_index").isNotNull())
+            deltas = moved.select(
+                range_index(F.col("score"), self.width).alias("range_index"), F.col("d").cast("bigint").alias("number_of_elements")
+            ).where(F.col("range_index").isNotNull())
+            running = (
+                self.counts.read(before=batch_id)
+                .unionByName(deltas)
                 .groupBy("range_index")
-                .agg(F.sum("d").cast("bigint").alias("number_of_elements"))
+                .agg(F.sum("number_of_elements").alias("number_of_elements"))
+                .where(F.col("number_of_elements") != 0)
             )
-            self.deltas.write(deltas, batch_id)
-            self.histogram.write(dense_from_counts(self._counts(batch_id), self.width), batch_id)
+            self.counts.write(running, batch_id)
 
         return _start(changes, "update", handle, self.checkpoint, available_now)
 
     def read(self) -> DataFrame:
-        return self.histogram.read()
+        return dense_from_counts(self.counts.read(), self.width)
 
 
 _ACCOUNT_ROWS = StructType(

@@ -6,7 +6,8 @@ partial, output instead of adding to it; together with the query's
 checkpoint this gives each result exactly-once contents.
 
 * ``SnapshotSink`` keeps whole small results (a global average, a few status
-  counts); readers take the newest complete batch.
+  counts, running range counts); readers take the newest complete batch,
+  and folders older than the last two this sink wrote are removed.
 * ``ChangeLogSink`` keeps rows keyed by some columns; readers take, per key,
   the rows of the newest batch that wrote that key.
 * ``AppendLogSink`` keeps every batch's rows; readers take them all.
@@ -51,8 +52,21 @@ class _Sink:
 
 
 class SnapshotSink(_Sink):
-    def read(self) -> DataFrame:
-        done = _complete_batches(self.spark, self.path)
+    """Whole results, one folder per batch; keeps the two newest folders it wrote."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        super().__init__(spark, path, schema)
+        self._written: list[int] = []
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        super().write(df, batch_id)
+        self._written.append(batch_id)
+        while len(self._written) > 2:
+            fs.remove_folder(self.spark, f"{self.path}/batch={self._written.pop(0)}")
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest complete snapshot, or the newest one older than batch ``before``."""
+        done = [b for b in _complete_batches(self.spark, self.path) if before is None or b < before]
         if not done:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={done[-1]}")

@@ -38,18 +38,38 @@ from scorewise.streaming.latest import CHANGE_SCHEMA, latest_changes, report_eve
 from scorewise.streaming.sinks import AppendLogSink, ChangeLogSink, SnapshotSink
 
 
-def _start(stream: DataFrame, mode: str, handler, checkpoint: str, available_now: bool) -> StreamingQuery:
+def _start(
+    stream: DataFrame, mode: str, handler, checkpoint: str, available_now: bool, state_partitions: int | None
+) -> StreamingQuery:
+    """Start ``stream`` into ``handler`` through ``foreachBatch``.
+
+    ``state_partitions`` sets how many partitions hold the query's state. It
+    is read when the query first starts and then kept in its checkpoint, so
+    it should match the expected state size; by default the session's
+    shuffle width is used. The session setting is restored once the query
+    has taken its own copy of the configuration.
+    """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    if state_partitions is None:
+        return writer.start()
+    spark = stream.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 class AverageScoreStream:
     SCHEMA = StructType([StructField("avg_score", DoubleType())])
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, state_partitions: int | None = None):
         self.sink = SnapshotSink(spark, output, self.SCHEMA)
         self.checkpoint = checkpoint
+        self.state_partitions = state_partitions
 
     def start(self, reports: DataFrame, available_now: bool = True) -> StreamingQuery:
         totals = scores_of(reports).agg(F.sum("score").alias("s"), F.count("score").alias("n"))
@@ -57,7 +77,7 @@ class AverageScoreStream:
         def handle(batch: DataFrame, batch_id: int) -> None:
             self.sink.write(batch.select(F.when(F.col("n") > 0, F.col("s") / F.col("n")).alias("avg_score")), batch_id)
 
-        return _start(totals, "complete", handle, self.checkpoint, available_now)
+        return _start(totals, "complete", handle, self.checkpoint, available_now, self.state_partitions)
 
     def read(self) -> DataFrame:
         return self.sink.read()
@@ -66,13 +86,14 @@ class AverageScoreStream:
 class EmploymentCountStream:
     SCHEMA = StructType([StructField("employment_status", StringType()), StructField("number_of_users", LongType())])
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, state_partitions: int | None = None):
         self.sink = SnapshotSink(spark, output, self.SCHEMA)
         self.checkpoint = checkpoint
+        self.state_partitions = state_partitions
 
     def start(self, accounts: DataFrame, available_now: bool = True) -> StreamingQuery:
         counts = employment_counts(account_rows(accounts))
-        return _start(counts, "complete", self.sink.write, self.checkpoint, available_now)
+        return _start(counts, "complete", self.sink.write, self.checkpoint, available_now, self.state_partitions)
 
     def read(self) -> DataFrame:
         return self.sink.read()
@@ -84,14 +105,15 @@ class LatestFileStream:
          StructField("report_number", LongType())]
     )
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, state_partitions: int | None = None):
         self.sink = ChangeLogSink(spark, output, self.SCHEMA, ["account_key"])
         self.checkpoint = checkpoint
+        self.state_partitions = state_partitions
 
     def start(self, listing: DataFrame, available_now: bool = True) -> StreamingQuery:
         files = report_files(listing)
         best = latest_per_key(files, "account_key", "report_number", "path").withColumnRenamed("path", "source_path")
-        return _start(best, "update", self.sink.write, self.checkpoint, available_now)
+        return _start(best, "update", self.sink.write, self.checkpoint, available_now, self.state_partitions)
 
     def read(self) -> DataFrame:
         return self.sink.read()
@@ -111,10 +133,14 @@ class ScoreRangesStream:
     the same snapshot from the same inputs.
     """
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str, width: int = RANGE_WIDTH):
+    def __init__(
+        self, spark: SparkSession, output: str, checkpoint: str, width: int = RANGE_WIDTH,
+        state_partitions: int | None = None,
+    ):
         self.counts = SnapshotSink(spark, f"{output}/counts", _COUNTS)
         self.checkpoint = checkpoint
         self.width = width
+        self.state_partitions = state_partitions
 
     def start(self, listing: DataFrame, reports: DataFrame, available_now: bool = True) -> StreamingQuery:
         changes = latest_changes(report_events(listing, reports))
@@ -136,7 +162,7 @@ class ScoreRangesStream:
             )
             self.counts.write(running, batch_id)
 
-        return _start(changes, "update", handle, self.checkpoint, available_now)
+        return _start(changes, "update", handle, self.checkpoint, available_now, self.state_partitions)
 
     def read(self) -> DataFrame:
         return dense_from_counts(self.counts.read(), self.width)
@@ -152,11 +178,12 @@ _RESULT_ROWS = StructType(
 
 
 class EnrichedBankDataStream:
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str):
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, state_partitions: int | None = None):
         self.lines = ChangeLogSink(spark, f"{output}/latest_lines", CHANGE_SCHEMA, ["account_key"])
         self.accounts = AppendLogSink(spark, f"{output}/accounts", _ACCOUNT_ROWS)
         self.results = AppendLogSink(spark, f"{output}/results", _RESULT_ROWS)
         self.checkpoint = checkpoint
+        self.state_partitions = state_partitions
 
     def start(
         self, listing: DataFrame, reports: DataFrame, accounts: DataFrame, available_now: bool = True
@@ -174,7 +201,7 @@ class EnrichedBankDataStream:
             finally:
                 batch.unpersist()
 
-        return _start(events, "update", handle, self.checkpoint, available_now)
+        return _start(events, "update", handle, self.checkpoint, available_now, self.state_partitions)
 
     def _apply(self, batch: DataFrame, b: int) -> None:
         changed = batch.where(~F.col("is_account")).select(*CHANGE_SCHEMA.fieldNames())

@@ -14,11 +14,11 @@ current result.
 * ``ScoreRangesStream``: the latest-score histogram. The per-account tracker
   (``scorewise.streaming.latest``) says which scores left and joined the
   latest lines; those deltas update running counts per range.
-* ``EnrichedBankDataStream``: accounts beside their latest bank totals. New
-  account rows are matched to the current latest lines, and an account
-  key's new latest lines are matched to all accounts so far; each result row
-  is tagged with the version of the lines it came from, and reading keeps
-  the rows of each key's current version, so superseded rows leave.
+* ``EnrichedBankDataStream``: accounts beside their latest bank totals. The
+  tracker's versioned latest lines are joined to the account stream in a
+  second, stream-stream join query; each pair is tagged with the version of
+  the lines it came from, and reading keeps each key's current version, so
+  rows of a superseded file leave.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from scorewise.functions.ranges import range_index
 from scorewise.operators.histogram import dense_from_counts
@@ -34,8 +34,9 @@ from scorewise.operators.latest import latest_per_key
 from scorewise.plans.insights import RANGE_WIDTH, account_rows, employment_counts
 from scorewise.plans.reports import report_files, scores_of
 from scorewise.schemas import ENRICHED_BANK_DATA
-from scorewise.streaming.latest import CHANGE_SCHEMA, latest_changes, report_events
-from scorewise.streaming.sinks import AppendLogSink, ChangeLogSink, SnapshotSink
+from scorewise.sources import fs
+from scorewise.streaming.latest import latest_changes, report_events
+from scorewise.streaming.sinks import ChangeLogSink, SnapshotSink
 
 
 def _start(
@@ -168,70 +169,104 @@ class ScoreRangesStream:
         return dense_from_counts(self.counts.read(), self.width)
 
 
-_ACCOUNT_ROWS = StructType(
-    [StructField("uuid", StringType()), StructField("employment_status", StringType()),
-     StructField("bank_name", StringType())]
-)
-_RESULT_ROWS = StructType(
-    [StructField("account_key", StringType()), StructField("version", LongType()), *ENRICHED_BANK_DATA.fields]
+_LINE_VERSIONS = StructType(
+    [
+        StructField("account_key", StringType()),
+        StructField("version", LongType()),
+        StructField("line_index", IntegerType()),
+        StructField("user_uuid", StringType()),
+        StructField("number_of_active_accounts", IntegerType()),
+        StructField("total_outstanding_balance", DoubleType()),
+        StructField("is_malformed", BooleanType()),
+    ]
 )
 
 
+class _Chain:
+    """Two queries where the second reads what the first writes.
+
+    With an available-now trigger the second starts once the first has
+    finished, so it sees all of the first one's output; otherwise both run
+    side by side and the second follows the first's folder as files land.
+    """
+
+    def __init__(self, first: StreamingQuery, start_second, available_now: bool):
+        self.first, self._start_second = first, start_second
+        self.second = None if available_now else start_second()
+
+    def awaitTermination(self) -> None:
+        self.first.awaitTermination()
+        if self.second is None:
+            self.second = self._start_second()
+        self.second.awaitTermination()
+
+    def stop(self) -> None:
+        self.first.stop()
+        if self.second is not None:
+            self.second.stop()
+
+
 class EnrichedBankDataStream:
+    """Accounts beside their latest bank totals, as two exactly-once queries.
+
+    The tracker query writes each account key's versioned latest lines to
+    ``<output>/line_versions`` through Spark's file sink. The join query
+    follows that folder as a stream and joins it, on ``uuid = user_uuid``,
+    with the account stream: a stream-stream inner join whose state store
+    keeps both sides by key, so a batch costs lookups for its own keys. Its
+    pairs, tagged with the line version, go to ``<output>/pairs``. Reading
+    keeps the pairs of each key's highest version, so rows of a superseded
+    latest file leave the result. Both sides' state grows with accounts and
+    line versions, not with time.
+    """
+
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, state_partitions: int | None = None):
-        self.lines = ChangeLogSink(spark, f"{output}/latest_lines", CHANGE_SCHEMA, ["account_key"])
-        self.accounts = AppendLogSink(spark, f"{output}/accounts", _ACCOUNT_ROWS)
-        self.results = AppendLogSink(spark, f"{output}/results", _RESULT_ROWS)
+        self.spark = spark
+        self.versions = f"{output}/line_versions"
+        self.pairs = f"{output}/pairs"
         self.checkpoint = checkpoint
         self.state_partitions = state_partitions
 
-    def start(
-        self, listing: DataFrame, reports: DataFrame, accounts: DataFrame, available_now: bool = True
-    ) -> StreamingQuery:
-        changes = latest_changes(report_events(listing, reports)).withColumn("is_account", F.lit(False))
-        rows = account_rows(accounts).select(
-            F.col("uuid").alias("user_uuid"), "employment_status", "bank_name", F.lit(True).alias("is_account")
-        )
-        events = changes.unionByName(rows, allowMissingColumns=True)
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            batch.persist()
-            try:
-                self._apply(batch, batch_id)
-            finally:
-                batch.unpersist()
-
-        return _start(events, "update", handle, self.checkpoint, available_now, self.state_partitions)
-
-    def _apply(self, batch: DataFrame, b: int) -> None:
-        changed = batch.where(~F.col("is_account")).select(*CHANGE_SCHEMA.fieldNames())
-        new_accounts = batch.where(F.col("is_account")).select(
-            F.col("user_uuid").alias("uuid"), "employment_status", "bank_name"
+    def _sink(self, stream: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+        writer = (
+            stream.writeStream.format("parquet").outputMode("append")
+            .option("path", path).option("checkpointLocation", checkpoint)
         )
-        self.lines.write(changed, b)
-        self.accounts.write(new_accounts, b)
-
-        def usable(lines: DataFrame) -> DataFrame:
-            return lines.where((F.col("line_index") >= 0) & ~F.col("is_malformed"))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        if self.state_partitions is None:
+            return writer.start()
+        key = "spark.sql.shuffle.partitions"
+        previous = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(self.state_partitions))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(key, previous)
+
+    def start(self, listing: DataFrame, reports: DataFrame, accounts: DataFrame, available_now: bool = True) -> _Chain:
+        changes = latest_changes(report_events(listing, reports), "append").select(*_LINE_VERSIONS.fieldNames())
+        tracker = self._sink(changes, self.versions, f"{self.checkpoint}/tracker", available_now)
+
+        def start_join() -> StreamingQuery:
+            versions = self.spark.readStream.schema(_LINE_VERSIONS).parquet(self.versions)
+            usable = versions.where((F.col("line_index") >= 0) & ~F.col("is_malformed"))
+            rows = account_rows(accounts)
+            pairs = rows.join(usable, rows["uuid"] == usable["user_uuid"], "inner").select(
+                "account_key", "version", "user_uuid", "employment_status", "bank_name",
+                "number_of_active_accounts", "total_outstanding_balance",
+            )
+            return self._sink(pairs, self.pairs, f"{self.checkpoint}/join", available_now)
 
-        all_accounts = self.accounts.read(upto=b)
-        fresh = usable(changed).join(all_accounts, F.col("user_uuid") == F.col("uuid"), "inner").select(
-            "account_key", F.lit(b).cast("bigint").alias("version"), "user_uuid", "employment_status", "bank_name",
-            "number_of_active_accounts", "total_outstanding_balance",
-        )
-        keys_now = changed.select("account_key").distinct()
-        standing = usable(self.lines.read(upto=b - 1, with_batch=True)).join(keys_now, "account_key", "left_anti")
-        joined = new_accounts.join(standing, F.col("uuid") == F.col("user_uuid"), "inner").select(
-            "account_key", F.col("batch").alias("version"), "user_uuid", "employment_status", "bank_name",
-            "number_of_active_accounts", "total_outstanding_balance",
-        )
-        self.results.write(fresh.unionByName(joined), b)
+        return _Chain(tracker, start_join, available_now)
 
     def read(self) -> DataFrame:
+        if not fs.exists(self.spark, self.versions):
+            return self.spark.createDataFrame([], ENRICHED_BANK_DATA)
         current = (
-            self.lines.read(with_batch=True)
-            .select("account_key", F.col("batch").alias("version"))
-            .distinct()
+            self.spark.read.schema(_LINE_VERSIONS).parquet(self.versions)
+            .groupBy("account_key").agg(F.max("version").alias("version"))
         )
-        rows = self.results.read().drop("batch")
-        return rows.join(current, ["account_key", "version"], "left_semi").select(*ENRICHED_BANK_DATA.fieldNames())
+        if not fs.exists(self.spark, self.pairs):
+            return self.spark.createDataFrame([], ENRICHED_BANK_DATA)
+        pairs = self.spark.read.parquet(self.pairs)
+        return pairs.join(current, ["account_key", "version"], "left_semi").select(*ENRICHED_BANK_DATA.fieldNames())

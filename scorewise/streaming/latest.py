@@ -15,7 +15,9 @@ so memory per key is bounded by one file's lines.
 
 For every key that changed in a micro-batch the tracker emits one marker
 row (``line_index`` = -1) carrying the readable scores that left and joined
-the key's latest lines, then one row per current line.
+the key's latest lines, then one row per current line. Each change of a key
+gets the next ``version`` number of that key, so the rows of a key's
+highest version are its current latest lines.
 """
 
 from __future__ import annotations
@@ -47,6 +49,7 @@ CHANGE_SCHEMA = StructType(
         StructField("account_key", StringType()),
         StructField("source_path", StringType()),
         StructField("report_number", LongType()),
+        StructField("version", LongType()),
         StructField("line_index", IntegerType()),
         StructField("user_uuid", StringType()),
         StructField("scores", ArrayType(DoubleType())),
@@ -64,6 +67,7 @@ _STATE_SCHEMA = StructType(
         StructField("number", LongType()),
         StructField("path", StringType()),
         StructField("lines", StringType()),
+        StructField("version", LongType()),
     ]
 )
 
@@ -117,11 +121,11 @@ def _all_scores(lines: list[dict]) -> list[float]:
 
 def track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
-        unnumbered, number, path, lines_text = state.get
+        unnumbered, number, path, lines_text, version = state.get
         best = _rank(unnumbered, number, path)
         lines = json.loads(lines_text)
     else:
-        unnumbered, number, path, best, lines = None, None, None, None, []
+        unnumbered, number, path, best, lines, version = None, None, None, None, [], 0
     before_path, before_scores = path, _all_scores(lines)
     changed = False
 
@@ -145,14 +149,16 @@ def track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 
     if not changed:
         return
-    state.update((unnumbered, number, path, json.dumps(lines)))
+    version += 1
+    state.update((unnumbered, number, path, json.dumps(lines), version))
     after_scores = _all_scores(lines)
     removed = before_scores if before_path != path else []
     added = after_scores if before_path != path else after_scores[len(before_scores):]
     account_key = key[0]
     rows = [
         {
-            "account_key": account_key, "source_path": path, "report_number": number, "line_index": -1,
+            "account_key": account_key, "source_path": path, "report_number": number, "version": version,
+            "line_index": -1,
             "user_uuid": None, "scores": None, "number_of_active_accounts": None,
             "total_outstanding_balance": None, "is_malformed": None,
             "removed_scores": removed, "added_scores": added,
@@ -161,7 +167,8 @@ def track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     for i, line in enumerate(lines):
         rows.append(
             {
-                "account_key": account_key, "source_path": path, "report_number": number, "line_index": i,
+                "account_key": account_key, "source_path": path, "report_number": number, "version": version,
+                "line_index": i,
                 "user_uuid": line["user_uuid"], "scores": line["scores"],
                 "number_of_active_accounts": line["active"], "total_outstanding_balance": line["balance"],
                 "is_malformed": line["malformed"], "removed_scores": None, "added_scores": None,
@@ -169,6 +176,7 @@ def track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         )
     out = pd.DataFrame(rows, columns=CHANGE_SCHEMA.fieldNames())
     out["report_number"] = out["report_number"].astype("Int64")
+    out["version"] = out["version"].astype("int64")
     out["line_index"] = out["line_index"].astype("int32")
     out["number_of_active_accounts"] = out["number_of_active_accounts"].astype("Int32")
     yield out
@@ -179,8 +187,12 @@ def track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def latest_changes(events: DataFrame) -> DataFrame:
-    """Per changed account key, its latest-file marker and lines (``CHANGE_SCHEMA``)."""
+def latest_changes(events: DataFrame, mode: str = "update") -> DataFrame:
+    """Per changed account key, its versioned latest-file marker and lines (``CHANGE_SCHEMA``).
+
+    The rows are change events, so ``mode`` may be ``append`` (for a file
+    sink) as well as ``update``.
+    """
     return events.groupBy("account_key").applyInPandasWithState(
-        track_latest, CHANGE_SCHEMA, _STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        track_latest, CHANGE_SCHEMA, _STATE_SCHEMA, mode, GroupStateTimeout.NoTimeout
     )

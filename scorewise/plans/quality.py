@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewise.functions.numbers import to_double, to_int_truncated
-from scorewise.functions.paths import parent_folder
+from scorewise.functions.paths import is_data_file, parent_folder
 from scorewise.functions.times import epoch_micros
 from scorewise.plans import sql_text as sql
 from scorewise.plans.insights import account_rows
@@ -150,6 +150,43 @@ def report_history_summary(landed_files: DataFrame, reports: DataFrame) -> DataF
     )
 
 
+def spelling_variants(accounts: DataFrame) -> DataFrame:
+    """Employment statuses and bank names written in more than one way.
+
+    Values of account rows (from ``.json`` files) are grouped under Spark's
+    case- and accent-insensitive ``UNICODE_CI_AI`` collation after trimming
+    spaces, so ``NORTHMERE BANK``, ``northmere bank`` and ``NORTHMERE BANK ``
+    fall together, as do a precomposed and a combining-accent spelling of
+    the same name. One row per group with more than one spelling: field
+    (``employment_status`` or ``bank_name``), name (the most used spelling,
+    ties to the smallest), spellings, rows, and variant_rows (rows not using
+    that spelling). Counting is two partial-then-final aggregates.
+    """
+    rows = accounts.where(is_data_file("source_path"))
+    values = rows.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("employment_status").alias("field"), F.col("account.user.employment_status").alias("value")),
+                F.struct(F.lit("bank_name").alias("field"), F.col("account.user.bank_name").alias("value")),
+            )
+        ).alias("v")
+    ).select("v.field", "v.value").where(F.col("value").isNotNull())
+    keyed = values.withColumn("_key", F.collate(F.btrim("value"), "UNICODE_CI_AI"))
+    per_spelling = keyed.groupBy("field", "_key", "value").agg(F.count(F.lit(1)).alias("n"))
+    groups = per_spelling.groupBy("field", "_key").agg(
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("value").alias("value"))).alias("_top"),
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("n").alias("rows"),
+    )
+    return groups.where(F.col("spellings") > 1).select(
+        "field",
+        F.col("_top.value").alias("name"),
+        "spellings",
+        "rows",
+        (F.col("rows") + F.col("_top.neg")).alias("variant_rows"),
+    )
+
+
 # ------------------------------------------------------ bound to a folder
 
 
@@ -183,6 +220,10 @@ def run_late_report_files(spark: SparkSession, root: str) -> DataFrame:
     return late_report_files(load_tables(spark, root).landed_files)
 
 
+def run_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    return spelling_variants(load_tables(spark, root).accounts)
+
+
 def run_report_history_summary(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return report_history_summary(t.landed_files, t.reports)
@@ -267,3 +308,18 @@ SELECT account_key, count(*) AS files, count(*) FILTER (WHERE size_bytes = 0) AS
 FROM f LEFT JOIN n ON f.path = n.source_path
 GROUP BY account_key
 """
+
+SPELLING_VARIANTS_SQL = f"""
+WITH v AS (
+  SELECT 'employment_status' AS field, account.user.employment_status AS value
+  FROM accounts WHERE {sql.is_json('source_path')}
+  UNION ALL
+  SELECT 'bank_name', account.user.bank_name FROM accounts WHERE {sql.is_json('source_path')}
+), s AS (
+  SELECT field, lower(strip_accents(trim(value))) AS k, value, count(*) AS n
+  FROM v WHERE value IS NOT NULL GROUP BY ALL
+)
+SELECT field, arg_min(value, (-n, value)) AS name, count(*) AS spellings, sum(n)::BIGINT AS rows,
+       (sum(n) - max(n))::BIGINT AS variant_rows
+FROM s GROUP BY field, k HAVING count(*) > 1
+"""

@@ -49,6 +49,7 @@ CASES = {
     "accounts_without_reports": (quality.run_accounts_without_reports, quality.ACCOUNTS_WITHOUT_REPORTS_SQL),
     "late_report_files": (quality.run_late_report_files, quality.LATE_REPORT_FILES_SQL),
     "report_history_summary": (quality.run_report_history_summary, quality.REPORT_HISTORY_SUMMARY_SQL),
+    "spelling_variants": (quality.run_spelling_variants, quality.SPELLING_VARIANTS_SQL),
     "accounts_ingest": (ingest.run_accounts_ingest, ingest.ACCOUNTS_INGEST_SQL),
     "reports_ingest": (ingest.run_reports_ingest, ingest.REPORTS_INGEST_SQL),
     "latest_reports_upsert": (upsert.run_latest_reports_upsert, upsert.LATEST_REPORTS_UPSERT_SQL),

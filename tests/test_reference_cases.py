@@ -178,3 +178,17 @@ def test_score_change_between_latest_and_previous_file(spark, ref):
     assert (got["a"].latest_score, got["a"].previous_score, got["a"].score_change) == (176.0, 150.0, 26.0)
     assert got["a"].previous_path.endswith("/a/5.json")
     assert (got["b"].previous_path, got["b"].score_change) == (None, None)
+
+
+def test_spelling_variants_group_case_padding_and_accents(spark):
+    t = Tree()
+    composed, combining = "CR\u00c9DIT LUMENAIS", "CRE\u0301DIT LUMENAIS"
+    banks = ["NORTHMERE BANK", "NORTHMERE BANK", "northmere bank", "NORTHMERE BANK ", composed, combining,
+             "SOLO BANK", None, ""]
+    for i, bank in enumerate(banks):
+        t.add(f"accounts/d/u{i}.json", [account_doc(f"u{i}", "STUDENT" if i % 2 else "student", bank)])
+    got = {(r.field, r.name): (r.spellings, r.rows, r.variant_rows) for r in quality.spelling_variants(t.tables(spark).accounts).collect()}
+    assert got[("bank_name", "NORTHMERE BANK")] == (3, 4, 2)
+    assert got[("bank_name", min(composed, combining))] == (2, 2, 1)
+    assert got[("employment_status", "student")] == (2, 9, 4)
+    assert len(got) == 3

@@ -187,6 +187,56 @@ def spelling_variants(accounts: DataFrame) -> DataFrame:
     )
 
 
+_MICROS_PER_HOUR = 3_600_000_000.0
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def report_cadence_per_account(landed_files: DataFrame) -> DataFrame:
+    """How regularly each account's report files land.
+
+    Over listed report files (``.json``, empty ones included), per account
+    key: files, first_landed, last_landed, mean_gap_hours (span over
+    files - 1) and longest_gap_hours between consecutive landings; both gaps
+    are null for a single file. The longest gap is found in two levels, so
+    no window holds a whole account: gaps inside each (key, day) from a
+    window over that day's files, and gaps across days from a window over
+    the key's days, one row per day with its first and last landing.
+    """
+    files = report_files(landed_files).select(
+        "account_key", epoch_micros("modified_at").alias("_t"), "modified_at"
+    ).withColumn("_day", F.floor(F.col("_t") / _MICROS_PER_DAY))
+    in_day = Window.partitionBy("account_key", "_day").orderBy("_t")
+    files = files.withColumn("_gap", F.col("_t") - F.lag("_t").over(in_day))
+    days = files.groupBy("account_key", "_day").agg(
+        F.count(F.lit(1)).alias("_files"),
+        F.min("_t").alias("_first"),
+        F.max("_t").alias("_last"),
+        F.max("_gap").alias("_day_gap"),
+        F.min("modified_at").alias("_first_at"),
+        F.max("modified_at").alias("_last_at"),
+    )
+    across = Window.partitionBy("account_key").orderBy("_day")
+    days = days.withColumn("_cross_gap", F.col("_first") - F.lag("_last").over(across))
+    per_key = days.groupBy("account_key").agg(
+        F.sum("_files").cast("bigint").alias("files"),
+        F.min("_first_at").alias("first_landed"),
+        F.max("_last_at").alias("last_landed"),
+        F.min("_first").alias("_t0"),
+        F.max("_last").alias("_t1"),
+        F.max(F.greatest("_day_gap", "_cross_gap")).alias("_longest"),
+    )
+    return per_key.select(
+        "account_key",
+        "files",
+        "first_landed",
+        "last_landed",
+        F.when(F.col("files") > 1, (F.col("_t1") - F.col("_t0")) / _MICROS_PER_HOUR / (F.col("files") - 1)).alias(
+            "mean_gap_hours"
+        ),
+        (F.col("_longest") / _MICROS_PER_HOUR).alias("longest_gap_hours"),
+    )
+
+
 # ------------------------------------------------------ bound to a folder
 
 
@@ -224,6 +274,10 @@ def run_spelling_variants(spark: SparkSession, root: str) -> DataFrame:
     return spelling_variants(load_tables(spark, root).accounts)
 
 
+def run_report_cadence_per_account(spark: SparkSession, root: str) -> DataFrame:
+    return report_cadence_per_account(load_tables(spark, root).landed_files)
+
+
 def run_report_history_summary(spark: SparkSession, root: str) -> DataFrame:
     t = load_tables(spark, root)
     return report_history_summary(t.landed_files, t.reports)
@@ -323,3 +377,16 @@ SELECT field, arg_min(value, (-n, value)) AS name, count(*) AS spellings, sum(n)
        (sum(n) - max(n))::BIGINT AS variant_rows
 FROM s GROUP BY field, k HAVING count(*) > 1
 """
+
+REPORT_CADENCE_PER_ACCOUNT_SQL = f"""
+WITH f AS (
+  SELECT {sql.parent('path')} AS account_key, modified_at, epoch_us(modified_at) AS t
+  FROM landed_files WHERE path LIKE 'reports/%' AND {sql.is_json('path')}
+), g AS (
+  SELECT *, t - lag(t) OVER (PARTITION BY account_key ORDER BY t) AS gap FROM f
+)
+SELECT account_key, count(*) AS files, min(modified_at) AS first_landed, max(modified_at) AS last_landed,
+       CASE WHEN count(*) > 1 THEN (max(t) - min(t)) / 3600000000.0 / (count(*) - 1) END AS mean_gap_hours,
+       max(gap) / 3600000000.0 AS longest_gap_hours
+FROM g GROUP BY account_key
+"""

@@ -50,6 +50,7 @@ CASES = {
     "late_report_files": (quality.run_late_report_files, quality.LATE_REPORT_FILES_SQL),
     "report_history_summary": (quality.run_report_history_summary, quality.REPORT_HISTORY_SUMMARY_SQL),
     "spelling_variants": (quality.run_spelling_variants, quality.SPELLING_VARIANTS_SQL),
+    "report_cadence_per_account": (quality.run_report_cadence_per_account, quality.REPORT_CADENCE_PER_ACCOUNT_SQL),
     "accounts_ingest": (ingest.run_accounts_ingest, ingest.ACCOUNTS_INGEST_SQL),
     "reports_ingest": (ingest.run_reports_ingest, ingest.REPORTS_INGEST_SQL),
     "latest_reports_upsert": (upsert.run_latest_reports_upsert, upsert.LATEST_REPORTS_UPSERT_SQL),

@@ -192,3 +192,15 @@ def test_spelling_variants_group_case_padding_and_accents(spark):
     assert got[("bank_name", min(composed, combining))] == (2, 2, 1)
     assert got[("employment_status", "student")] == (2, 9, 4)
     assert len(got) == 3
+
+
+def test_report_cadence(spark):
+    t = Tree()
+    t.add("reports/d1/a/1.json", [report_doc("a", ["1"])], minutes=0)
+    t.add("reports/d1/a/2.json", [report_doc("a", ["1"])], minutes=60)
+    t.add("reports/d3/a/3.json", [], minutes=60 * 50)
+    t.add("reports/d3/a/4.json", [report_doc("a", ["1"])], minutes=60 * 52)
+    t.add("reports/d1/b/1.json", [report_doc("b", ["1"])], minutes=30)
+    got = {r.account_key: r for r in quality.report_cadence_per_account(t.tables(spark).landed_files).collect()}
+    assert (got["a"].files, got["a"].mean_gap_hours, got["a"].longest_gap_hours) == (4, 52 / 3, 49.0)
+    assert (got["b"].files, got["b"].mean_gap_hours, got["b"].longest_gap_hours) == (1, None, None)

@@ -9,8 +9,8 @@ checkpoint this gives each result exactly-once contents.
   counts, running range counts); readers take the newest complete batch,
   and folders older than the last two this sink wrote are removed.
 * ``ChangeLogSink`` keeps rows keyed by some columns; readers take, per key,
-  the rows of the newest batch that wrote that key.
-* ``AppendLogSink`` keeps every batch's rows; readers take them all.
+  the rows of the newest batch that wrote that key, and older batches are
+  folded into a base folder now and then.
 """
 
 from __future__ import annotations
@@ -41,15 +41,6 @@ class _Sink:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
 
-    def _all(self) -> DataFrame:
-        """Rows of every complete batch with a ``batch`` column."""
-        full = StructType([*self.schema.fields, StructField("batch", LongType())])
-        done = _complete_batches(self.spark, self.path)
-        if not done:
-            return self.spark.createDataFrame([], full)
-        paths = [f"{self.path}/batch={b}" for b in done]
-        return self.spark.read.schema(full).option("basePath", self.path).parquet(*paths)
-
 
 class SnapshotSink(_Sink):
     """Whole results, one folder per batch; keeps the two newest folders it wrote."""
@@ -72,25 +63,64 @@ class SnapshotSink(_Sink):
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={done[-1]}")
 
 
-class AppendLogSink(_Sink):
-    def read(self, upto: int | None = None) -> DataFrame:
-        rows = self._all()
-        if upto is not None:
-            rows = rows.where(F.col("batch") <= upto)
-        return rows
-
-
 class ChangeLogSink(_Sink):
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
+    """Keyed rows; the newest batch that wrote a key holds its current rows.
+
+    Every ``compact_every`` batches the current rows are folded into a base
+    folder ``base=<id>`` (keeping each row's batch number), and readers
+    start from the newest complete base plus the batches after it. Batch and
+    base folders this sink wrote and that a newer base covers are removed,
+    so the number of folders a read lists stays bounded.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], compact_every: int | None = 50
+    ):
         super().__init__(spark, path, schema)
         self.key = list(key)
+        self.compact_every = compact_every
+        self._written: list[str] = []
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        super().write(df, batch_id)
+        self._written.append(f"batch={batch_id}")
+        if self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch_id)
+
+    def _base(self) -> int | None:
+        ids = [
+            int(n[5:])
+            for n in fs.child_names(self.spark, self.path)
+            if n.startswith("base=") and n[5:].isdigit() and fs.exists(self.spark, f"{self.path}/{n}/_SUCCESS")
+        ]
+        return max(ids) if ids else None
+
+    def _rows(self) -> DataFrame:
+        full = StructType([*self.schema.fields, StructField("batch", LongType())])
+        base = self._base()
+        later = [b for b in _complete_batches(self.spark, self.path) if base is None or b > base]
+        parts = []
+        if base is not None:
+            parts.append(self.spark.read.schema(full).parquet(f"{self.path}/base={base}"))
+        if later:
+            paths = [f"{self.path}/batch={b}" for b in later]
+            parts.append(self.spark.read.schema(full).option("basePath", self.path).parquet(*paths))
+        if not parts:
+            return self.spark.createDataFrame([], full)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
-    def read(self, upto: int | None = None, with_batch: bool = False) -> DataFrame:
-        """Per key, the rows written by the newest batch (up to ``upto``) that wrote it."""
-        rows = self._all()
-        if upto is not None:
-            rows = rows.where(F.col("batch") <= upto)
+    def read(self, with_batch: bool = False) -> DataFrame:
+        """Per key, the rows written by the newest batch that wrote it."""
+        rows = self._rows()
         newest = rows.groupBy(*self.key).agg(F.max("batch").alias("_newest"))
         current = rows.join(newest, self.key, "inner").where(F.col("batch") == F.col("_newest")).drop("_newest")
         return current if with_batch else current.drop("batch")
 
+    def compact(self, upto: int) -> None:
+        """Fold everything up to batch ``upto`` into ``base=<upto>``."""
+        current = self.read(with_batch=True).where(F.col("batch") <= upto)
+        current.write.mode("overwrite").parquet(f"{self.path}/base={upto}")
+        covered = [n for n in self._written if int(n.split("=")[1]) <= upto and n != f"base={upto}"]
+        for name in covered:
+            fs.remove_folder(self.spark, f"{self.path}/{name}")
+        self._written = [n for n in self._written if n not in covered] + [f"base={upto}"]

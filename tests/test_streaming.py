@@ -123,3 +123,18 @@ def test_enriched_stream(spark, staged):
     got = rows(holder["job"].read())
     assert got == rows(insights.enriched_bank_data(t.accounts, t.reports, t.landed_files))
     assert sorted(r[0] for r in got) == ["a", "a", "a", "a", "b", "c"]
+
+
+def test_change_log_compaction_keeps_the_newest_rows_per_key(spark, tmp_path):
+    from scorewise.streaming.sinks import ChangeLogSink
+
+    schema = "k string, v string"
+    sink = ChangeLogSink(spark, str(tmp_path / "log"), spark.createDataFrame([], schema).schema, ["k"], compact_every=2)
+    batches = [[("a", "a0"), ("b", "b0")], [("a", "a1")], [("c", "c2")], [("b", "b3"), ("b", "b3x")], [("a", "a4")]]
+    for i, rows in enumerate(batches):
+        sink.write(spark.createDataFrame(rows, schema), i)
+    assert sorted(tuple(r) for r in sink.read().collect()) == [("a", "a4"), ("b", "b3"), ("b", "b3x"), ("c", "c2")]
+    assert sorted(os.listdir(tmp_path / "log")) == ["base=4"]
+    sink.write(spark.createDataFrame([("c", "c5")], schema), 5)
+    assert sorted(tuple(r) for r in sink.read().collect()) == [("a", "a4"), ("b", "b3"), ("b", "b3x"), ("c", "c5")]
+    assert sorted(os.listdir(tmp_path / "log")) == ["base=4", "batch=5"]

@@ -58,7 +58,7 @@ def run_report_scores(spark: SparkSession, root: str) -> DataFrame:
     return score_elements(load_tables(spark, root).reports)
 
 
-# ------------------------------------------------------ reference statements
+# ------------------------------------------------------ SQL statements
 
 FILE_MANIFEST_SQL = f"""
 SELECT path,

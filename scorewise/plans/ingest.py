@@ -97,7 +97,7 @@ def run_malformed_report_lines_quarantine(spark: SparkSession, root: str) -> Dat
     return spark.read.parquet(path)
 
 
-# ------------------------------------------------------ reference statements
+# ------------------------------------------------------ SQL statements
 
 ACCOUNTS_INGEST_SQL = f"""
 SELECT source_path, uuid, account_id,

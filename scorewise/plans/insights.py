@@ -296,7 +296,7 @@ def run_bank_balance_summary(spark: SparkSession, root: str) -> DataFrame:
     return bank_balance_summary(t.accounts, t.reports, t.landed_files)
 
 
-# ------------------------------------------------------ reference statements
+# ------------------------------------------------------ SQL statements
 # Plain SQL (DuckDB dialect, over views accounts, reports and landed_files)
 # stating what each analysis returns; the tests compare both.
 

@@ -175,7 +175,7 @@ def main(argv: list[str] | None = None) -> None:
 
 
 
-# ------------------------------------------------------ reference statement
+# ------------------------------------------------------ SQL statement
 # The four results in the long layout (DuckDB dialect over the table views).
 
 INSIGHTS_JOB_SQL = f"""

@@ -283,7 +283,7 @@ def run_report_history_summary(spark: SparkSession, root: str) -> DataFrame:
     return report_history_summary(t.landed_files, t.reports)
 
 
-# ------------------------------------------------------ reference statements
+# ------------------------------------------------------ SQL statements
 
 _WELL_FORMED = f"SELECT * FROM reports WHERE {sql.is_json('source_path')} AND corrupt_record IS NULL"
 _BANK = "report.summary.payment_profiles.cpa.bank"

@@ -1,4 +1,4 @@
-"""SQL fragments for the reference statements kept beside each analysis.
+"""SQL fragments for the statements kept beside each analysis.
 
 Each analysis module carries a plain SQL statement (DuckDB dialect, over
 views named ``accounts``, ``reports`` and ``landed_files``) that states what

@@ -143,7 +143,7 @@ def run_latest_reports_upsert(spark: SparkSession, root: str) -> DataFrame:
     return table.read()
 
 
-# ------------------------------------------------------ reference statements
+# ------------------------------------------------------ SQL statements
 
 LATEST_REPORTS_UPSERT_SQL = """
 SELECT account_key, path AS source_path, report_number, modified_at AS landed_at

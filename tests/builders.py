@@ -130,7 +130,7 @@ class Tree:
                 fh.write("x" * size)
 
 
-def reference_fixture() -> Tree:
+def small_fixture() -> Tree:
     """Two employed users at one bank and a student at another; seven reports.
 
     Scores sit on range edges on purpose: all reports average 1077 / 7, and

@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from builders import Tree, account_doc, reference_fixture, report_doc, rows
+from builders import Tree, account_doc, small_fixture, report_doc, rows
 from scorewise.operators.diff import diff_counts, diff_rows
 from scorewise.operators.skew import salted_join
 from scorewise.plans import incremental, insights, job, upsert
@@ -18,7 +18,7 @@ from scorewise.sources.tables import Tables
 
 
 def _tree_with_noise() -> Tree:
-    t = reference_fixture()
+    t = small_fixture()
     t.add("reports/2019-01-05/a/8.JSON", [report_doc("a", ["999"])])
     t.add_other("reports/2019-01-05/a/.8.json.crc", 12)
     t.add_other("reports/2019-01-05/a/9.json.tmp", 40)
@@ -81,7 +81,7 @@ def test_job_writes_four_folders_and_reruns_in_place(spark, scratch):
 
 
 def test_job_stops_before_writing_when_a_folder_is_missing(spark, scratch):
-    reference_fixture().write(os.path.join(scratch, "in"))
+    small_fixture().write(os.path.join(scratch, "in"))
     with pytest.raises(FileNotFoundError):
         job.insights_job(spark, os.path.join(scratch, "in", "accounts"), os.path.join(scratch, "in", "reports"),
                          os.path.join(scratch, "missing"))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from builders import Tree, account_doc, reference_fixture, report_doc, rows
+from builders import Tree, account_doc, small_fixture, report_doc, rows
 from scorewise.plans import files, insights, quality
 from scorewise.plans.reports import latest_lines, latest_report_files, score_elements
 
 
 @pytest.fixture(scope="module")
 def ref(spark):
-    return reference_fixture().tables(spark)
+    return small_fixture().tables(spark)
 
 
 def test_average_over_all_reports(ref):

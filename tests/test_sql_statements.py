@@ -1,4 +1,4 @@
-"""Every analysis with a reference statement, against DuckDB on generated tables.
+"""Every analysis with a SQL statement, against DuckDB on generated tables.
 
 The statements live beside the analyses; here both run over the same Parquet
 tables and their rows are compared as multisets (doubles to 1e-9 relative),

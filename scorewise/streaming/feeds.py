@@ -14,13 +14,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from scorewise.functions.times import utc_wall_clock
 from scorewise.schemas import ACCOUNT_DOCUMENT, CORRUPT_RECORD, REPORT_DOCUMENT
 from scorewise.sources.json_tree import below_root, decoded_uri
 
 
+# Columns of Spark's binaryFile source; a streaming source needs them up front.
+_BINARY_FILE = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("modificationTime", TimestampType()),
+        StructField("length", LongType()),
+        StructField("content", BinaryType()),
+    ]
+)
+
+
 def _json_stream(spark: SparkSession, root: str, schema: StructType, max_files: int | None) -> DataFrame:
     reader = (
         spark.readStream.schema(schema)
@@ -57,7 +68,7 @@ def landing_listing_stream(
     spark: SparkSession, root: str, tree_name: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Listing rows (path, size_bytes, modified_at) of files landing under ``root``."""
-    reader = spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(root)

@@ -138,3 +138,34 @@ def test_change_log_compaction_keeps_the_newest_rows_per_key(spark, tmp_path):
     sink.write(spark.createDataFrame([("c", "c5")], schema), 5)
     assert sorted(tuple(r) for r in sink.read().collect()) == [("a", "a4"), ("b", "b3"), ("b", "b3x"), ("c", "c5")]
     assert sorted(os.listdir(tmp_path / "log")) == ["base=4", "batch=5"]
+
+
+def test_streams_over_landed_json_trees(spark, tmp_path):
+    from builders import small_fixture
+
+    from scorewise.streaming.feeds import json_account_stream, json_report_stream, landing_listing_stream
+
+    tree = small_fixture()
+    first, second = Tree(), Tree()
+    for i, (path, value) in enumerate(sorted(tree.files.items())):
+        (first if i % 2 else second).files[path] = value
+    root = tmp_path / "landing"
+    accounts_root, reports_root = str(root / "accounts"), str(root / "reports")
+    os.makedirs(accounts_root)
+    os.makedirs(reports_root)
+    average = streams.AverageScoreStream(spark, str(tmp_path / "avg"), str(tmp_path / "avg-ckpt"), state_partitions=2)
+    latest = streams.LatestFileStream(spark, str(tmp_path / "lat"), str(tmp_path / "lat-ckpt"), state_partitions=2)
+    employment = streams.EmploymentCountStream(
+        spark, str(tmp_path / "emp"), str(tmp_path / "emp-ckpt"), state_partitions=2
+    )
+    for part in (first, second):
+        part.write(str(root))
+        for query in (
+            average.start(json_report_stream(spark, reports_root)),
+            latest.start(landing_listing_stream(spark, reports_root, "reports")),
+            employment.start(json_account_stream(spark, accounts_root)),
+        ):
+            query.awaitTermination()
+    assert average.read().first().avg_score == 153.85714285714286
+    assert sorted(r.source_path.rsplit("/", 1)[1] for r in latest.read().collect()) == ["6.json", "7.json"]
+    assert rows(employment.read()) == [("FT_EMPLOYED", 2), ("STUDENT", 1)]

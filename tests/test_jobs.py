@@ -189,3 +189,19 @@ def test_catch_up_mixes_backfill_and_daily_merges(spark, scratch):
     assert [r.source_path for r in mixed.read().orderBy("account_key").collect()] == [
         "reports/d0/a/10.json", "reports/d9/b/9.json",
     ]
+
+
+def test_csv_reload_with_inferred_types_is_an_exact_round_trip(spark, scratch):
+    from scorewise.plans.roundtrip import reload_csv
+
+    t = Tree()
+    for i, (status, bank, active, balance) in enumerate(
+        [("FT_EMPLOYED", "BANK ", "3", "1e7"), ("", 'A "quoted", name', "-2", "-0.5"), ("STUDENT", "B\nC", "1.9", "12.25")]
+    ):
+        t.add(f"accounts/d/u{i}.json", [account_doc(f"u{i}", status, bank)])
+        t.add(f"reports/d/u{i}/1.json", [report_doc(f"u{i}", ["1"], active, balance)])
+    tb = t.tables(spark)
+    source = insights.enriched_bank_data(tb.accounts, tb.reports, tb.landed_files)
+    back = reload_csv(source, os.path.join(scratch, "reload"))
+    assert back.dtypes == source.dtypes
+    assert rows(back) == rows(source)

@@ -39,7 +39,7 @@ def is_number_text(text: Column | str) -> Column:
 
     Null text gives null, which filters treat as false.
     """
-    return trimmed(text).rlike(NUMBER_PATTERN)
+    return F.when(_as_column(text).isNotNull(), to_double(text).isNotNull())
 
 
 # Characters a number text may hold once trimmed, with and without exponent.

@@ -10,7 +10,8 @@ Results go to four folders under the output location:
 Each folder holds headed CSV. A rerun overwrites only these four folders and
 leaves anything else in the output location alone. The lines of each
 account's latest report feed both ``3.csv`` and ``4.csv``; they are
-checkpointed once so the report tree is joined to the file listing once.
+written once as Parquet under the session's checkpoint folder, so the report
+tree is joined to the file listing once.
 """
 
 from __future__ import annotations

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scorewise.functions.numbers import to_double, to_int_truncated
@@ -62,3 +64,31 @@ def test_path_facts(spark):
     assert got["reports/2019-03-18/abc/17.JSON"][4] is False
     assert got["reports/2019-03-18/abc/99999999999999999999.json"][3] is None
     assert got["accounts/2016-09-01/u-1.json"][:3] == ("accounts", "2016-09-01", "u-1")
+
+
+_ALPHABET = "0123456789+-.eE x,"
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.text(alphabet=_ALPHABET, max_size=7), min_size=150, max_size=150))
+def test_readers_agree_with_their_patterns(spark, texts):
+    import re
+
+    from scorewise.functions.numbers import DECIMAL_PATTERN, NUMBER_PATTERN
+
+    df = spark.createDataFrame([(t,) for t in texts], "v string").select(
+        "v", to_double(F.col("v")).alias("d"), to_int_truncated(F.col("v")).alias("i")
+    )
+    for row in df.collect():
+        text = row.v.strip(" ")
+        number = re.fullmatch(NUMBER_PATTERN, text) is not None
+        assert (row.d is not None) == number, row.v
+        if number:
+            assert row.d == float(text)
+        decimal = re.fullmatch(DECIMAL_PATTERN, text) is not None
+        if not decimal:
+            assert row.i is None, row.v
+        else:
+            whole = int(float(text)) if abs(float(text)) < 2**53 else None
+            if whole is not None and -(2**31) <= whole < 2**31:
+                assert row.i == whole, row.v

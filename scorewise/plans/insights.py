@@ -20,6 +20,7 @@ from scorewise.functions.numbers import to_double
 from scorewise.functions.paths import is_data_file
 from scorewise.operators.counts import count_by
 from scorewise.operators.histogram import dense_histogram
+from scorewise.operators.latest import version_order
 from scorewise.operators.skew import salted_join
 from scorewise.plans import sql_text as sql
 from scorewise.plans.reports import (
@@ -462,3 +463,118 @@ SELECT account_key,
 FROM top LEFT JOIN per_file ON top.path = per_file.source_path
 GROUP BY account_key
 """
+
+
+# ------------------------------------------------------- score trend
+
+
+def score_trend_by_month(reports: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Mean latest score as known at the end of each UTC landing month.
+
+    For month M, each account key's latest file among the report files
+    landed by the end of M counts (same ranking as the latest file), with
+    the readable scores of its lines. One row per month from the first to
+    the last landing month: month (``yyyy-MM``), accounts (keys with a file
+    by then), scores, avg_score.
+
+    Computed as changes, not as one snapshot per month: per (key, month) the
+    month's best file is compared with the best of earlier months (a window
+    of at most one row per key and month); each improvement adds the new
+    file's score sum and count and removes the old file's, and a running sum
+    over the month totals (one row per month) gives every month's figures.
+    """
+    order = version_order("report_number", "path")
+    files = report_files(landed_files).withColumn(
+        "_m", F.year("modified_at") * 12 + F.month("modified_at") - 1
+    )
+    per_month = files.groupBy("account_key", "_m").agg(F.min(order).alias("_best"))
+    earlier = Window.partitionBy("account_key").orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
+    changes = (
+        per_month.withColumn("_prior", F.min("_best").over(earlier))
+        .where(F.col("_prior").isNull() | (F.col("_best") < F.col("_prior")))
+        .select(
+            "account_key",
+            "_m",
+            F.col("_best.path").alias("_new"),
+            F.col("_prior.path").alias("_old"),
+        )
+    )
+    touched = changes.select(F.col("_new").alias("source_path")).unionByName(
+        changes.where(F.col("_old").isNotNull()).select(F.col("_old").alias("source_path"))
+    ).distinct()
+    file_scores = (
+        scores_of_paths(reports, touched)
+        .groupBy("source_path")
+        .agg(F.sum("score").alias("_s"), F.count("score").alias("_n"))
+    )
+    new_side = changes.join(file_scores, changes["_new"] == file_scores["source_path"], "left").select(
+        "_m",
+        F.coalesce("_s", F.lit(0.0)).alias("_s"),
+        F.coalesce("_n", F.lit(0)).alias("_n"),
+        F.when(F.col("_old").isNull(), F.lit(1)).otherwise(F.lit(0)).alias("_a"),
+    )
+    old_side = (
+        changes.where(F.col("_old").isNotNull())
+        .join(file_scores, changes["_old"] == file_scores["source_path"], "left")
+        .select(
+            "_m",
+            (-F.coalesce("_s", F.lit(0.0))).alias("_s"),
+            (-F.coalesce("_n", F.lit(0))).alias("_n"),
+            F.lit(0).alias("_a"),
+        )
+    )
+    monthly = new_side.unionByName(old_side).groupBy("_m").agg(
+        F.sum("_s").alias("_s"), F.sum("_n").alias("_n"), F.sum("_a").alias("_a")
+    )
+    span = monthly.agg(F.min("_m").alias("lo"), F.max("_m").alias("hi"))
+    months = span.select(F.explode(F.sequence("lo", "hi")).alias("_m"))
+    running = Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
+    filled = months.join(monthly, "_m", "left").select(
+        "_m",
+        F.sum(F.coalesce("_s", F.lit(0.0))).over(running).alias("_s"),
+        F.sum(F.coalesce("_n", F.lit(0))).over(running).alias("_n"),
+        F.sum(F.coalesce("_a", F.lit(0))).over(running).alias("_a"),
+    )
+    return filled.select(
+        F.format_string("%04d-%02d", (F.col("_m") / 12).cast("int"), (F.col("_m") % 12 + 1).cast("int")).alias("month"),
+        F.col("_a").cast("bigint").alias("accounts"),
+        F.col("_n").cast("bigint").alias("scores"),
+        F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("avg_score"),
+    ).coalesce(1)
+
+
+def scores_of_paths(reports: DataFrame, paths: DataFrame) -> DataFrame:
+    """Readable scores (``source_path``, ``score``) of the lines of the files in ``paths``."""
+    lines = data_lines(reports).join(paths, "source_path", "left_semi")
+    return lines.select("source_path", F.explode(F.col(DELPHI)).alias("element")).select(
+        "source_path", to_double(F.col("element.score")).alias("score")
+    )
+
+
+def run_score_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return score_trend_by_month(t.reports, t.landed_files)
+
+
+SCORE_TREND_BY_MONTH_SQL = f"""
+WITH files AS (
+  SELECT path, {sql.parent('path')} AS account_key, {sql.number('path')} AS report_number,
+         year(modified_at) * 12 + month(modified_at) - 1 AS m
+  FROM landed_files WHERE path LIKE 'reports/%' AND {sql.is_json('path')}
+), months AS (
+  SELECT unnest(range(min(m), max(m) + 1)) AS m FROM files
+), as_of AS (
+  SELECT months.m, f.account_key, f.path
+  FROM months JOIN files f ON f.m <= months.m
+  QUALIFY row_number() OVER (PARTITION BY months.m, f.account_key
+                             ORDER BY f.report_number IS NULL, f.report_number DESC, f.path) = 1
+), stats AS (
+  SELECT source_path, sum(score) AS s, count(score) AS n
+  FROM ({sql.lines_scores(sql.REPORT_LINES)}) GROUP BY source_path
+)
+SELECT printf('%04d-%02d', (a.m // 12)::INTEGER, (a.m % 12 + 1)::INTEGER) AS month,
+       count(*)::BIGINT AS accounts, coalesce(sum(stats.n), 0)::BIGINT AS scores,
+       sum(stats.s) / nullif(sum(stats.n), 0) AS avg_score
+FROM as_of a LEFT JOIN stats ON a.path = stats.source_path
+GROUP BY a.m
+"""

@@ -204,3 +204,17 @@ def test_report_cadence(spark):
     got = {r.account_key: r for r in quality.report_cadence_per_account(t.tables(spark).landed_files).collect()}
     assert (got["a"].files, got["a"].mean_gap_hours, got["a"].longest_gap_hours) == (4, 52 / 3, 49.0)
     assert (got["b"].files, got["b"].mean_gap_hours, got["b"].longest_gap_hours) == (1, None, None)
+
+
+def test_score_trend_by_month_uses_latest_known_at_month_end(spark):
+    t = Tree()
+    t.add("reports/d/a/1.json", [report_doc("a", ["100"])], minutes=0)
+    t.add("reports/d/b/1.json", [report_doc("b", ["300", "400"])], minutes=60 * 24 * 40)
+    t.add("reports/d/a/2.json", [report_doc("a", ["200"])], minutes=60 * 24 * 70)
+    t.add("reports/d/a/0.json", [report_doc("a", ["900"])], minutes=60 * 24 * 75)  # late, ranks lower
+    got = [tuple(r) for r in insights.score_trend_by_month(t.tables(spark).reports, t.tables(spark).landed_files).collect()]
+    assert got == [
+        ("2019-01", 1, 1, 100.0),
+        ("2019-02", 2, 3, 800 / 3),
+        ("2019-03", 2, 3, 300.0),
+    ]

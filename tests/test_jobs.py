@@ -205,3 +205,19 @@ def test_csv_reload_with_inferred_types_is_an_exact_round_trip(spark, scratch):
     back = reload_csv(source, os.path.join(scratch, "reload"))
     assert back.dtypes == source.dtypes
     assert rows(back) == rows(source)
+
+
+def test_salted_join_on_generated_tables_matches_plain_join(spark, data_dir):
+    from scorewise.operators.skew import hot_keys
+    from scorewise.plans.insights import account_rows
+    from scorewise.plans.reports import report_lines, well_formed
+    from scorewise.sources.tables import load_tables
+
+    t = load_tables(spark, os.path.join(data_dir, "sf0.01"))
+    lines = well_formed(report_lines(t.reports)).select("user_uuid", "total_outstanding_balance")
+    accounts = account_rows(t.accounts)
+    assert hot_keys(lines, "user_uuid", 200, 10).count() >= 1  # the busiest account is salted here
+    salted = salted_join(lines, accounts, "user_uuid", "uuid", "inner", salts=16, min_rows=200)
+    plain = lines.join(accounts, lines["user_uuid"] == accounts["uuid"], "inner")
+    columns = ["user_uuid", "total_outstanding_balance", "employment_status", "bank_name"]
+    assert diff_counts(salted.select(*columns), plain.select(*columns)).first()[2:] == (0, 0)

@@ -15,12 +15,14 @@ simply run again.
 Two ways fill the log and give the same rows:
 
 * ``merge_day`` merges one day's files, as a daily job does;
-* ``backfill`` replays a whole history in one job into ``base``: per
-  (key, day) it takes the day's best file and compares it with the best of
-  all earlier days, a window over at most one row per key and calendar day.
-
-A day present in both ``base`` and ``days`` holds the same rows twice,
-which leaves the best row per key unchanged.
+* ``backfill`` replays a whole history in one job into a base folder
+  ``base-through=<last day>``: per (key, day) it takes the day's best file
+  and compares it with the best of all earlier days, a window over at most
+  one row per key and calendar day.
+
+Readers take the newest base and the day folders after the day it covers.
+``compact`` folds everything into a new base with one row per key, so a
+table merged daily for years still reads a base and a few day folders.
 """
 
 from __future__ import annotations
@@ -69,17 +71,51 @@ class LatestFileTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
+    def _base(self) -> tuple[str, dt.date] | None:
+        """The newest complete base folder and the last landing day it covers."""
+        found = []
+        for name in fs.child_names(self.spark, self.path):
+            if name.startswith("base-through=") and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                found.append((dt.date.fromisoformat(name.split("=", 1)[1]), name))
+        if not found:
+            return None
+        through, name = max(found)
+        return name, through
+
     def log(self) -> DataFrame:
-        """All change rows (LATEST_FILE_SCHEMA plus ``day``); empty for a new table."""
+        """Change rows (LATEST_FILE_SCHEMA plus ``day``): the newest base and the days after it."""
         parts = []
-        if fs.exists(self.spark, f"{self.path}/base/_SUCCESS"):
-            parts.append(self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/base"))
+        base = self._base()
+        if base is not None:
+            parts.append(self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/{base[0]}"))
         if fs.exists(self.spark, f"{self.path}/days"):
-            parts.append(self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/days"))
+            days = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/days")
+            parts.append(days if base is None else days.where(F.col("day") > F.lit(base[1])))
         if not parts:
             return self.spark.createDataFrame([], _LOG_SCHEMA)
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
+    def compact(self) -> None:
+        """Fold the log into one base folder holding each key's best row.
+
+        Later merges compare against those rows, which is all a merge needs;
+        daily folders the base covers are no longer read.
+        """
+        log = self.log()
+        through = log.agg(F.max("day").alias("d")).first().d
+        base = self._base()
+        if through is None or (base is not None and through <= base[1]):
+            return
+        best = log.groupBy("account_key").agg(F.min(F.struct(_order().alias("o"), F.col("day"))).alias("_b"))
+        rows = best.select(
+            "account_key",
+            F.col("_b.o.source_path").alias("source_path"),
+            F.col("_b.o.report_number").alias("report_number"),
+            F.col("_b.o.landed_at").alias("landed_at"),
+            F.col("_b.day").alias("day"),
+        )
+        rows.write.mode("overwrite").parquet(f"{self.path}/base-through={through.isoformat()}")
+
     def read(self) -> DataFrame:
         """One row per account key: its latest file and when it landed."""
         best = latest_per_key(self.log(), "account_key", "report_number", "source_path", carry=["landed_at"])
@@ -111,7 +147,9 @@ class LatestFileTable:
             F.col("_o.landed_at").alias("landed_at"),
             "day",
         )
-        changes.write.mode("overwrite").parquet(f"{self.path}/base")
+        through = _candidates(listed_files).agg(F.max("day").alias("d")).first().d
+        if through is not None:
+            changes.write.mode("overwrite").parquet(f"{self.path}/base-through={through.isoformat()}")
 
 
 def landing_days(landed_files: DataFrame) -> list[dt.date]:

@@ -221,3 +221,24 @@ def test_salted_join_on_generated_tables_matches_plain_join(spark, data_dir):
     plain = lines.join(accounts, lines["user_uuid"] == accounts["uuid"], "inner")
     columns = ["user_uuid", "total_outstanding_balance", "employment_status", "bank_name"]
     assert diff_counts(salted.select(*columns), plain.select(*columns)).first()[2:] == (0, 0)
+
+
+def test_compacting_the_latest_file_table_keeps_it_and_later_merges(spark, scratch):
+    t = Tree()
+    for day in range(6):
+        t.add(f"reports/d{day}/a/{day % 3}.json", [report_doc("a", ["1"])], minutes=60 * 24 * day)
+        t.add(f"reports/d{day}/b/{day}.json", [report_doc("b", ["1"])], minutes=60 * 24 * day)
+    listing = t.tables(spark).landed_files
+    days = [dt.date(2019, 1, 1) + dt.timedelta(days=i) for i in range(6)]
+    table = upsert.LatestFileTable(spark, os.path.join(scratch, "t"))
+    for day in days[:4]:
+        table.merge_day(listing, day)
+    before = rows(table.read())
+    table.compact()
+    table.compact()
+    assert rows(table.read()) == before
+    assert table.log().count() == 2
+    for day in days[4:]:
+        table.merge_day(listing, day)
+    table.merge_day(listing, days[1])
+    assert rows(table.read().drop("landed_at")) == rows(latest_report_files(listing))

@@ -22,13 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewise.llm.filters import build_filter, may_contain
-from scorewise.llm.texts import hashes, mix, parts, spans_of, text_bytes
+from scorewise.llm.texts import extended, hashes, mix, parts, spans_of, text_bytes
 from scorewise.sources.tables import read_table
-from scorewise.workspace import new_folder
 
 #: Longest symbol after each round of pairs; a round adds the length before it to the margin.
 PAIR_ROUNDS = (4, 5)
@@ -109,6 +108,19 @@ def _words_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return hashes([w for text in words for w in text]), spans_of(words)
 
 
+def known_here(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Names to group by, and 2 for every window already seen twice in this slice, else 1.
+
+    Of equal windows in a slice only the first has to meet those of other
+    slices. The rest are known to repeat and get names of their own, so a
+    passage that many texts share spreads over all tasks.
+    """
+    _, first, which, n = np.unique(names, return_index=True, return_inverse=True, return_counts=True)
+    at = np.arange(len(names))
+    own = mix(names + at.astype(np.uint64) * _BASE + np.uint64(1))
+    return np.where(first[which] == at, names, own), np.minimum(n[which], 2).astype(np.int32)
+
+
 def repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
     """``key`` and ``starts``: the word positions of each text's windows that also start elsewhere."""
     if window < SHORTEST_WINDOW:
@@ -125,19 +137,17 @@ def repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
             words, starts = _words_of(batch)
             spans, first, phrase, _ = phrases(words, starts, window)
             first = first[may_contain(shared.value, phrase)]
-            text = np.searchsorted(starts, first, side="right") - 1
+            names, n = known_here(spans.names(first, first + window))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").take(pa.array(text)), pa.array((first - starts[text]).astype(np.int32)), pa.array(spans.names(first, first + window).view(np.int64))],
-                names=["key", "start", "hash"],
+                [batch.column("key").take(pa.array(text_of := np.searchsorted(starts, first, side="right") - 1)), pa.array((first - starts[text_of]).astype(np.int32)), pa.array(names.view(np.int64)), pa.array(n)],
+                names=["key", "start", "hash", "n"],
             )
 
     counted = keyed.select("text").mapInArrow(name, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
     shared = spark.sparkContext.broadcast(build_filter(counted.where("n > 1"), "name"))
-    folder = new_folder(spark, "windows")
-    keyed.mapInArrow(hash_windows, "key long, start int, hash long").write.option("compression", "zstd").parquet(folder)
-    windows = spark.read.parquet(folder)
-    twice = windows.groupBy("hash").count().where("count > 1").select("hash")
-    return windows.join(twice, "hash").groupBy("key").agg(F.collect_set("start").alias("starts"))
+    windows = keyed.mapInArrow(hash_windows, "key long, start int, hash long, n int")
+    twice = windows.withColumn("n", F.sum("n").over(Window.partitionBy("hash"))).where("n > 1")
+    return twice.groupBy("key").agg(F.collect_set("start").alias("starts"))
 
 
 def covered_words(n: int, starts: np.ndarray, window: int) -> np.ndarray:
@@ -179,7 +189,7 @@ def without_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", win
             columns = [pa.array(texts, pa.binary()).cast(pa.string()) if c == text else batch.column(c) for c in kept]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(totals, pa.int64()), pa.array(removed, pa.int64())], names=[*kept, "n_words", "n_removed"])
 
-    schema = joined.drop("__starts").schema.add("n_words", "long").add("n_removed", "long")
+    schema = extended(joined.drop("__starts").schema, "n_words long, n_removed long")
     return joined.mapInArrow(cut, schema)
 
 

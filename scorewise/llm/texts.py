@@ -50,6 +50,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
+def extended(schema: StructType, more: str) -> StructType:
+    """``schema`` followed by the columns written in ``more``."""
+    return StructType([*schema.fields, *_parse_datatype_string(more).fields])
+
+
 def with_columns(docs: DataFrame, text: str, schema: str, compute: Compute) -> DataFrame:
     """``docs`` plus the columns of ``schema``, computed from column ``text`` batch by batch.
 

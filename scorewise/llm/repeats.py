@@ -18,6 +18,7 @@ Limits that make step 1 exact: a cut at word ``x`` depends on the words within
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +35,8 @@ PAIR_ROUNDS = (4, 5)
 MARGIN, LONGEST = 2 + 2 + 4, 5
 SHORTEST_WINDOW = 2 * MARGIN + LONGEST + 8
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+#: A word with the white space after it, and for the first word before it.
+_WITH_SPACE = re.compile(rb"(?:^[ \t-\r]+)?[^ \t-\r]+[ \t-\r]*")
 _NONE = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -158,12 +161,13 @@ def covered_words(n: int, starts: np.ndarray, window: int) -> np.ndarray:
     return np.cumsum(change[:n]) > 0
 
 
-def without_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", window: int = 35) -> DataFrame:
+def without_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", window: int = 35, respace: bool = True) -> DataFrame:
     """``docs`` with repeated passages cut from ``text``, plus ``n_words`` and ``n_removed`` (long).
 
     A word goes if it lies in a run of ``window`` words that starts anywhere
     else too, in the same text or another. The words left are joined by single
-    spaces; null, empty and short texts lose nothing and null becomes empty.
+    spaces, or keep their own white space if ``respace`` is false. Null, empty
+    and short texts lose nothing; null becomes empty.
     Repeated rows count as separate texts, so long ones lose all words. Input
     columns named ``n_words`` or ``n_removed`` are replaced.
     """
@@ -178,13 +182,13 @@ def without_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", win
             starts = batch.column("__starts")
             for i, value in enumerate(text_bytes(batch.column(text))):
                 words = value.split()
-                gone = 0
+                pieces, gone = words if respace else _WITH_SPACE.findall(value), 0
                 if starts[i].is_valid:
                     covered = covered_words(len(words), starts[i].values.to_numpy(), window)
                     gone = int(covered.sum())
-                    words = [w for w, c in zip(words, covered.tolist()) if not c]
-                texts.append(b" ".join(words))
-                totals.append(len(words) + gone)
+                    pieces = [p for p, c in zip(pieces, covered.tolist()) if not c]
+                texts.append((b" " if respace else b"").join(pieces))
+                totals.append(len(words))
                 removed.append(gone)
             columns = [pa.array(texts, pa.binary()).cast(pa.string()) if c == text else batch.column(c) for c in kept]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(totals, pa.int64()), pa.array(removed, pa.int64())], names=[*kept, "n_words", "n_removed"])

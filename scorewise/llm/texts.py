@@ -20,12 +20,14 @@ Compute = Callable[[list[bytes]], Sequence[pa.Array]]
 
 
 def parts(batches: Iterator[pa.RecordBatch], text: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in slices of about ``size`` bytes of text, which bounds a task's memory.
+    """The same rows in slices of about ``size`` bytes of text, or list items, which bounds a task's memory.
 
     A longer text is a slice of its own.
     """
     for batch in batches:
-        lengths = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
+        column = batch.column(text)
+        measure = pc.list_value_length if pa.types.is_list(column.type) else pc.binary_length
+        lengths = pc.fill_null(measure(column), 0).to_numpy(zero_copy_only=False)
         slices = np.cumsum(lengths, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):

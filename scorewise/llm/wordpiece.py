@@ -9,7 +9,6 @@ piece is ever built. A slice's distinct words walk the trie together.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -18,16 +17,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from scorewise.llm.bpe import read_ranks
 from scorewise.llm.texts import spans_of, with_columns
 from scorewise.sources.tables import read_table
 
 
-def read_ranks(path: str) -> dict[bytes, int]:
-    """Tokens and ranks of a ``.tiktoken`` file: base64 token, space, rank per line."""
-    with open(path, "rb") as lines:
-        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-
-
 @dataclass(frozen=True)
 class Matcher:
     """``keys``: node * 256 + byte, sorted, of all trie edges; ``child``: where each leads."""

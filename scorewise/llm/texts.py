@@ -57,8 +57,8 @@ def extended(schema: StructType, more: str) -> StructType:
     return StructType([*schema.fields, *_parse_datatype_string(more).fields])
 
 
-def with_columns(docs: DataFrame, text: str, schema: str, compute: Compute) -> DataFrame:
-    """``docs`` plus the columns of ``schema``, computed from column ``text`` batch by batch.
+def with_columns(docs: DataFrame, text: str, schema: str, compute: Compute, size: int = 8 << 20) -> DataFrame:
+    """``docs`` plus the columns of ``schema``, computed from column ``text``, ``size`` bytes at a time.
 
     Input columns that bear a new column's name are replaced. Nothing is shuffled.
     """
@@ -68,7 +68,7 @@ def with_columns(docs: DataFrame, text: str, schema: str, compute: Compute) -> D
     result = StructType([*docs.select(*[docs[c] for c in kept]).schema.fields, *new.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts(batches, "__text"):
+        for batch in parts(batches, "__text", size):
             columns = compute(text_bytes(batch.column(len(kept))))
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns], names=[*kept, *new.names])
 

@@ -88,7 +88,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 def _connect() -> duckdb.DuckDBPyConnection:
-    return duckdb.connect(config={"threads": 1, "memory_limit": "500MB"})
+    return duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
 
 
 def merge_table(ranks: dict[bytes, int]) -> pa.Table:
@@ -173,7 +173,7 @@ def with_ids(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> Da
             encoders.append(Encoder(ranks))
         return [encoders[0].encode(texts)]
 
-    return with_columns(docs, text, "ids array<int>", encode, size=4 << 20)
+    return with_columns(docs, text, "ids array<int>", encode, size=2 << 20)
 
 
 def with_decoded(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:
@@ -186,7 +186,7 @@ def with_decoded(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids") ->
         vocabulary = pa.table({"t": pa.array(ranks.values(), pa.int32()), "letters": [t.decode("latin-1") for t in ranks]})
         connection.register("vocabulary_read", vocabulary)
         connection.execute("CREATE TABLE vocabulary AS FROM vocabulary_read")
-        for batch in parts(batches, ids, 1 << 19):
+        for batch in parts(batches, ids, 1 << 18):
             column = batch.column(ids)
             flat = column.flatten()
             connection.register("tokens", pa.table({"d": pc.list_parent_indices(column), "i": np.arange(len(flat)), "t": flat}))

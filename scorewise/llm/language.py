@@ -33,7 +33,7 @@ _PAD = b" " * max(LENGTHS)
 _LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([2654435761, 2246822519, 3266489917, 668265263], np.uint32)
 #: Positions looked up at a time.
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 
 
 def _buckets(data: np.ndarray, length: int) -> np.ndarray:

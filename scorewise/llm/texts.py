@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 Compute = Callable[[list[bytes]], Sequence[pa.Array]]
 
 
-def parts(batches: Iterator[pa.RecordBatch], text: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def parts(batches: Iterator[pa.RecordBatch], text: str, size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in slices of about ``size`` bytes of text, or list items, which bounds a task's memory.
 
     A longer text is a slice of its own.
@@ -57,7 +57,7 @@ def extended(schema: StructType, more: str) -> StructType:
     return StructType([*schema.fields, *_parse_datatype_string(more).fields])
 
 
-def with_columns(docs: DataFrame, text: str, schema: str, compute: Compute, size: int = 8 << 20) -> DataFrame:
+def with_columns(docs: DataFrame, text: str, schema: str, compute: Compute, size: int = 2 << 20) -> DataFrame:
     """``docs`` plus the columns of ``schema``, computed from column ``text``, ``size`` bytes at a time.
 
     Input columns that bear a new column's name are replaced. Nothing is shuffled.

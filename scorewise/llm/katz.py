@@ -207,7 +207,7 @@ def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return unpack(row["types"])[which], starts, np.repeat(~np.array(row["held_out"], bool), np.diff(starts))
 
 
-def score_texts(docs: DataFrame, held_out: str, id: str = "doc_id", text: str = "text", order: int = 2, slice_bytes: int = 4 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: str, id: str = "doc_id", text: str = "text", order: int = 2, slice_bytes: int = 8 << 20) -> DataFrame:
     """Log10 probability of every text by a model of the texts whose ``held_out`` isn't true.
 
     Tokens are words with A-Z in lower case, then one end per text; null texts

@@ -11,8 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: 32 MB.
-SLOTS = 1 << 28
+#: 16 MB.
+SLOTS = 1 << 27
 _BLOCK = 8 * 4096
 
 

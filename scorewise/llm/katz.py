@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewise.llm.samples import fold
-from scorewise.llm.texts import extended, hashes, mix, parts, spans_of, text_bytes
+from scorewise.llm.texts import extended, gathered, hashes, mix, short_batches, spans_of, text_bytes
 from scorewise.sources.tables import read_table
 from scorewise.workspace import new_folder
 
@@ -185,7 +185,7 @@ def _slices(docs: DataFrame, size: int) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in parts(batches, "text", size):
+        for batch in gathered(batches, "text", size):
             words = [t.lower().split() for t in text_bytes(batch.column("text"))]
             starts = spans_of(words) + np.arange(len(words) + 1)
             tokens = np.full(starts[-1], END)
@@ -207,7 +207,7 @@ def _tokens(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return unpack(row["types"])[which], starts, np.repeat(~np.array(row["held_out"], bool), np.diff(starts))
 
 
-def score_texts(docs: DataFrame, held_out: str, id: str = "doc_id", text: str = "text", order: int = 2, slice_bytes: int = 8 << 20) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: str, id: str = "doc_id", text: str = "text", order: int = 2, slice_bytes: int = 7 << 20) -> DataFrame:
     """Log10 probability of every text by a model of the texts whose ``held_out`` isn't true.
 
     Tokens are words with A-Z in lower case, then one end per text; null texts
@@ -216,6 +216,7 @@ def score_texts(docs: DataFrame, held_out: str, id: str = "doc_id", text: str =
     (add-one single words) and ``score``, one row per input row.
     """
     spark = docs.sparkSession
+    short_batches(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = new_folder(spark, "katz")
     renamed = docs.select(docs[id].alias("id"), docs[text].alias("text"), docs[held_out].alias("held_out"))

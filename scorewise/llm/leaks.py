@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewise.llm.filters import build_filter, may_contain
-from scorewise.llm.texts import extended, hashes, mix, parts, spans_of, text_bytes
+from scorewise.llm.texts import extended, hashes, mix, parts, short_batches, spans_of, text_bytes
 from scorewise.sources.tables import read_table
 
 #: Word positions that each mask looks at.
@@ -95,6 +95,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
     match nothing. Equal benchmark texts are reported under their smallest id,
     and repeated documents once.
     """
+    short_batches(docs.sparkSession)
     items = benchmark.where(F.col(item_text).isNotNull()).groupBy(F.col(item_text).alias("text")).agg(F.min(item).alias("id"))
     tests = _seed_rows(items, 1 << 30, None).select(F.col("id").alias("item_id"), "seed", F.col("at").alias("item_at"), F.col("words").alias("item_words"))
     hits = _seed_rows(docs.select(docs[id].alias("id"), docs[text].alias("text")), 2 * OVERLAP, build_filter(tests, "seed"))

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewise.llm.filters import build_filter, may_contain
-from scorewise.llm.texts import extended, hashes, mix, parts, spans_of, text_bytes
+from scorewise.llm.texts import extended, hashes, mix, parts, short_batches, spans_of, text_bytes
 from scorewise.sources.tables import read_table
 
 #: Longest symbol after each round of pairs; a round adds the length before it to the margin.
@@ -129,6 +129,7 @@ def repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
     if window < SHORTEST_WINDOW:
         raise ValueError(f"windows need at least {SHORTEST_WINDOW} words")
     spark = keyed.sparkSession
+    short_batches(spark)
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, "text"):

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 Compute = Callable[[list[bytes]], Sequence[pa.Array]]
@@ -35,6 +35,29 @@ def parts(batches: Iterator[pa.RecordBatch], text: str, size: int = 2 << 20) ->
                 yield batch.slice(start, end - start)
 
 
+def gathered(batches: Iterator[pa.RecordBatch], text: str, size: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at least ``size`` bytes of text, except the last."""
+    held, total = [], 0
+    for part in parts(batches, text):
+        held.append(part)
+        total += pc.sum(pc.binary_length(part.column(text))).as_py() or 0
+        if total >= size:
+            yield pa.concat_batches(held)
+            held, total = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def short_batches(spark: SparkSession) -> None:
+    """Send 1,500 rows at a time to Python, unless the session sets a number of its own.
+
+    Spark counts batches in rows, and its usual 10,000 are too many for documents.
+    """
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(name) == "10000":
+        spark.conf.set(name, "1500")
+
+
 def text_bytes(column: pa.Array) -> list[bytes]:
     """The UTF-8 bytes of each text; null gives empty bytes."""
     return [text or b"" for text in column.cast(pa.binary()).to_pylist()]
@@ -62,6 +85,7 @@ def with_columns(docs: DataFrame, text: str, schema: str, compute: Compute, size
 
     Input columns that bear a new column's name are replaced. Nothing is shuffled.
     """
+    short_batches(docs.sparkSession)
     new = _parse_datatype_string(schema)
     kept = [c for c in docs.columns if c not in new.names]
     source = docs.select(*[docs[c] for c in kept], docs[text].alias("__text"))

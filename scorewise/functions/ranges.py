@@ -24,13 +24,14 @@ def range_index(score: Column | str, width: int) -> Column:
 
     ``ceil(score / w) - 1`` closes ranges on the right; -1 (scores in
     ``(-w, 0]``) folds into the first range and anything lower is dropped.
-    NaN and infinities have no range.
+    NaN and infinities have no range, and neither have scores whose range
+    bounds don't fit a 64-bit number.
     """
     check_width(width)
     s = F.col(score) if isinstance(score, str) else score
-    finite = s.isNotNull() & ~F.isnan(s) & (F.abs(s) < F.lit(float("inf")))
-    raw = F.ceil(s / F.lit(float(width))) - F.lit(1)
-    return F.when(finite & (raw >= -1), F.greatest(raw, F.lit(0)).cast("bigint"))
+    counted = (s > F.lit(-float(width))) & (s < F.lit(9e18 - 2.0 * width))
+    raw = F.ceil(F.when(counted, s) / F.lit(float(width))) - F.lit(1)
+    return F.greatest(raw, F.when(counted, F.lit(0))).cast("bigint")
 
 
 def range_label(index: Column | str, width: int) -> Column:

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 
 from scorewise.functions.ranges import check_width, range_index, range_label
 
+#: Empty ranges generated from one row at most.
+GAP_BLOCK = 100_000
+
 
 def range_counts(
     df: DataFrame, value: str, width: int, groups: Sequence[str] = ()
@@ -65,12 +68,16 @@ def dense_from_counts(
     counts = counts.where(F.col("number_of_elements") > 0)
     order = Window.partitionBy(*groups).orderBy("range_index") if groups else Window.orderBy("range_index")
     previous = F.coalesce(F.lag("range_index").over(order), F.lit(-1).cast("bigint"))
-    with_previous = counts.withColumn("_previous", previous)
+    # A gap can hold more ranges than one array, so it is cut into blocks first.
+    blocks = F.explode(F.sequence(F.col("_previous") + 1, F.col("range_index"), F.lit(GAP_BLOCK).cast("bigint")))
+    with_previous = counts.withColumn("_previous", previous).withColumn("_block", blocks)
+    # Sorting hands the blocks on one by one; without it all ranges of a gap would be held at once.
+    with_previous = with_previous.sortWithinPartitions(*groups, "_block")
     filled = with_previous.select(
         *groups,
         F.col("range_index").alias("_occupied"),
         F.col("number_of_elements").alias("_n"),
-        F.explode(F.sequence(F.col("_previous") + 1, F.col("range_index"))).alias("range_index"),
+        F.explode(F.sequence("_block", F.least(F.col("_block") + GAP_BLOCK - 1, F.col("range_index")))).alias("range_index"),
     )
     n = F.when(F.col("range_index") == F.col("_occupied"), F.col("_n")).otherwise(F.lit(0)).cast("bigint")
     dense = filled.select(*groups, range_label(F.col("range_index"), width).alias(label), n.alias(count))

@@ -68,9 +68,8 @@ _LINES = StructType(
         StructField("is_malformed", BooleanType()),
     ]
 )
-_PROGRESS = StructType(
-    [StructField("upto_at", TimestampNTZType()), StructField("upto_path", StringType()),
-     StructField("files", LongType())]
+_TAKEN = StructType(
+    [StructField("path", StringType()), StructField("size_bytes", LongType()), StructField("modified_at", TimestampNTZType())]
 )
 
 
@@ -110,29 +109,17 @@ class IncrementalInsights:
         rows = self.spark.read.schema(full).parquet(f"{self.state}/{name}")
         return rows.where(F.col("run") <= run).drop("run")
 
-    def watermark(self, run: int) -> tuple[dt.datetime, str] | None:
-        if run == 0:
-            return None
-        row = self._read("progress", _PROGRESS, run).first()
-        if row is None or row.upto_at is None:
-            return None
-        return row.upto_at, row.upto_path
-
     # ------------------------------------------------------------- runs
     def run(self, tables: Tables, until: dt.datetime | None = None) -> int:
-        """Take the files landed after the watermark (and by ``until``); returns the run number."""
+        """Take the listed files that no earlier run took (landed by ``until``); returns the run number."""
         last = self.committed_run()
         run = last + 1
-        files = tables.landed_files
-        mark = self.watermark(last)
-        if mark is not None:
-            at, path = mark
-            files = files.where(
-                (F.col("modified_at") > wall_clock_literal(at))
-                | ((F.col("modified_at") == wall_clock_literal(at)) & (F.col("path") > F.lit(path)))
-            )
+        seen = self._read_upto("taken", _TAKEN, last)
+        files = tables.landed_files.join(seen, "path", "left_anti")
         if until is not None:
             files = files.where(F.col("modified_at") <= wall_clock_literal(until))
+        files.write.mode("overwrite").parquet(self._part("taken", run))
+        files = self._read("taken", _TAKEN, run)
         taken = files.select("path")
 
         new_accounts = tables.accounts.join(taken, tables.accounts["source_path"] == taken["path"], "left_semi")
@@ -154,15 +141,7 @@ class IncrementalInsights:
         fresh = report_lines(new_reports).select(*_LINES.fieldNames()).join(latest, "source_path", "left_semi")
         kept.unionByName(fresh).write.mode("overwrite").parquet(self._part("latest_lines", run))
 
-        upto = files.agg(F.max(F.struct("modified_at", "path")).alias("m"), F.count(F.lit(1)).alias("files"))
-        progress = upto.select(
-            F.coalesce(
-                F.col("m.modified_at"), wall_clock_literal(mark[0]) if mark else F.lit(None).cast("timestamp_ntz")
-            ).alias("upto_at"),
-            F.coalesce(F.col("m.path"), F.lit(mark[1] if mark else None).cast("string")).alias("upto_path"),
-            "files",
-        )
-        progress.write.mode("overwrite").parquet(self._part("progress", run))
+        files.agg(F.count(F.lit(1)).alias("files")).write.mode("overwrite").parquet(self._part("progress", run))
 
         write_insights(self.insights(run), self.output)
         return run

@@ -21,7 +21,6 @@ from scorewise.functions.paths import is_data_file
 from scorewise.operators.counts import count_by
 from scorewise.operators.histogram import dense_histogram
 from scorewise.operators.latest import version_order
-from scorewise.operators.skew import salted_join
 from scorewise.plans import sql_text as sql
 from scorewise.plans.reports import (
     DELPHI,
@@ -154,14 +153,14 @@ def enriched_bank_data(accounts: DataFrame, reports: DataFrame, landed_files: Da
 def enriched_bank_data_all_reports(accounts: DataFrame, reports: DataFrame) -> DataFrame:
     """Status and bank beside the bank totals of every report line: full balance history.
 
-    Report lines are the large, skewed side (one account may own a large
-    share of all lines), so the join salts the hottest uuids.
+    One account may own a large share of all lines; adaptive execution splits
+    such a key over several tasks.
     """
     lines = well_formed(report_lines(reports)).select(
         "user_uuid", "number_of_active_accounts", "total_outstanding_balance"
     )
     acc = account_rows(accounts)
-    joined = salted_join(lines, acc, "user_uuid", "uuid", "inner")
+    joined = lines.join(acc, lines["user_uuid"] == acc["uuid"])
     return joined.select(
         "user_uuid", "employment_status", "bank_name", "number_of_active_accounts", "total_outstanding_balance"
     )
@@ -477,11 +476,10 @@ def score_trend_by_month(reports: DataFrame, landed_files: DataFrame) -> DataFra
     the last landing month: month (``yyyy-MM``), accounts (keys with a file
     by then), scores, avg_score.
 
-    Computed as changes, not as one snapshot per month: per (key, month) the
-    month's best file is compared with the best of earlier months (a window
-    of at most one row per key and month); each improvement adds the new
-    file's score sum and count and removes the old file's, and a running sum
-    over the month totals (one row per month) gives every month's figures.
+    Per (key, month) the month's best file is compared with the best of
+    earlier months (a window of at most one row per key and month). Each
+    improvement counts from its month until the next one, and every month's
+    mean is made from its own scores.
     """
     order = version_order("report_number", "path")
     files = report_files(landed_files).withColumn(
@@ -495,52 +493,29 @@ def score_trend_by_month(reports: DataFrame, landed_files: DataFrame) -> DataFra
         .select(
             "account_key",
             "_m",
-            F.col("_best.path").alias("_new"),
-            F.col("_prior.path").alias("_old"),
+            F.col("_best.path").alias("source_path"),
         )
     )
-    touched = changes.select(F.col("_new").alias("source_path")).unionByName(
-        changes.where(F.col("_old").isNotNull()).select(F.col("_old").alias("source_path"))
-    ).distinct()
+    last = files.select(F.max("_m")).scalar()
+    until = F.lead("_m").over(Window.partitionBy("account_key").orderBy("_m")) - 1
+    current = changes.select("source_path", "_m", F.coalesce(until, last).alias("_until"))
     file_scores = (
-        scores_of_paths(reports, touched)
+        scores_of_paths(reports, changes.select("source_path"))
         .groupBy("source_path")
         .agg(F.sum("score").alias("_s"), F.count("score").alias("_n"))
     )
-    new_side = changes.join(file_scores, changes["_new"] == file_scores["source_path"], "left").select(
-        "_m",
-        F.coalesce("_s", F.lit(0.0)).alias("_s"),
-        F.coalesce("_n", F.lit(0)).alias("_n"),
-        F.when(F.col("_old").isNull(), F.lit(1)).otherwise(F.lit(0)).alias("_a"),
+    monthly = (
+        current.join(file_scores, "source_path", "left")
+        .select(F.explode(F.sequence("_m", "_until")).alias("_m"), "_s", "_n")
+        .groupBy("_m")
+        .agg(F.count(F.lit(1)).alias("_a"), F.coalesce(F.sum("_n"), F.lit(0)).alias("_n"), F.sum("_s").alias("_s"))
     )
-    old_side = (
-        changes.where(F.col("_old").isNotNull())
-        .join(file_scores, changes["_old"] == file_scores["source_path"], "left")
-        .select(
-            "_m",
-            (-F.coalesce("_s", F.lit(0.0))).alias("_s"),
-            (-F.coalesce("_n", F.lit(0))).alias("_n"),
-            F.lit(0).alias("_a"),
-        )
-    )
-    monthly = new_side.unionByName(old_side).groupBy("_m").agg(
-        F.sum("_s").alias("_s"), F.sum("_n").alias("_n"), F.sum("_a").alias("_a")
-    )
-    span = monthly.agg(F.min("_m").alias("lo"), F.max("_m").alias("hi"))
-    months = span.select(F.explode(F.sequence("lo", "hi")).alias("_m"))
-    running = Window.orderBy("_m").rowsBetween(Window.unboundedPreceding, 0)
-    filled = months.join(monthly, "_m", "left").select(
-        "_m",
-        F.sum(F.coalesce("_s", F.lit(0.0))).over(running).alias("_s"),
-        F.sum(F.coalesce("_n", F.lit(0))).over(running).alias("_n"),
-        F.sum(F.coalesce("_a", F.lit(0))).over(running).alias("_a"),
-    )
-    return filled.select(
+    return monthly.orderBy("_m").select(
         F.format_string("%04d-%02d", (F.col("_m") / 12).cast("int"), (F.col("_m") % 12 + 1).cast("int")).alias("month"),
         F.col("_a").cast("bigint").alias("accounts"),
         F.col("_n").cast("bigint").alias("scores"),
         F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("avg_score"),
-    ).coalesce(1)
+    )
 
 
 def scores_of_paths(reports: DataFrame, paths: DataFrame) -> DataFrame:

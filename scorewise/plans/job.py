@@ -33,6 +33,8 @@ from scorewise.sources.json_tree import list_landed_files, read_accounts, read_r
 from scorewise.sources.tables import Tables, load_tables
 from scorewise.workspace import new_folder
 
+#: Stands in the average's file when no report has a readable score.
+NO_AVERAGE = "null"
 AVERAGE_FOLDER, EMPLOYMENT_FOLDER, RANGES_FOLDER, ENRICHED_FOLDER = "1.csv", "2.csv", "3.csv", "4.csv"
 
 AVERAGE_SCHEMA = StructType([StructField("avg_score", DoubleType())])
@@ -98,7 +100,7 @@ def write_insights(insights: Insights, output: str) -> None:
     written as one file each, the histogram in range order; the enriched
     rows grow with accounts and keep their partitioning.
     """
-    write_csv(insights.average_score, f"{output}/{AVERAGE_FOLDER}", single_file=True)
+    write_csv(insights.average_score, f"{output}/{AVERAGE_FOLDER}", single_file=True, null=NO_AVERAGE)
     write_csv(insights.users_by_employment, f"{output}/{EMPLOYMENT_FOLDER}", single_file=True)
     write_csv(insights.score_ranges, f"{output}/{RANGES_FOLDER}", single_file=True)
     write_csv(insights.enriched_bank_data, f"{output}/{ENRICHED_FOLDER}")
@@ -115,7 +117,7 @@ def read_insights(spark: SparkSession, output: str) -> DataFrame:
 
     null_s, null_n, null_v = F.lit(None).cast("string"), F.lit(None).cast("bigint"), F.lit(None).cast("double")
     parts = [
-        read(AVERAGE_FOLDER, AVERAGE_SCHEMA).select(
+        read_csv(spark, f"{output}/{AVERAGE_FOLDER}", AVERAGE_SCHEMA, null=NO_AVERAGE).select(
             F.lit("average_score"), null_s, null_s, null_s, null_s, null_n, F.col("avg_score")
         ),
         read(EMPLOYMENT_FOLDER, EMPLOYMENT_SCHEMA).select(

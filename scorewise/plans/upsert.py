@@ -5,24 +5,20 @@ replaced only by one that ranks higher: a higher whole-number name, numbered
 names above unnumbered ones, ties to the smallest path. Landing order plays
 no part, so a file landing late never displaces a newer one.
 
-Storage is a change log: rows of account keys whose latest file improved on
-a landing day ``day``, measured against the days before it. The table is the
-best row per key over the whole log. Merging a day writes that day's rows
-into ``days/day=<d>`` with rows that depend only on earlier days, so merging
-the same day twice changes nothing, and a merge that dies half-way is
-simply run again.
-
-Two ways fill the log and give the same rows:
+Storage is a change log: every merge writes the account keys whose latest file
+it improved, in a numbered folder ``merges/merge=<n>`` with a sub-folder per
+landing day. The table is the best row per key over the whole log. A merge
+compares with all merges before it, so merging a day again adds only files
+that were missed, and a merge that dies half-way is simply run again.
 
 * ``merge_day`` merges one day's files, as a daily job does;
-* ``backfill`` replays a whole history in one job into a base folder
-  ``base-through=<last day>``: per (key, day) it takes the day's best file
-  and compares it with the best of all earlier days, a window over at most
-  one row per key and calendar day.
-
-Readers take the newest base and the day folders after the day it covers.
-``compact`` folds everything into a new base with one row per key, so a
-table merged daily for years still reads a base and a few day folders.
+* ``backfill`` replays a whole history, day by day, in one job: per (key, day)
+  it takes the day's best file and compares it with the best of all earlier
+  days, a window over at most one row per key and calendar day.
+
+``compact`` folds the log into ``base-merge=<n>``, named for the last merge it
+covers, with one row per key. Readers take the newest base and all later
+merges, whatever days those are for.
 """
 
 from __future__ import annotations
@@ -71,42 +67,40 @@ class LatestFileTable:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _base(self) -> tuple[str, dt.date] | None:
-        """The newest complete base folder and the last landing day it covers."""
-        found = []
-        for name in fs.child_names(self.spark, self.path):
-            if name.startswith("base-through=") and fs.exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                found.append((dt.date.fromisoformat(name.split("=", 1)[1]), name))
-        if not found:
-            return None
-        through, name = max(found)
-        return name, through
+    def _complete(self, folder: str, prefix: str) -> list[int]:
+        """Numbers of the finished folders ``<prefix><n>`` under ``folder``, in order."""
+        names = [n for n in fs.child_names(self.spark, folder) if n.startswith(prefix)]
+        return sorted(int(n.removeprefix(prefix)) for n in names if fs.exists(self.spark, f"{folder}/{n}/_SUCCESS"))
+
+    def _merges(self) -> tuple[int, list[int]]:
+        """The last merge the newest base covers (0 without a base) and the finished ones after it."""
+        base = max(self._complete(self.path, "base-merge="), default=0)
+        return base, [n for n in self._complete(f"{self.path}/merges", "merge=") if n > base]
 
     def log(self) -> DataFrame:
-        """Change rows (LATEST_FILE_SCHEMA plus ``day``): the newest base and the days after it."""
-        parts = []
-        base = self._base()
-        if base is not None:
-            parts.append(self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/{base[0]}"))
-        if fs.exists(self.spark, f"{self.path}/days"):
-            days = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/days")
-            parts.append(days if base is None else days.where(F.col("day") > F.lit(base[1])))
-        if not parts:
-            return self.spark.createDataFrame([], _LOG_SCHEMA)
-        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        """Change rows (LATEST_FILE_SCHEMA plus ``day``): the newest base and the merges after it."""
+        base, merges = self._merges()
+        rows = self.spark.createDataFrame([], _LOG_SCHEMA)
+        if base:
+            rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/base-merge={base}")
+        if merges:
+            schema = StructType([*_LOG_SCHEMA.fields, StructField("merge", LongType())])
+            later = self.spark.read.schema(schema).parquet(f"{self.path}/merges")
+            rows = rows.unionByName(later.where(F.col("merge").isin(merges)).drop("merge"))
+        return rows
+
+    def _add(self, changes: DataFrame) -> None:
+        """Write ``changes`` (rows of the log) as the next merge, one folder per landing day."""
+        base, merges = self._merges()
+        number = max([base, *merges]) + 1
+        changes.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/merges/merge={number}")
 
     def compact(self) -> None:
-        """Fold the log into one base folder holding each key's best row.
-
-        Later merges compare against those rows, which is all a merge needs;
-        daily folders the base covers are no longer read.
-        """
-        log = self.log()
-        through = log.agg(F.max("day").alias("d")).first().d
-        base = self._base()
-        if through is None or (base is not None and through <= base[1]):
+        """Fold the log into one base folder holding each key's best row."""
+        _, merges = self._merges()
+        if not merges:
             return
-        best = log.groupBy("account_key").agg(F.min(F.struct(_order().alias("o"), F.col("day"))).alias("_b"))
+        best = self.log().groupBy("account_key").agg(F.min(F.struct(_order().alias("o"), F.col("day"))).alias("_b"))
         rows = best.select(
             "account_key",
             F.col("_b.o.source_path").alias("source_path"),
@@ -114,7 +108,7 @@ class LatestFileTable:
             F.col("_b.o.landed_at").alias("landed_at"),
             F.col("_b.day").alias("day"),
         )
-        rows.write.mode("overwrite").parquet(f"{self.path}/base-through={through.isoformat()}")
+        rows.write.mode("overwrite").parquet(f"{self.path}/base-merge={merges[-1]}")
 
     def read(self) -> DataFrame:
         """One row per account key: its latest file and when it landed."""
@@ -123,20 +117,20 @@ class LatestFileTable:
 
     def merge_day(self, listed_files: DataFrame, day: dt.date) -> None:
         """Merge the report files listed as landing on ``day`` (UTC)."""
-        batch = _candidates(listed_files).where(F.col("day") == F.lit(day))
-        day_best = latest_per_key(batch, "account_key", "report_number", "source_path", carry=["landed_at"])
-        earlier = self.log().where(F.col("day") < F.lit(day))
-        prior = earlier.groupBy("account_key").agg(F.min(_order()).alias("_prior"))
+        start = F.lit(day).cast("timestamp_ntz")
+        landed = listed_files.where((F.col("modified_at") >= start) & (F.col("modified_at") < start + F.expr("INTERVAL 1 DAY")))
+        day_best = latest_per_key(_candidates(landed), "account_key", "report_number", "source_path", carry=["landed_at"])
+        prior = self.log().groupBy("account_key").agg(F.min(_order()).alias("_prior"))
         changes = (
             day_best.withColumn("_o", _order())
             .join(prior, "account_key", "left")
             .where(F.col("_prior").isNull() | (F.col("_o") < F.col("_prior")))
-            .select(*LATEST_FILE_SCHEMA.fieldNames())
+            .select(*LATEST_FILE_SCHEMA.fieldNames(), F.lit(day).alias("day"))
         )
-        changes.write.mode("overwrite").parquet(f"{self.path}/days/day={day.isoformat()}")
+        self._add(changes)
 
     def backfill(self, listed_files: DataFrame) -> None:
-        """Merge every listed report file, day by day in day order, in one job."""
+        """Fill an empty table with every listed report file, day by day in day order, in one job."""
         per_day = _candidates(listed_files).groupBy("account_key", "day").agg(F.min(_order()).alias("_o"))
         before = Window.partitionBy("account_key").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
         with_prior = per_day.withColumn("_prior", F.min("_o").over(before))
@@ -147,9 +141,7 @@ class LatestFileTable:
             F.col("_o.landed_at").alias("landed_at"),
             "day",
         )
-        through = _candidates(listed_files).agg(F.max("day").alias("d")).first().d
-        if through is not None:
-            changes.write.mode("overwrite").parquet(f"{self.path}/base-through={through.isoformat()}")
+        self._add(changes)
 
 
 def landing_days(landed_files: DataFrame) -> list[dt.date]:

@@ -18,15 +18,19 @@ _KEEP_TEXT = {
 }
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, null: str | None = None) -> None:
     """Overwrite the folder ``path`` with ``df`` as headed CSV.
 
+    ``null`` is written for nulls. A result of one column needs it: its null
+    row would be an empty line, which readers skip. Read it back with the same.
+
     ``single_file`` merges the result into one part file without a shuffle,
     keeping the row order of a sorted result; use it only for results whose
     size does not grow with the data.
     """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_KEEP_TEXT).csv(path)
+    options = _KEEP_TEXT if null is None else {**_KEEP_TEXT, "nullValue": null}
+    out.write.mode("overwrite").options(**options).csv(path)
 
 
 # A null token no writer emits: with it, an unquoted empty field reads as null
@@ -34,12 +38,12 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
 _NEVER_WRITTEN = "\u0000"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, null: str = _NEVER_WRITTEN) -> DataFrame:
     """Read a headed CSV folder with ``schema``, or with inferred types when none is given.
 
     Values may span lines (quoted newlines), so each part file is parsed whole.
     """
-    reader = spark.read.options(**_KEEP_TEXT).option("nullValue", _NEVER_WRITTEN).option("multiLine", "true")
+    reader = spark.read.options(**_KEEP_TEXT).option("nullValue", null).option("multiLine", "true")
     if schema is None:
         return reader.option("inferSchema", "true").csv(path)
     return reader.schema(schema).option("enforceSchema", "false").csv(path)

@@ -37,33 +37,35 @@ def decoded_uri(uri: Column) -> Column:
     return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
 
 
-def _reader(spark: SparkSession, schema: StructType):
-    return (
-        spark.read.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
-    )
+def _documents(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """One row per line that isn't blank, parsed into ``document``."""
+    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").text(root)
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
+    return lines.where(F.trim("value") != "").withColumn("document", F.from_json("value", schema, options))
+
+
+def _parsed_or_null(schema: StructType) -> list[Column]:
+    """The document's fields; a malformed line keeps only its raw text, never half of its values."""
+    corrupt = F.col(f"document.{CORRUPT_RECORD}")
+    fields = [n for n in schema.fieldNames() if n != CORRUPT_RECORD]
+    return [*(F.when(corrupt.isNull(), F.col(f"document.{n}")).alias(n) for n in fields), corrupt.alias(CORRUPT_RECORD)]
 
 
 def read_reports(spark: SparkSession, root: str) -> DataFrame:
     """Report lines under ``root`` with ``source_path`` and ``file_modified_at``."""
-    df = _reader(spark, REPORT_DOCUMENT).json(root)
+    df = _documents(spark, root, REPORT_DOCUMENT)
     return df.select(
         below_root(decoded_uri(F.col("_metadata.file_path")), root, "reports").alias("source_path"),
         utc_wall_clock(F.col("_metadata.file_modification_time")).alias("file_modified_at"),
-        "user_uuid",
-        "report",
-        CORRUPT_RECORD,
+        *_parsed_or_null(REPORT_DOCUMENT),
     )
 
 
 def read_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Account document lines under ``root`` with ``source_path``."""
-    df = _reader(spark, ACCOUNT_DOCUMENT).json(root)
+    df = _documents(spark, root, ACCOUNT_DOCUMENT)
     return df.select(
-        *ACCOUNT_DOCUMENT.fieldNames(),
+        *_parsed_or_null(ACCOUNT_DOCUMENT),
         below_root(decoded_uri(F.col("_metadata.file_path")), root, "accounts").alias("source_path"),
     )
 

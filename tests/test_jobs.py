@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from builders import Tree, account_doc, small_fixture, report_doc, rows
 from scorewise.operators.diff import diff_counts, diff_rows
-from scorewise.operators.skew import salted_join
 from scorewise.plans import incremental, insights, job, upsert
 from scorewise.plans.reports import latest_report_files
 from scorewise.sources.json_tree import list_landed_files, read_accounts, read_reports
@@ -110,18 +109,6 @@ def test_table_diff_counts_repeats(spark):
     assert rows(diff_rows(left, right)) == [("left_only", 1, "a"), ("left_only", 2, "b"), ("right_only", 3, "d")]
 
 
-def test_salted_join_equals_plain_join(spark):
-    big = spark.createDataFrame(
-        [("hot", i) for i in range(300)] + [("cold", i) for i in range(5)] + [(None, 1)], "k string, v int"
-    )
-    small = spark.createDataFrame([("hot", "x"), ("hot", "y"), ("cold", "z"), ("none", "w")], "k2 string, w string")
-    plain = big.join(small, big.k == small.k2, "inner")
-    salted = salted_join(big, small, "k", "k2", "inner", salts=7, min_rows=50)
-    assert rows(salted.select("k", "v", "w")) == rows(plain.select("k", "v", "w"))
-    left = salted_join(big, small, "k", "k2", "left", salts=7, min_rows=50)
-    assert rows(left.select("k", "v", "w")) == rows(big.join(small, big.k == small.k2, "left").select("k", "v", "w"))
-
-
 def test_upsert_day_by_day_equals_backfill_and_is_idempotent(spark, scratch):
     t = Tree()
     t.add("reports/d1/a/5.json", [report_doc("a", ["1"])], minutes=0)
@@ -207,22 +194,6 @@ def test_csv_reload_with_inferred_types_is_an_exact_round_trip(spark, scratch):
     assert rows(back) == rows(source)
 
 
-def test_salted_join_on_generated_tables_matches_plain_join(spark, data_dir):
-    from scorewise.operators.skew import hot_keys
-    from scorewise.plans.insights import account_rows
-    from scorewise.plans.reports import report_lines, well_formed
-    from scorewise.sources.tables import load_tables
-
-    t = load_tables(spark, os.path.join(data_dir, "sf0.01"))
-    lines = well_formed(report_lines(t.reports)).select("user_uuid", "total_outstanding_balance")
-    accounts = account_rows(t.accounts)
-    assert hot_keys(lines, "user_uuid", 200, 10).count() >= 1  # the busiest account is salted here
-    salted = salted_join(lines, accounts, "user_uuid", "uuid", "inner", salts=16, min_rows=200)
-    plain = lines.join(accounts, lines["user_uuid"] == accounts["uuid"], "inner")
-    columns = ["user_uuid", "total_outstanding_balance", "employment_status", "bank_name"]
-    assert diff_counts(salted.select(*columns), plain.select(*columns)).first()[2:] == (0, 0)
-
-
 def test_compacting_the_latest_file_table_keeps_it_and_later_merges(spark, scratch):
     t = Tree()
     for day in range(6):

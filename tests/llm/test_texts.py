@@ -89,8 +89,7 @@ def test_piece_counts_match_greedy_search(docs, ranks):
         assert row.n_tokens == sum(greedy(b" " + w) for w in (row.text or "").encode().split())
 
 
-def test_every_history_of_the_language_model_adds_up_to_one():
-    """Seen and freed mass of each history, from the same discounts the model uses."""
+def test_discounts_lower_small_counts_only():
     factors = katz.discounts(np.array([50, 20, 10, 6, 4, 3, 100, 900]))
     assert all(0 < f <= 1 for f in factors[1:]) and factors[-1] == 1
 

@@ -32,6 +32,8 @@ from scorewise.workspace import new_folder
 MAGIC = b"\x1f\x8b\x08"
 VERSION = b"WARC/1.1\r\n"
 _PIECE = 1 << 15
+#: Compressed bytes that a reading task gets when archives are large.
+TASK_BYTES = 128 << 20
 _SCHEMA = "page_id string, url string, record_type string, refers_to string, payload binary, payload_bytes long, payload_digest string"
 
 
@@ -153,8 +155,15 @@ def parse(data: bytes) -> tuple[str | None, str | None, str, str | None, bytes |
 
 
 def read_archives(files: DataFrame, split_bytes: int = 16 << 20) -> DataFrame:
-    """All records of the archives in ``files`` (``path``, ``length``), each read by the task that owns its first byte."""
-    splits = files.where("length > 0").select("path", "length", F.explode(F.expr(f"sequence(0L, length - 1, {split_bytes}L)")).alias("start"))
+    """All records of the archives in ``files`` (``path``, ``length``), each read by the task that owns its first byte.
+
+    The number of tasks follows the archives' size. Spark would size them by
+    the few bytes that describe a split and read everything in one.
+    """
+    spark = files.sparkSession
+    total = files.agg(F.sum("length")).first()[0] or 0
+    tasks = total // TASK_BYTES + spark.sparkContext.defaultParallelism
+    splits =files.where("length > 0").select("path", "length", F.explode(F.expr(f"sequence(0L, length - 1, {split_bytes}L)")).alias("start"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["page_id", "url", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"]
@@ -172,7 +181,7 @@ def read_archives(files: DataFrame, split_bytes: int = 16 << 20) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(held, schema)
 
     schema = pa.schema([("page_id", pa.string()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.string()), ("payload", pa.binary()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string())])
-    return splits.repartition("path", "start").mapInArrow(read, _SCHEMA)
+    return splits.repartition(tasks).mapInArrow(read, _SCHEMA)
 
 
 def run_archives(spark: SparkSession, folder: str) -> DataFrame:

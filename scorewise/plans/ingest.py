@@ -60,9 +60,13 @@ def ingest_accounts(accounts: DataFrame, output: str) -> None:
 
 
 def ingest_reports(reports: DataFrame, output: str) -> None:
-    """Write ``<output>/typed`` (partitioned by landing month) and ``<output>/quarantine``."""
+    """Write ``<output>/typed`` (partitioned by landing month) and ``<output>/quarantine``.
+
+    Rows are first brought together by month, or every task would write a
+    small file for each month. The hint lets Spark split large months.
+    """
     typed = report_lines(reports).withColumn("landing_month", F.date_format("landed_at", "yyyy-MM"))
-    typed.write.mode("overwrite").partitionBy("landing_month").parquet(f"{output}/{TYPED}")
+    typed.hint("rebalance", "landing_month").write.mode("overwrite").partitionBy("landing_month").parquet(f"{output}/{TYPED}")
     quarantine_report_lines(reports, f"{output}/{QUARANTINE}")
 
 

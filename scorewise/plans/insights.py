@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from scorewise.functions.numbers import to_double
 from scorewise.functions.paths import is_data_file
 from scorewise.operators.counts import count_by
-from scorewise.operators.histogram import dense_histogram
+from scorewise.operators.histogram import dense_from_counts, dense_histogram, range_counts
 from scorewise.operators.latest import version_order
 from scorewise.plans import sql_text as sql
 from scorewise.plans.reports import (
@@ -467,40 +467,42 @@ GROUP BY account_key
 # ------------------------------------------------------- score trend
 
 
-def score_trend_by_month(reports: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """Mean latest score as known at the end of each UTC landing month.
+def latest_files_by_month(landed_files: DataFrame) -> DataFrame:
+    """When each report file was its account's latest: ``source_path``, ``_m``, ``_until``.
 
-    For month M, each account key's latest file among the report files
-    landed by the end of M counts (same ranking as the latest file), with
-    the readable scores of its lines. One row per month from the first to
-    the last landing month: month (``yyyy-MM``), accounts (keys with a file
-    by then), scores, avg_score.
+    Months are UTC landing months counted from year 0, both ends included; the
+    last one is that of the last landing. For a month, only files landed by its
+    end exist, ranked as for the latest file. A file that was never the latest
+    at a month's end is left out.
 
     Per (key, month) the month's best file is compared with the best of
-    earlier months (a window of at most one row per key and month). Each
-    improvement counts from its month until the next one, and every month's
-    mean is made from its own scores.
+    earlier months, a window of at most one row per key and month.
     """
     order = version_order("report_number", "path")
     files = report_files(landed_files).withColumn(
         "_m", F.year("modified_at") * 12 + F.month("modified_at") - 1
     )
     per_month = files.groupBy("account_key", "_m").agg(F.min(order).alias("_best"))
-    earlier = Window.partitionBy("account_key").orderBy("_m").rowsBetween(Window.unboundedPreceding, -1)
-    changes = (
-        per_month.withColumn("_prior", F.min("_best").over(earlier))
-        .where(F.col("_prior").isNull() | (F.col("_best") < F.col("_prior")))
-        .select(
-            "account_key",
-            "_m",
-            F.col("_best.path").alias("source_path"),
-        )
-    )
+    by_month = Window.partitionBy("account_key").orderBy("_m")
+    earlier = F.min("_best").over(by_month.rowsBetween(Window.unboundedPreceding, -1))
+    changes = per_month.withColumn("_prior", earlier).where(F.col("_prior").isNull() | (F.col("_best") < F.col("_prior")))
     last = files.select(F.max("_m")).scalar()
-    until = F.lead("_m").over(Window.partitionBy("account_key").orderBy("_m")) - 1
-    current = changes.select("source_path", "_m", F.coalesce(until, last).alias("_until"))
+    return changes.select(
+        F.col("_best.path").alias("source_path"), "_m", F.coalesce(F.lead("_m").over(by_month) - 1, last).alias("_until")
+    )
+
+
+def score_trend_by_month(reports: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Mean latest score as known at the end of each UTC landing month.
+
+    One row per month from the first to the last landing month: month
+    (``yyyy-MM``), accounts (keys with a file by then), scores, avg_score over
+    the readable scores of the files that were latest then. Every month's mean
+    is made from its own scores.
+    """
+    current = latest_files_by_month(landed_files)
     file_scores = (
-        scores_of_paths(reports, changes.select("source_path"))
+        scores_of_paths(reports, current.select("source_path"))
         .groupBy("source_path")
         .agg(F.sum("score").alias("_s"), F.count("score").alias("_n"))
     )
@@ -518,6 +520,28 @@ def score_trend_by_month(reports: DataFrame, landed_files: DataFrame) -> DataFra
     )
 
 
+def score_ranges_by_month(reports: DataFrame, landed_files: DataFrame, width: int = RANGE_WIDTH) -> DataFrame:
+    """The latest-score histogram as known at the end of each UTC landing month.
+
+    One row per month (its first day) and range from zero to the month's
+    highest occupied one. A month without scores has no rows; the last month
+    equals ``score_ranges_latest``.
+
+    Scores are counted per range and span of months before the spans are
+    expanded, so the expansion grows with months and ranges, not with scores.
+    """
+    current = latest_files_by_month(landed_files)
+    scores = scores_of_paths(reports, current.select("source_path")).join(current, "source_path")
+    month = F.make_date((F.col("_m") / 12).cast("int"), F.col("_m") % 12 + 1, F.lit(1))
+    monthly = (
+        range_counts(scores, "score", width, ["_m", "_until"])
+        .select(F.explode(F.sequence("_m", "_until")).alias("_m"), "range_index", "number_of_elements")
+        .groupBy(month.alias("month"), "range_index")
+        .agg(F.sum("number_of_elements").alias("number_of_elements"))
+    )
+    return dense_from_counts(monthly, width, ["month"])
+
+
 def scores_of_paths(reports: DataFrame, paths: DataFrame) -> DataFrame:
     """Readable scores (``source_path``, ``score``) of the lines of the files in ``paths``."""
     lines = data_lines(reports).join(paths, "source_path", "left_semi")
@@ -531,7 +555,13 @@ def run_score_trend_by_month(spark: SparkSession, root: str) -> DataFrame:
     return score_trend_by_month(t.reports, t.landed_files)
 
 
-SCORE_TREND_BY_MONTH_SQL = f"""
+def run_score_ranges_by_month(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return score_ranges_by_month(t.reports, t.landed_files)
+
+
+# Each account's latest file as known at the end of each month.
+_LATEST_BY_MONTH = f"""
 WITH files AS (
   SELECT path, {sql.parent('path')} AS account_key, {sql.number('path')} AS report_number,
          year(modified_at) * 12 + month(modified_at) - 1 AS m
@@ -543,13 +573,27 @@ WITH files AS (
   FROM months JOIN files f ON f.m <= months.m
   QUALIFY row_number() OVER (PARTITION BY months.m, f.account_key
                              ORDER BY f.report_number IS NULL, f.report_number DESC, f.path) = 1
-), stats AS (
+)
+SELECT * FROM as_of
+"""
+
+SCORE_TREND_BY_MONTH_SQL = f"""
+WITH stats AS (
   SELECT source_path, sum(score) AS s, count(score) AS n
   FROM ({sql.lines_scores(sql.REPORT_LINES)}) GROUP BY source_path
 )
 SELECT printf('%04d-%02d', (a.m // 12)::INTEGER, (a.m % 12 + 1)::INTEGER) AS month,
        count(*)::BIGINT AS accounts, coalesce(sum(stats.n), 0)::BIGINT AS scores,
        sum(stats.s) / nullif(sum(stats.n), 0) AS avg_score
-FROM as_of a LEFT JOIN stats ON a.path = stats.source_path
+FROM ({_LATEST_BY_MONTH}) a LEFT JOIN stats ON a.path = stats.source_path
 GROUP BY a.m
 """
+
+SCORE_RANGES_BY_MONTH_SQL = sql.dense_histogram(
+    sql.lines_scores(f"""
+SELECT make_date((a.m // 12)::INTEGER, (a.m % 12 + 1)::INTEGER, 1) AS month, l.report, l.is_malformed
+FROM ({_LATEST_BY_MONTH}) a JOIN ({sql.REPORT_LINES}) l ON a.path = l.source_path
+"""),
+    50,
+    ("month",),
+)

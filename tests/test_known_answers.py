@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from builders import Tree, account_doc, small_fixture, report_doc, rows
-from scorewise.plans import files, insights, quality
+from scorewise.plans import files, ingest, insights, quality
 from scorewise.plans.reports import latest_lines, latest_report_files, score_elements
 
 
@@ -218,3 +220,25 @@ def test_score_trend_by_month_uses_latest_known_at_month_end(spark):
         ("2019-02", 2, 3, 800 / 3),
         ("2019-03", 2, 3, 300.0),
     ]
+
+
+def test_score_ranges_by_month_fill_months_without_landings(spark):
+    t = Tree()
+    t.add("reports/d/a/1.json", [report_doc("a", ["20", "120"])], minutes=0)
+    t.add("reports/d/a/2.json", [report_doc("a", ["60"])], minutes=60 * 24 * 70)
+    tables = t.tables(spark)
+    got = insights.score_ranges_by_month(tables.reports, tables.landed_files).collect()
+    old = [("[0-50]", 1), ("[51-100]", 0), ("[101-150]", 1)]
+    expected = [("2019-01-01", *r) for r in old] + [("2019-02-01", *r) for r in old] + [("2019-03-01", "[0-50]", 0), ("2019-03-01", "[51-100]", 1)]
+    assert sorted((str(r[0]), r[1], r[2]) for r in got) == sorted(expected)
+
+
+def test_typed_reports_have_one_file_for_each_small_month(spark, scratch):
+    t = Tree()
+    for i in range(40):
+        t.add(f"reports/d/a/{i}.json", [report_doc("a", ["100"])], minutes=60 * 24 * (i % 2) * 40)
+    output = os.path.join(scratch, "ingested")
+    ingest.ingest_reports(t.tables(spark).reports.repartition(8), output)
+    typed = ingest.read_typed_reports(spark, output)
+    assert typed.count() == 40
+    assert len(typed.inputFiles()) == 2

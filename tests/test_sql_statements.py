@@ -37,6 +37,7 @@ CASES = {
     "average_score_per_account": (insights.run_average_score_per_account, insights.AVERAGE_SCORE_PER_ACCOUNT_SQL),
     "score_change_per_account": (insights.run_score_change_per_account, insights.SCORE_CHANGE_PER_ACCOUNT_SQL),
     "score_trend_by_month": (insights.run_score_trend_by_month, insights.SCORE_TREND_BY_MONTH_SQL),
+    "score_ranges_by_month": (insights.run_score_ranges_by_month, insights.SCORE_RANGES_BY_MONTH_SQL),
     "file_manifest": (files.run_file_manifest, files.FILE_MANIFEST_SQL),
     "ignored_files": (files.run_ignored_files, files.IGNORED_FILES_SQL),
     "latest_report_files": (files.run_latest_report_files, files.LATEST_REPORT_FILES_SQL),

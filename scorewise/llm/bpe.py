@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -29,7 +30,7 @@ from scorewise.sources.tables import read_table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces over this many bytes are contracted at several places in a step.
 LONG = 64
-#: Distinct pieces a task remembers before it starts afresh.
+#: Distinct pieces a Python worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
 CONTRACT = """
@@ -160,18 +161,22 @@ class Encoder:
         return pa.ListArray.from_arrays(pa.array(ends[spans_of(pieces)].astype(np.int32)), pa.array(ids))
 
 
+@lru_cache(maxsize=1)
+def encoder_of(vocabulary: tuple[tuple[bytes, int], ...]) -> Encoder:
+    """The process's encoder. Spark reuses Python workers, so later tasks find the pieces of earlier ones."""
+    return Encoder(dict(vocabulary))
+
+
 def with_ids(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> DataFrame:
     """``docs`` plus ``ids``, the text's token ids; empty for null and empty texts.
 
     No special tokens: their spelling in a text is ordinary text. An input
     column named ``ids`` is replaced.
     """
-    encoders: list[Encoder] = []
+    vocabulary = tuple(ranks.items())
 
     def encode(texts: list[bytes]) -> list[pa.Array]:
-        if not encoders:
-            encoders.append(Encoder(ranks))
-        return [encoders[0].encode(texts)]
+        return [encoder_of(vocabulary).encode(texts)]
 
     return with_columns(docs, text, "ids array<int>", encode, size=2 << 20)
 

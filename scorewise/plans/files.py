@@ -37,6 +37,43 @@ def ignored_files(landed_files: DataFrame) -> DataFrame:
     return landed_files.where(~is_data_file("path")).select("path", "size_bytes", "modified_at")
 
 
+def landing_reconciliation(accounts: DataFrame, reports: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """Files listed and lines read per tree and UTC landing day, to show that no file was lost.
+
+    ``unread_files`` are data files with a size but without a line in their
+    tree's table. Lines from files that aren't listed stand under a null day.
+    Lines are counted per file before they meet the listing.
+    """
+    lines = [
+        t.where(is_data_file("source_path")).select(
+            F.lit(name).alias("tree"), F.col("source_path").alias("path"), F.col("corrupt_record").isNotNull().alias("bad")
+        )
+        for name, t in (("accounts", accounts), ("reports", reports))
+    ]
+    read = lines[0].union(lines[1]).groupBy("tree", "path").agg(F.count("*").alias("_lines"), F.count_if("bad").alias("_bad"))
+    listed = landed_files.where(F.col("path").startswith("accounts/") | F.col("path").startswith("reports/")).select(
+        tree("path").alias("tree"), "path", "size_bytes", F.col("modified_at").cast("date").alias("landing_day")
+    )
+    is_listed, is_data = F.col("landing_day").isNotNull(), is_data_file("path")
+    return (
+        listed.join(read, ["tree", "path"], "full")
+        .groupBy("tree", "landing_day")
+        .agg(
+            F.count_if(is_listed & is_data).alias("data_files"),
+            F.count_if(is_listed & is_data & (F.col("size_bytes") == 0)).alias("empty_files"),
+            F.count_if(is_listed & ~is_data).alias("ignored_files"),
+            F.count_if(is_listed & is_data & (F.col("size_bytes") != 0) & F.col("_lines").isNull()).alias("unread_files"),
+            F.coalesce(F.sum("_lines"), F.lit(0)).alias("lines"),
+            F.coalesce(F.sum("_bad"), F.lit(0)).alias("malformed_lines"),
+        )
+    )
+
+
+def run_landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return landing_reconciliation(t.accounts, t.reports, t.landed_files)
+
+
 def run_file_manifest(spark: SparkSession, root: str) -> DataFrame:
     return file_manifest(load_tables(spark, root).landed_files)
 
@@ -92,3 +129,29 @@ FROM (
   FROM reports WHERE {sql.is_json('source_path')}
 )
 """
+
+LANDING_RECONCILIATION_SQL = f"""
+WITH lines AS (
+  SELECT 'accounts' AS tree, source_path, corrupt_record FROM accounts WHERE {sql.is_json('source_path')}
+  UNION ALL
+  SELECT 'reports', source_path, corrupt_record FROM reports WHERE {sql.is_json('source_path')}
+), listed AS (
+  SELECT string_split(path, '/')[1] AS tree, path, size_bytes, modified_at::DATE AS landing_day, {sql.is_json('path')} AS is_data
+  FROM landed_files WHERE path LIKE 'accounts/%' OR path LIKE 'reports/%'
+), per_day AS (
+  SELECT tree, landing_day, count(*) FILTER (WHERE is_data) AS data_files,
+         count(*) FILTER (WHERE is_data AND size_bytes = 0) AS empty_files,
+         count(*) FILTER (WHERE NOT is_data) AS ignored_files,
+         count(*) FILTER (WHERE is_data AND size_bytes <> 0
+                          AND (tree, path) NOT IN (SELECT (tree, source_path) FROM lines)) AS unread_files
+  FROM listed GROUP BY ALL
+), lines_per_day AS (
+  SELECT l.tree, f.landing_day, count(*) AS lines, count(l.corrupt_record) AS malformed_lines
+  FROM lines l LEFT JOIN listed f ON f.tree = l.tree AND f.path = l.source_path GROUP BY ALL
+)
+SELECT coalesce(d.tree, l.tree) AS tree, coalesce(d.landing_day, l.landing_day) AS landing_day,
+       coalesce(data_files, 0) AS data_files, coalesce(empty_files, 0) AS empty_files,
+       coalesce(ignored_files, 0) AS ignored_files, coalesce(unread_files, 0) AS unread_files,
+       coalesce(lines, 0) AS lines, coalesce(malformed_lines, 0) AS malformed_lines
+FROM per_day d FULL JOIN lines_per_day l ON d.tree = l.tree AND d.landing_day = l.landing_day
+"""

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewise.functions.numbers import to_double
-from scorewise.functions.paths import is_data_file
+from scorewise.functions.paths import is_data_file, parent_folder
+from scorewise.functions.ranges import range_index, range_label
 from scorewise.operators.counts import count_by
 from scorewise.operators.histogram import dense_from_counts, dense_histogram, range_counts
 from scorewise.operators.latest import version_order
@@ -542,6 +543,38 @@ def score_ranges_by_month(reports: DataFrame, landed_files: DataFrame, width: in
     return dense_from_counts(monthly, width, ["month"])
 
 
+def score_range_moves(reports: DataFrame, landed_files: DataFrame, width: int = RANGE_WIDTH) -> DataFrame:
+    """Account keys per month, score range at the previous month's end and range at this month's end.
+
+    An account's score is the mean of its latest file's readable scores. Keys
+    that stay are counted too; a null range means no file or no score yet.
+    Moves are counted per span of months before the spans are expanded.
+    """
+    current = latest_files_by_month(landed_files)
+    means = scores_of_paths(reports, current.select("source_path")).groupBy("source_path").agg(F.avg("score").alias("score"))
+    index = range_index("score", width)
+    by_month = Window.partitionBy("account_key").orderBy("_m")
+    spans = (
+        current.join(means, "source_path", "left")
+        .select(parent_folder("source_path").alias("account_key"), "_m", "_until", index.alias("_to"))
+        .withColumn("_from", F.lag("_to").over(by_month))
+        .groupBy("_m", "_until", "_from", "_to")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    monthly = spans.select("*", F.explode(F.sequence("_m", "_until")).alias("_now")).select(
+        F.make_date((F.col("_now") / 12).cast("int"), F.col("_now") % 12 + 1, F.lit(1)).alias("month"),
+        F.when(F.col("_now") == F.col("_m"), F.col("_from")).otherwise(F.col("_to")).alias("_from"),
+        "_to",
+        "_n",
+    )
+    label = lambda b: F.when(F.col(b).isNotNull(), range_label(b, width))
+    return (
+        monthly.where("_from IS NOT NULL OR _to IS NOT NULL")
+        .groupBy("month", label("_from").alias("from_range"), label("_to").alias("to_range"))
+        .agg(F.sum("_n").alias("accounts"))
+    )
+
+
 def scores_of_paths(reports: DataFrame, paths: DataFrame) -> DataFrame:
     """Readable scores (``source_path``, ``score``) of the lines of the files in ``paths``."""
     lines = data_lines(reports).join(paths, "source_path", "left_semi")
@@ -560,6 +593,11 @@ def run_score_ranges_by_month(spark: SparkSession, root: str) -> DataFrame:
     return score_ranges_by_month(t.reports, t.landed_files)
 
 
+def run_score_range_moves(spark: SparkSession, root: str) -> DataFrame:
+    t = load_tables(spark, root)
+    return score_range_moves(t.reports, t.landed_files)
+
+
 # Each account's latest file as known at the end of each month.
 _LATEST_BY_MONTH = f"""
 WITH files AS (
@@ -597,3 +635,17 @@ FROM ({_LATEST_BY_MONTH}) a JOIN ({sql.REPORT_LINES}) l ON a.path = l.source_pat
     50,
     ("month",),
 )
+
+SCORE_RANGE_MOVES_SQL = f"""
+WITH means AS (
+  SELECT source_path, avg(score) AS score FROM ({sql.lines_scores(sql.REPORT_LINES)}) GROUP BY source_path
+), ranged AS (
+  SELECT a.m, a.account_key, {sql.range_index('score', 50)} AS b
+  FROM ({_LATEST_BY_MONTH}) a LEFT JOIN means ON a.path = means.source_path
+), moves AS (
+  SELECT m, lag(b) OVER (PARTITION BY account_key ORDER BY m) AS f, b AS t FROM ranged
+)
+SELECT make_date((m // 12)::INTEGER, (m % 12 + 1)::INTEGER, 1) AS month,
+       {sql.range_label('f', 50)} AS from_range, {sql.range_label('t', 50)} AS to_range, count(*) AS accounts
+FROM moves WHERE f IS NOT NULL OR t IS NOT NULL GROUP BY ALL
+"""

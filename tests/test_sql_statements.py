@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from scorewise.plans import files, incremental, ingest, insights, job, quality, upsert
+from scorewise.plans import files, history, incremental, ingest, insights, job, quality, upsert
 
 CASES = {
     "average_score": (insights.run_average_score, insights.AVERAGE_SCORE_SQL),
@@ -38,6 +38,10 @@ CASES = {
     "score_change_per_account": (insights.run_score_change_per_account, insights.SCORE_CHANGE_PER_ACCOUNT_SQL),
     "score_trend_by_month": (insights.run_score_trend_by_month, insights.SCORE_TREND_BY_MONTH_SQL),
     "score_ranges_by_month": (insights.run_score_ranges_by_month, insights.SCORE_RANGES_BY_MONTH_SQL),
+    "score_range_moves": (insights.run_score_range_moves, insights.SCORE_RANGE_MOVES_SQL),
+    "account_history": (history.run_account_history, history.ACCOUNT_HISTORY_SQL),
+    "score_after_status_change": (history.run_score_after_status_change, history.SCORE_AFTER_STATUS_CHANGE_SQL),
+    "landing_reconciliation": (files.run_landing_reconciliation, files.LANDING_RECONCILIATION_SQL),
     "file_manifest": (files.run_file_manifest, files.FILE_MANIFEST_SQL),
     "ignored_files": (files.run_ignored_files, files.IGNORED_FILES_SQL),
     "latest_report_files": (files.run_latest_report_files, files.LATEST_REPORT_FILES_SQL),

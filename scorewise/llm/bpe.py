@@ -33,23 +33,26 @@ LONG = 64
 #: Distinct pieces a Python worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
 
+# Words are numbered and hold at most 256 bytes, so a position in the whole
+# slice tells the word too and one plain sort puts all neighbours side by side.
 CONTRACT = """
 WITH RECURSIVE state(w, i, t, live) AS (
-    SELECT w, i, t, true FROM letters
+    SELECT w, (w::BIGINT << 8) + i, t, true FROM letters
     UNION ALL
     (WITH paired AS (
-        SELECT w, i, t, lead(t) OVER o AS following, lag(i) OVER o AS previous
-        FROM state WHERE live WINDOW o AS (PARTITION BY w ORDER BY i)
+        SELECT w, i, t, lead(t) OVER o AS following, lead(w) OVER o AS beside, lag(i) OVER o AS previous
+        FROM state WHERE live WINDOW o AS (ORDER BY i)
     ), ranked AS (
-        SELECT p.w, p.i, p.t, p.previous, m.merged FROM paired p LEFT JOIN merges m ON m.a = p.t AND m.b = p.following
+        SELECT p.w, p.i, p.t, p.previous, m.merged
+        FROM paired p LEFT JOIN merges m ON m.a = p.t AND m.b = CASE WHEN p.beside = p.w THEN p.following END
     ), best AS (
-        SELECT w, min(merged::BIGINT * 4294967296 + i) AS at FROM ranked GROUP BY w
+        SELECT w, min((merged::BIGINT << 40) + i) & ((1::BIGINT << 40) - 1) AS at FROM ranked GROUP BY w
     )
-    SELECT r.w, r.i, CASE WHEN b.at % 4294967296 = r.i THEN r.merged ELSE r.t END, b.at IS NOT NULL
+    SELECT r.w, r.i, CASE WHEN b.at = r.i THEN r.merged ELSE r.t END, b.at IS NOT NULL
     FROM ranked r JOIN best b USING (w)
-    WHERE b.at IS NULL OR r.previous IS DISTINCT FROM b.at % 4294967296)
+    WHERE b.at IS NULL OR r.previous IS DISTINCT FROM b.at)
 )
-SELECT w, t FROM state WHERE NOT live ORDER BY w, i
+SELECT w, t FROM state WHERE NOT live ORDER BY i
 """
 
 # The same, but where no later merge can outrank the pair, all places that hold

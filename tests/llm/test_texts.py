@@ -167,3 +167,15 @@ def test_language_model_of_two_invented_languages(spark):
     found = language.with_language(docs, language.train(docs)).collect()
     assert all(r.lang_pred == (r.lang or "one") for r in found if r.text and r.doc_id != 901)
     assert {(r.lang_pred, r.score, r.rejected) for r in found if r.doc_id in (900, 901)} == {("und", 0.0, True)}
+
+
+def test_unlearned_language_is_rejected_and_short_texts_stay(spark):
+    """The third invented language shares half its letters with the first."""
+    random.seed(6)
+    say = lambda letters, words: " ".join("".join(random.choice(letters) for _ in range(4)) for _ in range(words))
+    learned = [(i, say("abcd" if i % 2 else "wxyz", 30), "one" if i % 2 else "two") for i in range(400)]
+    model = language.train(spark.createDataFrame(learned, "doc_id long, text string, lang string"))
+    texts = [(i, say(("abcd", "wxyz", "abmn")[i % 3], 30 if i % 2 else 3)) for i in range(60)]
+    found = language.with_language(spark.createDataFrame(texts, "doc_id long, text string"), model).collect()
+    assert not any(r.rejected for r in found if r.doc_id % 3 < 2)
+    assert all(r.rejected for r in found if r.doc_id % 3 == 2 and r.doc_id % 2)

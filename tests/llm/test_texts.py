@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -114,6 +115,31 @@ def test_any_two_changes_in_thirteen_words_leave_a_seed():
             assert own & set(zip(*(x.tolist() for x in leaks.seeds(changed, np.array([0, 13])))))
 
 
+def test_any_allowed_change_in_a_shorter_text_leaves_a_seed():
+    for length in range(1, 13):
+        words, starts = np.arange(length, dtype=np.uint64) + np.uint64(1), np.array([0, length])
+        own = set(zip(*(x.tolist() for x in leaks.seeds(words, starts, length))))
+        for places in combinations(range(length), length // 5):
+            changed = words.copy()
+            changed[list(places)] = 99
+            assert own & set(zip(*(x.tolist() for x in leaks.seeds(changed, starts, length))))
+
+
+def test_short_benchmark_texts_are_found(spark):
+    item = lambda n: [f"n{n}w{i}" for i in range(n)]
+    texts, expected = [], set()
+    for n in range(1, 13):
+        for places in combinations(range(n), n // 5):
+            around = ["before"] * 3 if n >= 5 else []
+            changed = ["other" if i in places else w for i, w in enumerate(item(n))]
+            expected.add((len(texts), n))
+            texts.append((len(texts), " ".join([*around, *changed, *around])))
+        texts.append((len(texts), " ".join(["more", *item(n)[n // 5 + 1 :], "words"])))
+    tests = spark.createDataFrame([(n, " ".join(item(n))) for n in range(1, 13)], "item_id long, text string")
+    found = leaks.find_leaks(spark.createDataFrame(texts, "doc_id long, text string"), tests).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected
+
+
 def test_leaks_are_found_despite_changed_words(spark, docs):
     item = " ".join(f"w{i}" for i in range(20))
     changed = item.replace("w4 ", "zz ").replace("w12 ", "yy ").upper()

@@ -37,6 +37,8 @@ from scorewise.workspace import new_folder
 END, START = np.uint64(0xE17D), np.uint64(0x57A7)
 #: Counts above this are trusted as they are.
 TRUSTED = 5
+#: A hash range is cut so narrow that it holds no more n-grams than about this many slices.
+SLICES_A_RANGE = 2
 #: Partition of the totals over all slices.
 TOTALS = -1
 _PACKED = "slice long, part int, bucket int, data binary"
@@ -217,11 +219,11 @@ def score_texts(docs: DataFrame, held_out: str, id: str = "doc_id", text: str =
     """
     spark = docs.sparkSession
     short_batches(spark)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = new_folder(spark, "katz")
     renamed = docs.select(docs[id].alias("id"), docs[text].alias("text"), docs[held_out].alias("held_out"))
     _slices(renamed, slice_bytes).write.option("compression", "zstd").parquet(f"{folder}/slices")
     slices = spark.read.parquet(f"{folder}/slices")
+    buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-slices.count() // SLICES_A_RANGE))
     sent = "slice long, part int, bucket int, keys binary, values array<binary>"
 
     def batch_of(slice_id: int, rows: Iterator[tuple[int, int, bytes, list[bytes]]]) -> pa.RecordBatch:

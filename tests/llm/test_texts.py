@@ -105,6 +105,17 @@ def test_language_model_scores_every_row(docs):
     assert {r.n_tokens for r in found if r.doc_id is None} == {1, len(rows[2][1].split()) + 1}
 
 
+def test_hash_ranges_grow_in_number_with_the_slices(spark, docs, scratch, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(katz, "new_folder", lambda spark, name: os.path.join(scratch, name))
+    found = katz.score_texts(docs.repartition(40).withColumn("held", F.lit(False)), "held").count()
+    slices = spark.read.parquet(os.path.join(scratch, "katz", "slices")).count()
+    ranges = spark.read.parquet(os.path.join(scratch, "katz", "counts")).where("part = 1").select("bucket").distinct().count()
+    assert found == docs.count() and slices > 30
+    assert ranges * katz.SLICES_A_RANGE >= slices
+
+
 def test_any_two_changes_in_thirteen_words_leave_a_seed():
     words = np.arange(13, dtype=np.uint64) + np.uint64(1)
     own = set(zip(*(x.tolist() for x in leaks.seeds(words, np.array([0, 13])))))

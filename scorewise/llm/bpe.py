@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorewise.llm.texts import extended, parts, spans_of, with_columns
+from scorewise.llm.texts import extended, parts, release_memory, spans_of, with_columns
 from scorewise.sources.tables import read_table
 
 #: Splits a text into the pieces that are encoded one by one.
@@ -31,7 +31,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Pieces over this many bytes are contracted at several places in a step.
 LONG = 64
 #: Distinct pieces a Python worker remembers before it starts afresh.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 # Words are numbered and hold at most 256 bytes, so a position in the whole
 # slice tells the word too and one plain sort puts all neighbours side by side.
@@ -114,18 +114,26 @@ class Encoder:
         self.split = regex.compile(PATTERN).findall
         self.ranks = ranks
         self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self.connection = _connect()
-        merges = merge_table(ranks)
-        self.connection.register("merges_read", merges)
-        self.connection.execute("CREATE TABLE merges AS FROM merges_read")
+        self.merges = merge_table(ranks)
+        self.connection: duckdb.DuckDBPyConnection | None = None
         self.forget()
 
+    def rest(self) -> None:
+        """Keep the pieces for the next task, but not the database's memory."""
+        if self.connection:
+            self.connection.close()
+            self.connection = None
+
     def forget(self) -> None:
         self.numbers: dict[str, int] = {}
         self.ids, self.starts = np.empty(0, np.int32), np.zeros(1, np.int64)
 
     def _contract(self, pieces: list[bytes], statement: str) -> tuple[np.ndarray, np.ndarray]:
         """Piece number and id of every token, in order."""
+        if not self.connection:
+            self.connection = _connect()
+            self.connection.register("merges_read", self.merges)
+            self.connection.execute("CREATE TABLE merges AS FROM merges_read")
         sizes = np.array([len(p) for p in pieces])
         cuts = np.cumsum(sizes) - sizes
         data = np.frombuffer(b"".join(pieces), np.uint8)
@@ -181,7 +189,7 @@ def with_ids(docs: DataFrame, ranks: dict[bytes, int], text: str = "text") -> Da
     def encode(texts: list[bytes]) -> list[pa.Array]:
         return [encoder_of(vocabulary).encode(texts)]
 
-    return with_columns(docs, text, "ids array<int>", encode, size=2 << 20)
+    return with_columns(docs, text, "ids array<int>", encode, size=2 << 20, done=lambda: encoder_of(vocabulary).rest())
 
 
 def with_decoded(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids") -> DataFrame:
@@ -202,6 +210,8 @@ def with_decoded(docs: DataFrame, ranks: dict[bytes, int], ids: str = "ids") ->
             for d, letters in connection.execute(DECODE).fetchall():
                 texts[d] = letters.encode("latin-1")
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(texts, pa.binary())], names=[*kept, "decoded"])
+        connection.close()
+        release_memory()
 
     return docs.select(*kept).mapInArrow(run, extended(docs.select(*kept).schema, "decoded binary"))
 

@@ -140,11 +140,15 @@ def fit(texts: list[bytes], good: np.ndarray, rounds: int = 3, steps: int = 60)
 
 
 def train(docs: DataFrame, labels: DataFrame, label: str = "quality", per_label: int = 1500) -> LineField:
-    """Fit to about ``per_label`` labelled documents of each kind."""
+    """Fit to about ``per_label`` labelled documents of each kind.
+
+    Without documents of both kinds there is nothing to tell apart, and every
+    text scores 0.5.
+    """
     sample = labelled_texts(docs, labels, label, per_label).toArrow()
     known = np.array(sample.column(1).to_pylist(), float)
     if len(set(known)) < 2:
-        raise ValueError("training needs labelled documents of both kinds")
+        return LineField(np.zeros((_lines([b""])[0].shape[1], 2)), np.zeros((2, 2)), slope=0.0)
     return fit(text_bytes(sample.column(0).combine_chunks()), known)
 
 

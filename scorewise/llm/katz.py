@@ -136,6 +136,14 @@ def _answers(folder: str, slice_id: int, part: int) -> list[np.ndarray]:
     return [np.concatenate(c) for c in zip(*columns)]
 
 
+def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The numbers of packed reports, one a row, for Spark to add up."""
+    for batch in batches:
+        for row in batch.to_pylist():
+            n = unpack(row["data"]).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array([row["part"]] * len(n), pa.int32()), pa.array(range(len(n)), pa.int32()), pa.array(n)], names=["part", "place", "n"])
+
+
 def discounts(reports: np.ndarray) -> np.ndarray:
     """Factor for counts 0 to TRUSTED + 1 by Good-Turing, from how many n-grams have each count.
 
@@ -215,7 +223,8 @@ def score_texts(docs: DataFrame, held_out: str, id: str = "doc_id", text: str =
     Tokens are words with A-Z in lower case, then one end per text; null texts
     have just the end. Returns ``doc_id``, ``held_out``, ``n_tokens``,
     ``n_known`` (tokens seen in training), ``train_tokens``, ``base_score``
-    (add-one single words) and ``score``, one row per input row.
+    (add-one single words) and ``score``, one row per input row. With nothing
+    to learn from, every token is unknown.
     """
     spark = docs.sparkSession
     short_batches(spark)
@@ -239,8 +248,9 @@ def score_texts(docs: DataFrame, held_out: str, id: str = "doc_id", text: str =
 
     _sum_up(slices.mapInArrow(send_counts, sent), f"{folder}/counts")
     reports = [np.zeros(TRUSTED + 3, np.int64) for _ in range(order)]
-    for part, data in spark.read.parquet(f"{folder}/counts").where(F.col("slice") == TOTALS).select("part", "data").collect():
-        reports[part - 1] += unpack(bytes(data)).astype(np.int64)
+    totals = spark.read.schema(_PACKED).parquet(f"{folder}/counts").where(F.col("slice") == TOTALS).select("part", "data")
+    for part, place, n in totals.mapInArrow(_numbers, "part int, place int, n long").groupBy("part", "place").agg(F.sum("n")).collect():
+        reports[part - 1][place] = n
     model = Model(order, f"{folder}/counts", [], reports)
 
     for longer in range(2, order + 1):

@@ -18,7 +18,6 @@ rarer in every language than those of calibration texts about as long.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -35,7 +34,6 @@ LENGTHS = (2, 3, 4)
 DIMENSIONS = 16
 UNKNOWN = "und"
 _PAD = b" " * max(LENGTHS)
-_LETTER = re.compile(r"[^\W\d_]")
 _FACTORS = np.array([2654435761, 2246822519, 3266489917, 668265263], np.uint32)
 #: Positions looked up at a time.
 _BLOCK = 1 << 18
@@ -54,6 +52,10 @@ def _buckets(data: np.ndarray, length: int) -> np.ndarray:
     return ((found ^ (found >> np.uint32(15))) * np.uint32(2246822519)) >> np.uint32(16)
 
 
+def has_letter(text: bytes) -> bool:
+    return any(map(str.isalpha, text.decode("utf-8", "replace")))
+
+
 def _bytes_of(text: bytes) -> np.ndarray:
     return np.frombuffer(b" " + text.lower() + _PAD, np.uint8).astype(np.uint32)
 
@@ -147,7 +149,7 @@ def fit(texts: list[bytes], languages: list[str], epochs: int = 6, rate: float =
             bias -= step * 0.01 * error
     frequency = np.log(common / common.sum(axis=0)).astype(np.float32)
     model = LanguageModel(names, np.hstack([embedding @ output, frequency]), bias)
-    held = [(t, names.index(l)) for t, l, train in zip(texts, languages, kept) if not train and _LETTER.search(t.decode("utf-8", "replace"))]
+    held = [(t, names.index(l)) for t, l, train in zip(texts, languages, kept) if not train and has_letter(t)]
     return _calibrated(model, *zip(*held)) if held else model
 
 
@@ -191,11 +193,15 @@ def _rarest(model: LanguageModel, texts: tuple[bytes, ...], right: np.ndarray) -
 
 
 def train(docs: DataFrame, id: str = "doc_id", text: str = "text", label: str = "lang", per_language: int = 1000) -> LanguageModel:
-    """Fit on about ``per_language`` documents of each language; rows without text or language don't count."""
+    """Fit on about ``per_language`` documents of each language; rows without text or language don't count.
+
+    Without any such row, the model knows no language: it calls every text
+    ``und`` with score 0 and rejects only texts without a letter.
+    """
     labelled = docs.where(F.col(text).isNotNull() & F.col(label).isNotNull()).select(id, text, label)
     sample = even_sample(labelled, label, id, per_language).select(text, label).orderBy(F.xxhash64(text)).toArrow()
     if not sample.num_rows:
-        raise ValueError("no document has both a text and a language to learn from")
+        return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 2), np.float32), np.zeros(1, np.float32))
     return fit(text_bytes(sample.column(0).combine_chunks()), sample.column(1).to_pylist())
 
 
@@ -210,10 +216,10 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text") ->
     def predict(texts: list[bytes]) -> list[pa.Array]:
         averages = model.averages(texts)
         likely = model.probabilities(averages)
-        spoken = np.array([_LETTER.search(t.decode("utf-8", "replace")) is not None for t in texts])
-        best, score = likely.argmax(axis=1), np.where(spoken, likely.max(axis=1), 0.0)
+        spoken, best = np.array([has_letter(t) for t in texts]), likely.argmax(axis=1)
         names = [model.languages[b] if s else UNKNOWN for b, s in zip(best, spoken)]
-        return [pa.array(names, pa.string()), pa.array(score), pa.array((score < max(model.lowest, 1e-9)) | model.foreign(texts, averages))]
+        score = np.where(np.array(names) == UNKNOWN, 0.0, likely.max(axis=1))
+        return [pa.array(names, pa.string()), pa.array(score), pa.array(~spoken | (score < model.lowest) | model.foreign(texts, averages))]
 
     return with_columns(docs, text, "lang_pred string, score double, rejected boolean", predict)
 

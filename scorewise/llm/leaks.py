@@ -4,8 +4,9 @@ A seed hashes six words around fixed gaps; the words in the gaps are ignored,
 so a changed word there doesn't hide a match. The two masks are chosen so that
 any 13 words with at most two of them replaced still share a seed. Shorter
 benchmark texts have masks of their own for each length, which documents are
-only searched with if the benchmark has texts that short. Seeds of all documents are joined to those of the benchmark, and around every hit the
-words on the same diagonal are compared one by one.
+only searched with if the benchmark has texts that short. Seeds of all
+documents are joined to those of the benchmark. Both sides carry the words
+around a seed, which are then compared one by one.
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewise.llm.filters import build_filter, may_contain
-from scorewise.llm.texts import extended, hashes, mix, parts, short_batches, spans_of, text_bytes
+from scorewise.llm.repeats import Spans
+from scorewise.llm.texts import extended, hashes, mix, parts, release_memory, short_batches, spans_of, text_bytes
 from scorewise.sources.tables import read_table
 
 #: Word positions that each mask looks at.
@@ -85,12 +87,17 @@ def _seed_rows(rows: DataFrame, around: int, lengths: list[int], known: np.ndarr
             at, found = map(np.concatenate, zip(*kept))
             text = np.searchsorted(starts, at, side="right") - 1
             first, last = np.maximum(at - around, starts[text]), np.minimum(at + around, starts[text + 1])
+            # the same seed amid the same words, as in a text of one repeated phrase, needs one look only
+            amid = mix(found + mix(Spans(words).names(first, last) + (at - first).astype(np.uint64)) + text.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+            once = np.sort(np.unique(amid, return_index=True)[1])
+            at, found, text, first, last = (x[once] for x in (at, found, text, first, last))
             sizes = last - first
             cuts = np.concatenate([[0], np.cumsum(sizes)])
             carried = words[np.repeat(first - cuts[:-1], sizes) + np.arange(cuts[-1])]
             lists = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(carried.view(np.int64)))
             local = [pa.array((x - starts[text]).astype(np.int32)) for x in (at, first)]
             yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(text)), pa.array(found.view(np.int64)), *local, lists], names=["id", "seed", "at", "first", "words"])
+        release_memory()
 
     schema = extended(rows.select("id").schema, "seed long, at int, first int, words array<long>")
     return rows.select("id", "text").mapInArrow(run, schema)
@@ -120,7 +127,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id: str = "doc_id", text:
     """
     short_batches(docs.sparkSession)
     items = benchmark.where(F.col(item_text).isNotNull()).groupBy(F.col(item_text).alias("text")).agg(F.min(item).alias("id"))
-    tests = _seed_rows(items, 1 << 30, list(range(1, OVERLAP + 1)), None).select(F.col("id").alias("item_id"), "seed", F.col("at").alias("item_at"), F.col("words").alias("item_words"))
+    tests = _seed_rows(items, 2 * OVERLAP, list(range(1, OVERLAP + 1)), None)
+    tests = tests.select(F.col("id").alias("item_id"), "seed", (F.col("at") - F.col("first")).alias("item_at"), F.col("words").alias("item_words"))
     lengths = [n for (n,) in tests.select(F.least(F.size("item_words"), F.lit(OVERLAP))).distinct().collect()] or [OVERLAP]
     hits = _seed_rows(docs.select(docs[id].alias("id"), docs[text].alias("text")), 2 * OVERLAP, lengths, build_filter(tests, "seed"))
     joined = hits.join(tests, "seed").select("id", "item_id", "at", "first", "words", "item_at", "item_words")

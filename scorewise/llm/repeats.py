@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorewise.llm.filters import build_filter, may_contain
-from scorewise.llm.texts import extended, hashes, mix, parts, short_batches, spans_of, text_bytes
+from scorewise.llm.texts import extended, hashes, mix, parts, release_memory, short_batches, spans_of, text_bytes
 from scorewise.sources.tables import read_table
 
 #: Longest symbol after each round of pairs; a round adds the length before it to the margin.
@@ -135,6 +135,7 @@ def repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
         for batch in parts(batches, "text"):
             found, n = np.unique(phrases(*_words_of(batch), window)[3], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["name", "n"])
+        release_memory()
 
     def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in parts(batches, "text"):
@@ -146,6 +147,7 @@ def repeated_windows(keyed: DataFrame, window: int) -> DataFrame:
                 [batch.column("key").take(pa.array(text_of := np.searchsorted(starts, first, side="right") - 1)), pa.array((first - starts[text_of]).astype(np.int32)), pa.array(names.view(np.int64)), pa.array(n)],
                 names=["key", "start", "hash", "n"],
             )
+        release_memory()
 
     counted = keyed.select("text").mapInArrow(name, "name long, n long").groupBy("name").agg(F.sum("n").alias("n"))
     shared = spark.sparkContext.broadcast(build_filter(counted.where("n > 1"), "name"))
@@ -193,6 +195,7 @@ def without_repeats(docs: DataFrame, text: str = "text", id: str = "doc_id", win
                 removed.append(gone)
             columns = [pa.array(texts, pa.binary()).cast(pa.string()) if c == text else batch.column(c) for c in kept]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(totals, pa.int64()), pa.array(removed, pa.int64())], names=[*kept, "n_words", "n_removed"])
+        release_memory()
 
     schema = extended(joined.drop("__starts").schema, "n_words long, n_removed long")
     return joined.mapInArrow(cut, schema)

@@ -7,6 +7,7 @@ null text counts as an empty one.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -75,15 +76,24 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(33))
 
 
+def release_memory() -> None:
+    """Hand back to the system what a task has freed. Spark keeps idle Python workers, and they would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def extended(schema: StructType, more: str) -> StructType:
     """``schema`` followed by the columns written in ``more``."""
     return StructType([*schema.fields, *_parse_datatype_string(more).fields])
 
 
-def with_columns(docs: DataFrame, text: str, schema: str, compute: Compute, size: int = 2 << 20) -> DataFrame:
+def with_columns(docs: DataFrame, text: str, schema: str, compute: Compute, size: int = 2 << 20, done: Callable[[], None] = lambda: None) -> DataFrame:
     """``docs`` plus the columns of ``schema``, computed from column ``text``, ``size`` bytes at a time.
 
-    Input columns that bear a new column's name are replaced. Nothing is shuffled.
+    Input columns that bear a new column's name are replaced. Nothing is
+    shuffled. ``done`` is called when a task has no more rows.
     """
     short_batches(docs.sparkSession)
     new = _parse_datatype_string(schema)
@@ -95,6 +105,8 @@ def with_columns(docs: DataFrame, text: str, schema: str, compute: Compute, size
         for batch in parts(batches, "__text", size):
             columns = compute(text_bytes(batch.column(len(kept))))
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(kept)], *columns], names=[*kept, *new.names])
+        done()
+        release_memory()
 
     return source.mapInArrow(run, result)
 

@@ -6,8 +6,12 @@ the columns they came with. ``run`` writes every stage's result to the shared
 checkpoint folder and reads it back for the next one, so a lost executor never
 costs more than one stage.
 
-Texts and columns may be null and rows may repeat: rows are told apart by a
-hash of id and text, and of rows equal in both one stays.
+Documents need the columns ``doc_id`` and ``text``, and ``lang`` to learn
+languages from; all others pass through unchanged, whatever their names, but
+``n_chars`` follows the text. Texts and columns may be null and rows may
+repeat: rows are told apart by a hash of id and text, and of rows equal in both
+one stays. Without any known language, only texts without a letter are
+rejected. No documents give no rows.
 """
 
 from __future__ import annotations
@@ -22,16 +26,27 @@ from scorewise.sources.tables import read_table
 from scorewise.workspace import new_folder
 
 KEY = "__row"
+OTHERS = "__others"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
     return docs.withColumn(KEY, F.xxhash64("doc_id", "text"))
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns but the text in one, so that none clashes with those an operator adds."""
+    return docs.select(F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias(OTHERS), "text")
+
+
+def _together(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns that ``_apart`` put together, in their own order."""
+    return rows.select(*[c if c == "text" else F.col(OTHERS)[c].alias(c) for c in columns])
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents without letters and those in none of the learned languages."""
     model = language.train(docs)
-    return language.with_language(docs, model).where(~F.col("rejected")).select(*docs.columns)
+    return _together(language.with_language(_apart(docs), model).where(~F.col("rejected")), docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -46,8 +61,9 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages of 35 words or more that occur elsewhere; documents left without a word go."""
-    found = repeats.without_repeats(docs, respace=False).where("n_removed = 0 OR n_removed < n_words")
-    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    found = repeats.without_repeats(_apart(docs), id=f"{OTHERS}.doc_id", respace=False).where("n_removed = 0 OR n_removed < n_words")
+    cut = _together(found, docs.columns)
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cut
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

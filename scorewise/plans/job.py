@@ -29,7 +29,8 @@ from scorewise.plans.reports import latest_report_files, report_lines
 from scorewise.schemas import ENRICHED_BANK_DATA
 from scorewise.sources import fs
 from scorewise.sources.csv import read_csv, write_csv
-from scorewise.sources.json_tree import list_landed_files, read_accounts, read_reports
+from scorewise.sources.documents import parse_accounts, parse_reports
+from scorewise.sources.json_tree import list_landed_files, text_lines
 from scorewise.sources.tables import Tables, load_tables
 from scorewise.workspace import new_folder
 
@@ -144,18 +145,33 @@ def run_over_tables(tables: Tables, output: str) -> None:
     write_insights(compute_insights(tables), output)
 
 
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Parsed documents as a Parquet table, so that no text is parsed once per result."""
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def run_over_documents(account_lines: DataFrame, report_lines: DataFrame, landed_files: DataFrame, output: str) -> None:
+    """The job over documents that arrive as lines of JSON text in tables.
+
+    ``account_lines``: ``value``, ``source_path``; ``report_lines`` also has
+    ``file_modified_at``. ``landed_files`` lists the files they came from,
+    those without a line too.
+    """
+    fs.require_folders(landed_files.sparkSession, output)
+    accounts, reports = _stored(parse_accounts(account_lines), "accounts"), _stored(parse_reports(report_lines), "reports")
+    run_over_tables(Tables(accounts, reports, landed_files), output)
+
+
 def insights_job(spark: SparkSession, accounts_root: str, reports_root: str, output: str) -> None:
     """The job over landed JSON trees; every location must be an existing folder.
 
     Checked before anything is read or written.
     """
     fs.require_folders(spark, accounts_root, reports_root, output)
-    tables = Tables(
-        accounts=read_accounts(spark, accounts_root),
-        reports=read_reports(spark, reports_root),
-        landed_files=list_landed_files(spark, accounts_root, reports_root),
-    )
-    write_insights(compute_insights(tables), output)
+    listing = _stored(list_landed_files(spark, accounts_root, reports_root), "listing")
+    run_over_documents(text_lines(spark.read, accounts_root, "accounts"), text_lines(spark.read, reports_root, "reports"), listing, output)
 
 
 def run_insights_job(spark: SparkSession, root: str) -> DataFrame:

@@ -46,6 +46,18 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, without a slash at its end."""
+    fs, p = _fs_and_path(spark, path)
+    return fs.makeQualified(p).toString().rstrip("/")
+
+
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path``."""
+    fs, p = _fs_and_path(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+
+
 def require_folders(spark: SparkSession, *paths: str) -> None:
     """Raise ``FileNotFoundError`` naming the first path that is not an existing folder."""
     for path in paths:

@@ -7,21 +7,28 @@ tables: paths are spelled ``accounts/...`` and ``reports/...`` below their
 roots and times are UTC wall clock, so every analysis runs unchanged on a
 freshly landed tree or on a Parquet copy of one.
 
-Only names ending in ``.json`` (case counts) are read, at any depth. Spark's
-file index skips hidden names (``.x.crc``) and names starting with ``_``. A
-malformed line becomes a row whose ``corrupt_record`` holds the raw text.
+Only names ending in ``.json`` (case counts) are read, at any depth; names that
+start with ``.`` or ``_`` are listed but not read. Documents may use the
+library's field names or those of the systems that write them (see
+``documents``). A malformed line becomes a row whose ``corrupt_record`` holds
+the raw text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
 from scorewise.functions.times import utc_wall_clock
-from scorewise.schemas import ACCOUNT_DOCUMENT, CORRUPT_RECORD, REPORT_DOCUMENT
+from scorewise.sources import fs
+from scorewise.sources.documents import parse_accounts, parse_reports
+from scorewise.sources.listing import list_tree
+from scorewise.sources.store import open_store
 
 
 def below_root(path: Column, root: str, tree_name: str) -> Column:
@@ -37,51 +44,53 @@ def decoded_uri(uri: Column) -> Column:
     return F.url_decode(F.regexp_replace(uri, r"\+", "%2B"))
 
 
-def _documents(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """One row per line that isn't blank, parsed into ``document``."""
-    lines = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").text(root)
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT_RECORD}
-    return lines.where(F.trim("value") != "").withColumn("document", F.from_json("value", schema, options))
-
-
-def _parsed_or_null(schema: StructType) -> list[Column]:
-    """The document's fields; a malformed line keeps only its raw text, never half of its values."""
-    corrupt = F.col(f"document.{CORRUPT_RECORD}")
-    fields = [n for n in schema.fieldNames() if n != CORRUPT_RECORD]
-    return [*(F.when(corrupt.isNull(), F.col(f"document.{n}")).alias(n) for n in fields), corrupt.alias(CORRUPT_RECORD)]
+def text_lines(reader: DataFrameReader | DataStreamReader, root: str, tree_name: str) -> DataFrame:
+    """Lines of every ``.json`` file under ``root``: ``value``, ``source_path``, ``file_modified_at``."""
+    lines = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").text(root)
+    return lines.select(
+        "value",
+        below_root(decoded_uri(F.col("_metadata.file_path")), root, tree_name).alias("source_path"),
+        utc_wall_clock(F.col("_metadata.file_modification_time")).alias("file_modified_at"),
+    )
 
 
 def read_reports(spark: SparkSession, root: str) -> DataFrame:
     """Report lines under ``root`` with ``source_path`` and ``file_modified_at``."""
-    df = _documents(spark, root, REPORT_DOCUMENT)
-    return df.select(
-        below_root(decoded_uri(F.col("_metadata.file_path")), root, "reports").alias("source_path"),
-        utc_wall_clock(F.col("_metadata.file_modification_time")).alias("file_modified_at"),
-        *_parsed_or_null(REPORT_DOCUMENT),
-    )
+    return parse_reports(text_lines(spark.read, root, "reports"))
 
 
 def read_accounts(spark: SparkSession, root: str) -> DataFrame:
     """Account document lines under ``root`` with ``source_path``."""
-    df = _documents(spark, root, ACCOUNT_DOCUMENT)
-    return df.select(
-        *_parsed_or_null(ACCOUNT_DOCUMENT),
-        below_root(decoded_uri(F.col("_metadata.file_path")), root, "accounts").alias("source_path"),
-    )
+    return parse_accounts(text_lines(spark.read, root, "accounts").drop("file_modified_at"))
 
 
-def _listing(spark: SparkSession, root: str, tree_name: str) -> DataFrame:
-    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    return df.select(
-        below_root(F.col("path"), root, tree_name).alias("path"),
-        F.col("length").alias("size_bytes"),
-        utc_wall_clock(F.col("modificationTime")).alias("modified_at"),
-    )
+def read_latest_reports(spark: SparkSession, root: str, latest: DataFrame) -> DataFrame:
+    """Report lines of the files named in ``latest`` (``source_path``); no other file is opened.
 
+    Tasks open the files themselves, each a share of the paths, so the work
+    follows the number of accounts, not the length of their history.
+    """
+    root = fs.qualified(spark, root)
+    read = latest.select("source_path").mapInArrow(_lines_of(root), "source_path string, file_modified long, value string")
+    return parse_reports(read.select("value", "source_path", utc_wall_clock(F.timestamp_micros("file_modified")).alias("file_modified_at")))
 
-def list_landed_files(spark: SparkSession, accounts_root: str, reports_root: str) -> DataFrame:
-    """Listing of every visible file of both trees: path, size_bytes, modified_at.
 
-    File contents are never selected, so the scan reads file metadata only.
-    """
-    return _listing(spark, accounts_root, "accounts").unionByName(_listing(spark, reports_root, "reports"))
+def _lines_of(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Lines of the files below ``root`` that a column of paths names, one file at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = open_store(root)
+        for path in (p for batch in batches for p in batch.column(0).to_pylist()):
+            name = f"{folder.rstrip('/')}/{path.split('/', 1)[1]}"
+            modified = store.get_file_info(name).mtime_ns // 1000
+            with store.open_input_stream(name) as file:
+                lines = file.read().decode("utf-8", "replace").splitlines()
+            if lines:
+                yield pa.RecordBatch.from_pydict({"source_path": [path] * len(lines), "file_modified": [modified] * len(lines), "value": lines})
+
+    return run
+
+
+def list_landed_files(spark: SparkSession, accounts_root: str, reports_root: str) -> DataFrame:
+    """Listing of every file of both trees, empty and hidden ones too: path, size_bytes, modified_at."""
+    return list_tree(spark, accounts_root, "accounts").unionByName(list_tree(spark, reports_root, "reports"))

@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from scorewise.functions.times import utc_wall_clock
-from scorewise.schemas import ACCOUNT_DOCUMENT, CORRUPT_RECORD, REPORT_DOCUMENT
-from scorewise.sources.json_tree import below_root, decoded_uri
+from scorewise.sources.documents import parse_accounts, parse_reports
+from scorewise.sources.json_tree import below_root, text_lines
 
 
 # Columns of Spark's binaryFile source; a streaming source needs them up front.
@@ -32,36 +33,16 @@ _BINARY_FILE = StructType(
 )
 
 
-def _json_stream(spark: SparkSession, root: str, schema: StructType, max_files: int | None) -> DataFrame:
-    reader = (
-        spark.readStream.schema(schema)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT_RECORD)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.json")
-    )
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.json(root)
+def _stream_reader(spark: SparkSession, max_files: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", max_files) if max_files else spark.readStream
 
 
 def json_report_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    df = _json_stream(spark, root, REPORT_DOCUMENT, max_files_per_trigger)
-    return df.select(
-        below_root(decoded_uri(F.col("_metadata.file_path")), root, "reports").alias("source_path"),
-        utc_wall_clock(F.col("_metadata.file_modification_time")).alias("file_modified_at"),
-        "user_uuid",
-        "report",
-        CORRUPT_RECORD,
-    )
+    return parse_reports(text_lines(_stream_reader(spark, max_files_per_trigger), root, "reports"))
 
 
 def json_account_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    df = _json_stream(spark, root, ACCOUNT_DOCUMENT, max_files_per_trigger)
-    return df.select(
-        *ACCOUNT_DOCUMENT.fieldNames(),
-        below_root(decoded_uri(F.col("_metadata.file_path")), root, "accounts").alias("source_path"),
-    )
+    return parse_accounts(text_lines(_stream_reader(spark, max_files_per_trigger), root, "accounts").drop("file_modified_at"))
 
 
 def landing_listing_stream(

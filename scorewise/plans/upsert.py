@@ -6,8 +6,8 @@ names above unnumbered ones, ties to the smallest path. Landing order plays
 no part, so a file landing late never displaces a newer one.
 
 Storage is a change log: every merge writes the account keys whose latest file
-it improved, in a numbered folder ``merges/merge=<n>`` with a sub-folder per
-landing day. The table is the best row per key over the whole log. A merge
+it improved, with their landing day, in a numbered folder ``merges/merge=<n>``.
+The table is the best row per key over the whole log. A merge
 compares with all merges before it, so merging a day again adds only files
 that were missed, and a merge that dies half-way is simply run again.
 
@@ -18,7 +18,9 @@ that were missed, and a merge that dies half-way is simply run again.
 
 ``compact`` folds the log into ``base-merge=<n>``, named for the last merge it
 covers, with one row per key. Readers take the newest base and all later
-merges, whatever days those are for.
+merges, whatever days those are for. A merge compacts the log first once it has
+``MERGES_KEPT`` merges beyond the base, so a merge reads as many folders after
+years as after a month.
 """
 
 from __future__ import annotations
@@ -43,6 +45,8 @@ LATEST_FILE_SCHEMA = StructType(
         StructField("landed_at", TimestampNTZType()),
     ]
 )
+#: Merges since the last base after which the next one compacts the log.
+MERGES_KEPT = 30
 _LOG_SCHEMA = StructType([*LATEST_FILE_SCHEMA.fields, StructField("day", DateType())])
 
 
@@ -61,21 +65,21 @@ def _order() -> F.Column:
 
 
 class LatestFileTable:
-    """Latest report file per account key, kept as a day-partitioned change log."""
+    """Latest report file per account key, kept as a change log."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _complete(self, folder: str, prefix: str) -> list[int]:
-        """Numbers of the finished folders ``<prefix><n>`` under ``folder``, in order."""
-        names = [n for n in fs.child_names(self.spark, folder) if n.startswith(prefix)]
-        return sorted(int(n.removeprefix(prefix)) for n in names if fs.exists(self.spark, f"{folder}/{n}/_SUCCESS"))
+    def _complete(self, folder: str, prefix: str, after: int = 0) -> list[int]:
+        """Numbers over ``after`` of the finished folders ``<prefix><n>`` under ``folder``, in order."""
+        numbers = [int(n.removeprefix(prefix)) for n in fs.child_names(self.spark, folder) if n.startswith(prefix)]
+        return sorted(n for n in numbers if n > after and fs.exists(self.spark, f"{folder}/{prefix}{n}/_SUCCESS"))
 
     def _merges(self) -> tuple[int, list[int]]:
         """The last merge the newest base covers (0 without a base) and the finished ones after it."""
         base = max(self._complete(self.path, "base-merge="), default=0)
-        return base, [n for n in self._complete(f"{self.path}/merges", "merge=") if n > base]
+        return base, self._complete(f"{self.path}/merges", "merge=", after=base)
 
     def log(self) -> DataFrame:
         """Change rows (LATEST_FILE_SCHEMA plus ``day``): the newest base and the merges after it."""
@@ -84,16 +88,14 @@ class LatestFileTable:
         if base:
             rows = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.path}/base-merge={base}")
         if merges:
-            schema = StructType([*_LOG_SCHEMA.fields, StructField("merge", LongType())])
-            later = self.spark.read.schema(schema).parquet(f"{self.path}/merges")
-            rows = rows.unionByName(later.where(F.col("merge").isin(merges)).drop("merge"))
+            rows = rows.unionByName(self.spark.read.schema(_LOG_SCHEMA).parquet(*[f"{self.path}/merges/merge={n}" for n in merges]))
         return rows
 
     def _add(self, changes: DataFrame) -> None:
-        """Write ``changes`` (rows of the log) as the next merge, one folder per landing day."""
+        """Write ``changes`` (rows of the log) as the next merge."""
         base, merges = self._merges()
         number = max([base, *merges]) + 1
-        changes.repartition("day").write.mode("overwrite").partitionBy("day").parquet(f"{self.path}/merges/merge={number}")
+        changes.write.mode("overwrite").parquet(f"{self.path}/merges/merge={number}")
 
     def compact(self) -> None:
         """Fold the log into one base folder holding each key's best row."""
@@ -117,6 +119,8 @@ class LatestFileTable:
 
     def merge_day(self, listed_files: DataFrame, day: dt.date) -> None:
         """Merge the report files listed as landing on ``day`` (UTC)."""
+        if len(self._merges()[1]) >= MERGES_KEPT:
+            self.compact()
         start = F.lit(day).cast("timestamp_ntz")
         landed = listed_files.where((F.col("modified_at") >= start) & (F.col("modified_at") < start + F.expr("INTERVAL 1 DAY")))
         day_best = latest_per_key(_candidates(landed), "account_key", "report_number", "source_path", carry=["landed_at"])

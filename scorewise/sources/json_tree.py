@@ -72,7 +72,7 @@ def read_latest_reports(spark: SparkSession, root: str, latest: DataFrame) -> Da
     """
     root = fs.qualified(spark, root)
     read = latest.select("source_path").mapInArrow(_lines_of(root), "source_path string, file_modified long, value string")
-    return parse_reports(read.select("value", "source_path", utc_wall_clock(F.timestamp_micros("file_modified")).alias("file_modified_at")))
+    return parse_reports(read.select("value", "source_path", utc_wall_clock(F.timestamp_millis("file_modified")).alias("file_modified_at")))
 
 
 def _lines_of(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -82,7 +82,7 @@ def _lines_of(root: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         store, folder = open_store(root)
         for path in (p for batch in batches for p in batch.column(0).to_pylist()):
             name = f"{folder.rstrip('/')}/{path.split('/', 1)[1]}"
-            modified = store.get_file_info(name).mtime_ns // 1000
+            modified = store.get_file_info(name).mtime_ns // 1_000_000
             with store.open_input_stream(name) as file:
                 lines = file.read().decode("utf-8", "replace").splitlines()
             if lines:

@@ -39,7 +39,7 @@ def _files_below(folders: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     columns = {
                         "path": [f.path[len(root) :].lstrip("/") for f in some],
                         "size_bytes": [f.size for f in some],
-                        "modified": [f.mtime_ns // 1000 for f in some],
+                        "modified": [f.mtime_ns // 1_000_000 for f in some],
                     }
                     prefix = [row["below"]] * len(some)
                     yield pa.RecordBatch.from_pydict({"below": prefix, **columns})
@@ -52,4 +52,4 @@ def list_tree(spark: SparkSession, root: str, tree_name: str) -> DataFrame:
     rows = spark.createDataFrame([(root, f"{tree_name}/", False), *folders], "folder string, below string, deep boolean")
     tasks = min(len(folders) + 1, 4 * spark.sparkContext.defaultParallelism)
     found = rows.repartition(tasks).mapInArrow(_files_below, "below string, path string, size_bytes long, modified long")
-    return found.select(F.concat("below", "path").alias("path"), "size_bytes", utc_wall_clock(F.timestamp_micros("modified")).alias("modified_at"))
+    return found.select(F.concat("below", "path").alias("path"), "size_bytes", utc_wall_clock(F.timestamp_millis("modified")).alias("modified_at"))

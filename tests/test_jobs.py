@@ -213,3 +213,30 @@ def test_compacting_the_latest_file_table_keeps_it_and_later_merges(spark, scrat
         table.merge_day(listing, day)
     table.merge_day(listing, days[1])
     assert rows(table.read().drop("landed_at")) == rows(latest_report_files(listing))
+
+
+def test_daily_merges_compact_the_log_now_and_then(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upsert, "MERGES_KEPT", 2)
+    t = Tree()
+    for day in range(5):
+        t.add(f"reports/d{day}/a/{day}.json", [report_doc("a", ["1"])], minutes=60 * 24 * day)
+    listing = t.tables(spark).landed_files
+    table = upsert.LatestFileTable(spark, os.path.join(scratch, "t"))
+    for day in range(5):
+        table.merge_day(listing, dt.date(2019, 1, 1) + dt.timedelta(days=day))
+    assert table._merges() == (4, [5])
+    assert [r.source_path for r in table.read().collect()] == ["reports/d4/a/4.json"]
+
+
+def test_diff_with_an_earlier_state(spark):
+    from scorewise.plans.roundtrip import enriched_before
+
+    t = Tree()
+    for uuid in "ab":
+        t.add(f"accounts/d/{uuid}.json", [account_doc(uuid, "STUDENT", "B")])
+        t.add(f"reports/d0/{uuid}/1.json", [report_doc(uuid, ["1"], "1", "10")])
+    t.add("reports/d9/a/2.json", [report_doc("a", ["1"], "2", "20")], minutes=60 * 24 * 9)
+    tables = t.tables(spark)
+    today = insights.enriched_bank_data(tables.accounts, tables.reports, tables.landed_files)
+    assert tuple(diff_counts(today, enriched_before(tables, 3)).first()) == (2, 2, 1, 1)
+    assert tuple(diff_counts(today, enriched_before(tables, 0)).first()) == (2, 2, 0, 0)

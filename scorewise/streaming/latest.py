@@ -28,7 +28,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
@@ -48,7 +48,6 @@ CHANGE_SCHEMA = StructType(
     [
         StructField("account_key", StringType()),
         StructField("source_path", StringType()),
-        StructField("report_number", LongType()),
         StructField("version", LongType()),
         StructField("line_index", IntegerType()),
         StructField("user_uuid", StringType()),
@@ -63,8 +62,7 @@ CHANGE_SCHEMA = StructType(
 
 _STATE_SCHEMA = StructType(
     [
-        StructField("unnumbered", IntegerType()),
-        StructField("number", LongType()),
+        StructField("rank", StringType()),
         StructField("path", StringType()),
         StructField("lines", StringType()),
         StructField("version", LongType()),
@@ -96,12 +94,17 @@ def report_events(listing: DataFrame, reports: DataFrame) -> DataFrame:
         "total_outstanding_balance",
         "is_malformed",
     )
-    return files.unionByName(lines)
+    return files.unionByName(lines).withColumn("rank", newness(F.col("report_number"), F.col("source_path")))
 
 
-def _rank(unnumbered: int, number, path: str) -> tuple:
-    """Smaller is newer: numbered first, higher number first, then smaller path."""
-    return (unnumbered, -(number if number is not None else 0), path)
+def newness(number: Column, path: Column) -> Column:
+    """A text that sorts newer files first: numbered ones, higher numbers, then smaller paths.
+
+    It is made by Spark, so that every whole number keeps all its digits;
+    pandas would turn numbers beside missing ones into floats.
+    """
+    below_highest = F.lpad((F.lit(2**63 - 1) - number).cast("string"), 19, "0")
+    return F.concat(F.coalesce(below_highest, F.lit("unnumbered")), F.lit("/"), path)
 
 
 def _line_record(row) -> dict:
@@ -121,25 +124,18 @@ def _all_scores(lines: list[dict]) -> list[float]:
 
 def track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.exists:
-        unnumbered, number, path, lines_text, version = state.get
-        best = _rank(unnumbered, number, path)
+        best, path, lines_text, version = state.get
         lines = json.loads(lines_text)
     else:
-        unnumbered, number, path, best, lines, version = None, None, None, None, [], 0
+        best, path, lines, version = None, None, [], 0
     before_path, before_scores = path, _all_scores(lines)
     changed = False
 
     for pdf in batches:
-        numbers = pdf["report_number"]
-        unnum = numbers.isna().astype(int)
-        neg = -numbers.fillna(0).astype("int64")
-        order = pd.DataFrame({"u": unnum, "n": neg, "p": pdf["source_path"]}).sort_values(["u", "n", "p"])
-        top = order.iloc[0]
-        candidate = (int(top.u), int(top.n), top.p)
+        candidate = pdf["rank"].min()
         if best is None or candidate < best:
             best = candidate
-            unnumbered, path = int(top.u), top.p
-            number = None if unnumbered else int(-top.n)
+            path = candidate.split("/", 1)[1]
             lines = []
             changed = True
         mine = pdf[(pdf["source_path"] == path) & pdf["is_line"]]
@@ -150,14 +146,14 @@ def track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     if not changed:
         return
     version += 1
-    state.update((unnumbered, number, path, json.dumps(lines), version))
+    state.update((best, path, json.dumps(lines), version))
     after_scores = _all_scores(lines)
     removed = before_scores if before_path != path else []
     added = after_scores if before_path != path else after_scores[len(before_scores):]
     account_key = key[0]
     rows = [
         {
-            "account_key": account_key, "source_path": path, "report_number": number, "version": version,
+            "account_key": account_key, "source_path": path, "version": version,
             "line_index": -1,
             "user_uuid": None, "scores": None, "number_of_active_accounts": None,
             "total_outstanding_balance": None, "is_malformed": None,
@@ -167,7 +163,7 @@ def track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     for i, line in enumerate(lines):
         rows.append(
             {
-                "account_key": account_key, "source_path": path, "report_number": number, "version": version,
+                "account_key": account_key, "source_path": path, "version": version,
                 "line_index": i,
                 "user_uuid": line["user_uuid"], "scores": line["scores"],
                 "number_of_active_accounts": line["active"], "total_outstanding_balance": line["balance"],
@@ -175,7 +171,6 @@ def track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
             }
         )
     out = pd.DataFrame(rows, columns=CHANGE_SCHEMA.fieldNames())
-    out["report_number"] = out["report_number"].astype("Int64")
     out["version"] = out["version"].astype("int64")
     out["line_index"] = out["line_index"].astype("int32")
     out["number_of_active_accounts"] = out["number_of_active_accounts"].astype("Int32")

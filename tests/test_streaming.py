@@ -111,6 +111,19 @@ def test_score_ranges_stream(spark, staged):
     assert [tuple(r) for r in holder["job"].read().collect()] == [tuple(r) for r in expected.collect()]
 
 
+def test_long_file_numbers_compare_exactly(spark, tmp_path):
+    tree = Tree()
+    for name, score in (("20190101123456788", "120"), ("20190101123456789", "220"), ("copy", "320")):
+        tree.add(f"reports/d/a/{name}.json", [report_doc("a", [score], "1", "1")])
+    tables = tree.tables(spark)
+    for feed in ("landed_files", "reports"):
+        getattr(tables, feed).coalesce(1).write.parquet(f"{tmp_path}/{feed}/batch-0")
+    job = streams.ScoreRangesStream(spark, f"{tmp_path}/out", f"{tmp_path}/checkpoint", state_partitions=2)
+    listing, reports = (table_stream(spark, f"{tmp_path}/{feed}/batch-*", getattr(tables, feed).schema) for feed in ("landed_files", "reports"))
+    job.start(listing, reports).awaitTermination()
+    assert [r.score_range for r in job.read().where("number_of_elements > 0").collect()] == ["[201-250]"]
+
+
 def test_enriched_stream(spark, staged):
     holder = {}
 

@@ -17,7 +17,6 @@ reads only its own partition.
 from __future__ import annotations
 
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,6 +30,7 @@ from pyspark.sql import functions as F
 
 from scorewise.llm.samples import fold
 from scorewise.llm.texts import extended, gathered, hashes, mix, short_batches, spans_of, text_bytes
+from scorewise.sources.store import open_store
 from scorewise.sources.tables import read_table
 from scorewise.workspace import new_folder
 
@@ -121,7 +121,7 @@ def _sum_up(sent: DataFrame, folder: str) -> None:
 
 def _answers(folder: str, slice_id: int, part: int) -> list[np.ndarray]:
     """The totals for a slice's keys of one part, in key order."""
-    files, root = pafs.FileSystem.from_uri(re.sub("^file:/+", "/", folder))
+    files, root = open_store(folder)
     found = files.get_file_info(pafs.FileSelector(posixpath.join(root, f"slice={slice_id}")))
     tables = [pq.read_table(f.path, filesystem=files, partitioning=None) for f in found if f.path.endswith(".parquet")]
     rows = [r for r in pa.concat_tables(tables).sort_by("bucket").to_pylist() if r["part"] == part]

@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -21,11 +20,11 @@ from datetime import datetime, timezone
 from urllib.parse import quote, unquote
 
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorewise.sources.fs import make_folder
+from scorewise.sources.store import open_store
 from scorewise.sources.tables import read_table
 from scorewise.workspace import new_folder
 
@@ -37,11 +36,6 @@ TASK_BYTES = 128 << 20
 _SCHEMA = "page_id string, url string, record_type string, refers_to string, payload binary, payload_bytes long, payload_digest string"
 
 
-def _open(path: str) -> tuple[pafs.FileSystem, str]:
-    """The file system of a path or URI, and the path within it."""
-    return pafs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
-
-
 def digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -88,7 +82,7 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
     marked = rows.join(same.drop("n"), "digest", "left").select(F.col("id").cast("string").alias("id"), "url", "payload", F.col("first").cast("string").alias("first"), (F.col("first").isNotNull() & ~F.col("id").eqNullSafe(F.col("first"))).alias("revisit"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = _open(folder)
+        files, root = open_store(folder)
         path, length = f"{root}/{uuid.uuid4().hex}.warc.gz", 0
         with files.open_output_stream(path, compression=None) as out:
             for batch in batches:
@@ -169,7 +163,7 @@ def read_archives(files: DataFrame, split_bytes: int = 16 << 20) -> DataFrame:
         names = ["page_id", "url", "record_type", "refers_to", "payload", "payload_bytes", "payload_digest"]
         for batch in batches:
             for row in batch.to_pylist():
-                system, path = _open(row["path"])
+                system, path = open_store(row["path"])
                 with system.open_input_file(path) as file:
                     held, size = [], 0
                     for data in records_of(file, row["start"], row["start"] + split_bytes, row["length"]):

@@ -6,8 +6,8 @@ streaming jobs share every expression with the batch analyses.
 ``table_stream`` reads a folder that receives Parquet files of rows already
 in that shape (for example a compacted copy of the trees).
 
-``max_files_per_trigger`` bounds each micro-batch, which bounds the work a
-single batch can give one task even for the busiest account.
+``max_files_per_trigger`` and, for ``table_stream``, ``max_bytes_per_trigger``
+bound each micro-batch.
 """
 
 from __future__ import annotations
@@ -61,10 +61,16 @@ def landing_listing_stream(
 
 
 def table_stream(
-    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = 1
+    spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: str | None = None,
 ) -> DataFrame:
-    """Rows of Parquet files arriving in the folders matched by ``path``."""
+    """Rows of Parquet files arriving in the folders matched by ``path``.
+
+    Spark takes one of the two bounds, not both; without one, a batch takes all files that have arrived.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.parquet(path)

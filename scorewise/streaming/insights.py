@@ -11,14 +11,10 @@ current result.
 * ``EmploymentCountStream``: running account counts per status.
 * ``LatestFileStream``: per account key the best report file so far, a
   streaming aggregation keyed by account whose updates go to a change log.
-* ``ScoreRangesStream``: the latest-score histogram. The per-account tracker
-  (``scorewise.streaming.latest``) says which scores left and joined the
-  latest lines; those deltas update running counts per range.
-* ``EnrichedBankDataStream``: accounts beside their latest bank totals. The
-  tracker's versioned latest lines are joined to the account stream in a
-  second, stream-stream join query; each pair is tagged with the version of
-  the lines it came from, and reading keeps each key's current version, so
-  rows of a superseded file leave.
+* ``ScoreRangesStream`` and ``EnrichedBankDataStream``: every listed file, report
+  line and account row goes into a log that drops the lines of outranked
+  report files (see ``scorewise.streaming.latest``). The histogram and the
+  enriched rows are read from that log, so a reader always sees whole batches.
 """
 
 from __future__ import annotations
@@ -26,16 +22,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from scorewise.functions.ranges import range_index
-from scorewise.operators.histogram import dense_from_counts
+from scorewise.operators.histogram import dense_histogram
 from scorewise.operators.latest import latest_per_key
-from scorewise.plans.insights import RANGE_WIDTH, account_rows, employment_counts
+from scorewise.plans.insights import RANGE_WIDTH, account_rows, employment_counts, enrich_rows
 from scorewise.plans.reports import report_files, scores_of
 from scorewise.schemas import ENRICHED_BANK_DATA
-from scorewise.sources import fs
-from scorewise.streaming.latest import latest_changes, report_events
+from scorewise.streaming.latest import LatestLinesLog, landing_events
 from scorewise.streaming.sinks import ChangeLogSink, SnapshotSink
 
 
@@ -120,153 +114,45 @@ class LatestFileStream:
         return self.sink.read()
 
 
-_COUNTS = StructType(
-    [StructField("range_index", LongType()), StructField("number_of_elements", LongType())]
-)
+class _LatestLinesStream:
+    """One query that puts landing events into a log, each batch exactly once."""
 
+    def __init__(self, spark: SparkSession, output: str, checkpoint: str, compact_every: int | None = 50):
+        self.log = LatestLinesLog(spark, output, compact_every)
+        self.checkpoint = checkpoint
 
-class ScoreRangesStream:
-    """Latest-score histogram kept as running counts per range.
+    def _follow(self, events: DataFrame, available_now: bool) -> StreamingQuery:
+        return _start(events, "append", self.log.write, self.checkpoint, available_now, None)
 
-    Each micro-batch adds its deltas to the previous batch's counts and
-    writes the sum as its own snapshot, so a batch costs the number of
-    ranges, however long the stream has run; a replayed batch recomputes
-    the same snapshot from the same inputs.
-    """
+
+class ScoreRangesStream(_LatestLinesStream):
+    """The score histogram over every account's latest report file."""
 
     def __init__(
-        self, spark: SparkSession, output: str, checkpoint: str, width: int = RANGE_WIDTH,
-        state_partitions: int | None = None,
+        self, spark: SparkSession, output: str, checkpoint: str, width: int = RANGE_WIDTH, compact_every: int | None = 50
     ):
-        self.counts = SnapshotSink(spark, f"{output}/counts", _COUNTS)
-        self.checkpoint = checkpoint
+        super().__init__(spark, output, checkpoint, compact_every)
         self.width = width
-        self.state_partitions = state_partitions
 
     def start(self, listing: DataFrame, reports: DataFrame, available_now: bool = True) -> StreamingQuery:
-        changes = latest_changes(report_events(listing, reports))
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            markers = batch.where(F.col("line_index") == -1)
-            moved = markers.select(F.explode("removed_scores").alias("score"), F.lit(-1).alias("d")).unionByName(
-                markers.select(F.explode("added_scores").alias("score"), F.lit(1).alias("d"))
-            )
-            deltas = moved.select(
-                range_index(F.col("score"), self.width).alias("range_index"), F.col("d").cast("bigint").alias("number_of_elements")
-            ).where(F.col("range_index").isNotNull())
-            running = (
-                self.counts.read(before=batch_id)
-                .unionByName(deltas)
-                .groupBy("range_index")
-                .agg(F.sum("number_of_elements").alias("number_of_elements"))
-                .where(F.col("number_of_elements") != 0)
-            )
-            self.counts.write(running, batch_id)
-
-        return _start(changes, "update", handle, self.checkpoint, available_now, self.state_partitions)
+        return self._follow(landing_events(listing, reports), available_now)
 
     def read(self) -> DataFrame:
-        return dense_from_counts(self.counts.read(), self.width)
-
+        return dense_histogram(self.log.latest_lines().select(F.explode("scores").alias("score")), "score", self.width)
 
-_LINE_VERSIONS = StructType(
-    [
-        StructField("account_key", StringType()),
-        StructField("version", LongType()),
-        StructField("line_index", IntegerType()),
-        StructField("user_uuid", StringType()),
-        StructField("number_of_active_accounts", IntegerType()),
-        StructField("total_outstanding_balance", DoubleType()),
-        StructField("is_malformed", BooleanType()),
-    ]
-)
 
+class EnrichedBankDataStream(_LatestLinesStream):
+    """Accounts beside the bank totals of their latest report file.
 
-class _Chain:
-    """Two queries where the second reads what the first writes.
-
-    With an available-now trigger the second starts once the first has
-    finished, so it sees all of the first one's output; otherwise both run
-    side by side and the second follows the first's folder as files land.
-    """
-
-    def __init__(self, first: StreamingQuery, start_second, available_now: bool):
-        self.first, self._start_second = first, start_second
-        self.second = None if available_now else start_second()
-
-    def awaitTermination(self) -> None:
-        self.first.awaitTermination()
-        if self.second is None:
-            self.second = self._start_second()
-        self.second.awaitTermination()
-
-    def stop(self) -> None:
-        self.first.stop()
-        if self.second is not None:
-            self.second.stop()
-
-
-class EnrichedBankDataStream:
-    """Accounts beside their latest bank totals, as two exactly-once queries.
-
-    The tracker query writes each account key's versioned latest lines to
-    ``<output>/line_versions`` through Spark's file sink. The join query
-    follows that folder as a stream and joins it, on ``uuid = user_uuid``,
-    with the account stream: a stream-stream inner join whose state store
-    keeps both sides by key, so a batch costs lookups for its own keys. Its
-    pairs, tagged with the line version, go to ``<output>/pairs``. Reading
-    keeps the pairs of each key's highest version, so rows of a superseded
-    latest file leave the result. Both sides' state grows with accounts and
-    line versions, not with time.
+    An account's rows change in the batch that brings its newer file. Where a
+    file is listed in one batch and its lines arrive in a later one, the
+    account has no rows in between, as with an empty file.
     """
 
-    def __init__(self, spark: SparkSession, output: str, checkpoint: str, state_partitions: int | None = None):
-        self.spark = spark
-        self.versions = f"{output}/line_versions"
-        self.pairs = f"{output}/pairs"
-        self.checkpoint = checkpoint
-        self.state_partitions = state_partitions
-
-    def _sink(self, stream: DataFrame, path: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-        writer = (
-            stream.writeStream.format("parquet").outputMode("append")
-            .option("path", path).option("checkpointLocation", checkpoint)
-        )
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        if self.state_partitions is None:
-            return writer.start()
-        key = "spark.sql.shuffle.partitions"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, str(self.state_partitions))
-        try:
-            return writer.start()
-        finally:
-            self.spark.conf.set(key, previous)
-
-    def start(self, listing: DataFrame, reports: DataFrame, accounts: DataFrame, available_now: bool = True) -> _Chain:
-        changes = latest_changes(report_events(listing, reports), "append").select(*_LINE_VERSIONS.fieldNames())
-        tracker = self._sink(changes, self.versions, f"{self.checkpoint}/tracker", available_now)
-
-        def start_join() -> StreamingQuery:
-            versions = self.spark.readStream.schema(_LINE_VERSIONS).parquet(self.versions)
-            usable = versions.where((F.col("line_index") >= 0) & ~F.col("is_malformed"))
-            rows = account_rows(accounts)
-            pairs = rows.join(usable, rows["uuid"] == usable["user_uuid"], "inner").select(
-                "account_key", "version", "user_uuid", "employment_status", "bank_name",
-                "number_of_active_accounts", "total_outstanding_balance",
-            )
-            return self._sink(pairs, self.pairs, f"{self.checkpoint}/join", available_now)
-
-        return _Chain(tracker, start_join, available_now)
+    def start(
+        self, listing: DataFrame, reports: DataFrame, accounts: DataFrame, available_now: bool = True
+    ) -> StreamingQuery:
+        return self._follow(landing_events(listing, reports, accounts), available_now)
 
     def read(self) -> DataFrame:
-        if not fs.exists(self.spark, self.versions):
-            return self.spark.createDataFrame([], ENRICHED_BANK_DATA)
-        current = (
-            self.spark.read.schema(_LINE_VERSIONS).parquet(self.versions)
-            .groupBy("account_key").agg(F.max("version").alias("version"))
-        )
-        if not fs.exists(self.spark, self.pairs):
-            return self.spark.createDataFrame([], ENRICHED_BANK_DATA)
-        pairs = self.spark.read.parquet(self.pairs)
-        return pairs.join(current, ["account_key", "version"], "left_semi").select(*ENRICHED_BANK_DATA.fieldNames())
+        return enrich_rows(self.log.accounts(), self.log.latest_lines()).select(*ENRICHED_BANK_DATA.fieldNames())

@@ -1,36 +1,21 @@
-"""Per-account tracking of the latest report file as files land in any order.
-
-Two kinds of events arrive for an account key: a listing event when a report
-file lands (empty files included) and a line event for each line read from
-it. The tracker keeps, per key, the best file seen so far (highest whole
-number, unnumbered last, ties to the smallest path) and the lines seen for
-that file. A better file resets the lines; a line of the current best file
-is added; anything older is ignored. The final state therefore does not
-depend on arrival order, and a late, lower-numbered file changes nothing.
-
-The state lives in Spark's state store through ``applyInPandasWithState``
-and is checkpointed with the query. Each key's events are processed a
-pandas batch at a time, keeping only the lines of the current best file,
-so memory per key is bounded by one file's lines.
-
-For every key that changed in a micro-batch the tracker emits one marker
-row (``line_index`` = -1) carrying the readable scores that left and joined
-the key's latest lines, then one row per current line. Each change of a key
-gets the next ``version`` number of that key, so the rows of a key's
-highest version are its current latest lines.
+"""The lines of every account's latest report file, kept as files land in any order.
+
+A listing event arrives when a report file lands (empty files included) and a
+line event for each line read from it. Both go, as they come, into one log.
+The latest file of an account is the least of its listed files in version
+order, which Spark combines before it shuffles, and its lines are found by
+file path, so even the busiest account is spread over many tasks.
+
+A file that a newer one outranks can never become the latest again. When the
+log is folded, its lines are dropped, so the log holds one file's lines per
+account plus the batches since the last folding, however long the history is.
+Lines read before their file is listed are kept until it is.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
@@ -42,152 +27,78 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from scorewise.operators.latest import latest_per_key, version_order
+from scorewise.plans.insights import account_rows
 from scorewise.plans.reports import report_files, report_lines
+from scorewise.streaming.sinks import LogSink
+
+FILE, LINE, ACCOUNT = "file", "line", "account"
 
-CHANGE_SCHEMA = StructType(
+EVENTS = StructType(
     [
+        StructField("event", StringType()),
         StructField("account_key", StringType()),
         StructField("source_path", StringType()),
-        StructField("version", LongType()),
-        StructField("line_index", IntegerType()),
+        StructField("report_number", LongType()),
         StructField("user_uuid", StringType()),
         StructField("scores", ArrayType(DoubleType())),
         StructField("number_of_active_accounts", IntegerType()),
         StructField("total_outstanding_balance", DoubleType()),
         StructField("is_malformed", BooleanType()),
-        StructField("removed_scores", ArrayType(DoubleType())),
-        StructField("added_scores", ArrayType(DoubleType())),
+        StructField("uuid", StringType()),
+        StructField("employment_status", StringType()),
+        StructField("bank_name", StringType()),
     ]
 )
 
-_STATE_SCHEMA = StructType(
-    [
-        StructField("rank", StringType()),
-        StructField("path", StringType()),
-        StructField("lines", StringType()),
-        StructField("version", LongType()),
+
+def landing_events(listing: DataFrame, reports: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
+    """Listed report files, report lines and (if given) account rows in one streaming frame."""
+    files = report_files(listing).withColumnRenamed("path", "source_path").withColumn("event", F.lit(FILE))
+    parts = [files, report_lines(reports).withColumn("event", F.lit(LINE))]
+    if accounts is not None:
+        parts.append(account_rows(accounts).withColumn("event", F.lit(ACCOUNT)))
+    shaped = [
+        part.select(*[(F.col(f.name) if f.name in part.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in EVENTS])
+        for part in parts
     ]
-)
+    events = shaped[0]
+    for part in shaped[1:]:
+        events = events.unionByName(part)
+    return events
 
 
-def report_events(listing: DataFrame, reports: DataFrame) -> DataFrame:
-    """Listing events and line events of report files in one (streaming) frame."""
-    files = report_files(listing).select(
-        "account_key",
-        F.col("path").alias("source_path"),
-        "report_number",
-        F.lit(False).alias("is_line"),
-        F.lit(None).cast("string").alias("user_uuid"),
-        F.lit(None).cast("array<double>").alias("scores"),
-        F.lit(None).cast("int").alias("number_of_active_accounts"),
-        F.lit(None).cast("double").alias("total_outstanding_balance"),
-        F.lit(None).cast("boolean").alias("is_malformed"),
-    )
-    lines = report_lines(reports).select(
-        "account_key",
-        "source_path",
-        "report_number",
-        F.lit(True).alias("is_line"),
-        "user_uuid",
-        F.col("scores").cast("array<double>").alias("scores"),
-        "number_of_active_accounts",
-        "total_outstanding_balance",
-        "is_malformed",
-    )
-    return files.unionByName(lines).withColumn("rank", newness(F.col("report_number"), F.col("source_path")))
-
-
-def newness(number: Column, path: Column) -> Column:
-    """A text that sorts newer files first: numbered ones, higher numbers, then smaller paths.
-
-    It is made by Spark, so that every whole number keeps all its digits;
-    pandas would turn numbers beside missing ones into floats.
-    """
-    below_highest = F.lpad((F.lit(2**63 - 1) - number).cast("string"), 19, "0")
-    return F.concat(F.coalesce(below_highest, F.lit("unnumbered")), F.lit("/"), path)
-
-
-def _line_record(row) -> dict:
-    scores = row.scores
-    return {
-        "user_uuid": None if pd.isna(row.user_uuid) else row.user_uuid,
-        "scores": [] if scores is None else [float(x) for x in scores],
-        "active": None if pd.isna(row.number_of_active_accounts) else int(row.number_of_active_accounts),
-        "balance": None if pd.isna(row.total_outstanding_balance) else float(row.total_outstanding_balance),
-        "malformed": bool(row.is_malformed),
-    }
-
-
-def _all_scores(lines: list[dict]) -> list[float]:
-    return [s for line in lines for s in line["scores"]]
-
-
-def track_latest(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        best, path, lines_text, version = state.get
-        lines = json.loads(lines_text)
-    else:
-        best, path, lines, version = None, None, [], 0
-    before_path, before_scores = path, _all_scores(lines)
-    changed = False
-
-    for pdf in batches:
-        candidate = pdf["rank"].min()
-        if best is None or candidate < best:
-            best = candidate
-            path = candidate.split("/", 1)[1]
-            lines = []
-            changed = True
-        mine = pdf[(pdf["source_path"] == path) & pdf["is_line"]]
-        if len(mine):
-            lines.extend(_line_record(r) for r in mine.itertuples(index=False))
-            changed = True
-
-    if not changed:
-        return
-    version += 1
-    state.update((best, path, json.dumps(lines), version))
-    after_scores = _all_scores(lines)
-    removed = before_scores if before_path != path else []
-    added = after_scores if before_path != path else after_scores[len(before_scores):]
-    account_key = key[0]
-    rows = [
-        {
-            "account_key": account_key, "source_path": path, "version": version,
-            "line_index": -1,
-            "user_uuid": None, "scores": None, "number_of_active_accounts": None,
-            "total_outstanding_balance": None, "is_malformed": None,
-            "removed_scores": removed, "added_scores": added,
-        }
-    ]
-    for i, line in enumerate(lines):
-        rows.append(
-            {
-                "account_key": account_key, "source_path": path, "version": version,
-                "line_index": i,
-                "user_uuid": line["user_uuid"], "scores": line["scores"],
-                "number_of_active_accounts": line["active"], "total_outstanding_balance": line["balance"],
-                "is_malformed": line["malformed"], "removed_scores": None, "added_scores": None,
-            }
-        )
-    out = pd.DataFrame(rows, columns=CHANGE_SCHEMA.fieldNames())
-    out["version"] = out["version"].astype("int64")
-    out["line_index"] = out["line_index"].astype("int32")
-    out["number_of_active_accounts"] = out["number_of_active_accounts"].astype("Int32")
-    yield out
+def _latest_files(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows.where(F.col("event") == FILE), "account_key", "report_number", "source_path")
+
 
+class LatestLinesLog(LogSink):
+    """Landing events without those of report files that a newer one outranks."""
 
-# Ship this module's code with the tracker so Python workers need not have
-# the package installed (it is small and only depends on pandas).
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    def __init__(self, spark: SparkSession, path: str, compact_every: int | None = 50):
+        super().__init__(spark, path, EVENTS, compact_every)
 
+    def current(self, rows: DataFrame) -> DataFrame:
+        order = version_order("report_number", "source_path")
+        best = _latest_files(rows).select("account_key", order.alias("_best"))
+        lines = (
+            rows.where(F.col("event") == LINE)
+            .join(best, "account_key", "left")
+            .where(F.col("_best").isNull() | (order <= F.col("_best")))
+            .drop("_best")
+        )
+        files = (
+            rows.where(F.col("event") == FILE)
+            .join(best.select(F.col("_best.source_path").alias("source_path")), "source_path", "left_semi")
+            .dropDuplicates(["source_path"])
+        )
+        accounts = rows.where(F.col("event") == ACCOUNT)
+        return files.unionByName(lines).unionByName(accounts)
 
-def latest_changes(events: DataFrame, mode: str = "update") -> DataFrame:
-    """Per changed account key, its versioned latest-file marker and lines (``CHANGE_SCHEMA``).
+    def latest_lines(self) -> DataFrame:
+        """Lines of each account's latest listed file, malformed ones included."""
+        rows = self.rows()
+        return rows.where(F.col("event") == LINE).join(_latest_files(rows).select("source_path"), "source_path", "left_semi")
 
-    The rows are change events, so ``mode`` may be ``append`` (for a file
-    sink) as well as ``update``.
-    """
-    return events.groupBy("account_key").applyInPandasWithState(
-        track_latest, CHANGE_SCHEMA, _STATE_SCHEMA, mode, GroupStateTimeout.NoTimeout
-    )
+    def accounts(self) -> DataFrame:
+        return self.rows().where(F.col("event") == ACCOUNT).select("uuid", "employment_status", "bank_name")

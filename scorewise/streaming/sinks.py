@@ -8,9 +8,10 @@ checkpoint this gives each result exactly-once contents.
 * ``SnapshotSink`` keeps whole small results (a global average, a few status
   counts, running range counts); readers take the newest complete batch,
   and folders older than the last two this sink wrote are removed.
-* ``ChangeLogSink`` keeps rows keyed by some columns; readers take, per key,
-  the rows of the newest batch that wrote that key, and older batches are
-  folded into a base folder now and then.
+* ``LogSink`` keeps the rows of every batch and folds them into a base folder
+  now and then, leaving out those that later rows have replaced.
+* ``ChangeLogSink`` is such a log of rows keyed by some columns; readers take,
+  per key, the rows of the newest batch that wrote that key.
 """
 
 from __future__ import annotations
@@ -63,8 +64,8 @@ class SnapshotSink(_Sink):
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/batch={done[-1]}")
 
 
-class ChangeLogSink(_Sink):
-    """Keyed rows; the newest batch that wrote a key holds its current rows.
+class LogSink(_Sink):
+    """Rows of all batches; ``current`` says which of them later rows haven't replaced.
 
     Every ``compact_every`` batches the current rows are folded into a base
     folder ``base=<id>`` (keeping each row's batch number), and readers
@@ -73,14 +74,14 @@ class ChangeLogSink(_Sink):
     so the number of folders a read lists stays bounded.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], compact_every: int | None = 50
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, compact_every: int | None = 50):
         super().__init__(spark, path, schema)
-        self.key = list(key)
         self.compact_every = compact_every
         self._written: list[str] = []
 
+    def current(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         super().write(df, batch_id)
         self._written.append(f"batch={batch_id}")
@@ -95,7 +96,8 @@ class ChangeLogSink(_Sink):
         ]
         return max(ids) if ids else None
 
-    def _rows(self) -> DataFrame:
+    def rows(self) -> DataFrame:
+        """Rows of the newest base and of the batches after it, with their ``batch``."""
         full = StructType([*self.schema.fields, StructField("batch", LongType())])
         base = self._base()
         later = [b for b in _complete_batches(self.spark, self.path) if base is None or b > base]
@@ -109,18 +111,28 @@ class ChangeLogSink(_Sink):
             return self.spark.createDataFrame([], full)
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
-    def read(self, with_batch: bool = False) -> DataFrame:
-        """Per key, the rows written by the newest batch that wrote it."""
-        rows = self._rows()
-        newest = rows.groupBy(*self.key).agg(F.max("batch").alias("_newest"))
-        current = rows.join(newest, self.key, "inner").where(F.col("batch") == F.col("_newest")).drop("_newest")
-        return current if with_batch else current.drop("batch")
+    def read(self) -> DataFrame:
+        return self.current(self.rows()).drop("batch")
 
     def compact(self, upto: int) -> None:
         """Fold everything up to batch ``upto`` into ``base=<upto>``."""
-        current = self.read(with_batch=True).where(F.col("batch") <= upto)
+        current = self.current(self.rows().where(F.col("batch") <= upto))
         current.write.mode("overwrite").parquet(f"{self.path}/base={upto}")
         covered = [n for n in self._written if int(n.split("=")[1]) <= upto and n != f"base={upto}"]
         for name in covered:
             fs.remove_folder(self.spark, f"{self.path}/{name}")
         self._written = [n for n in self._written if n not in covered] + [f"base={upto}"]
+
+
+class ChangeLogSink(LogSink):
+    """Keyed rows; the newest batch that wrote a key holds its current rows."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], compact_every: int | None = 50
+    ):
+        super().__init__(spark, path, schema, compact_every)
+        self.key = list(key)
+
+    def current(self, rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy(*self.key).agg(F.max("batch").alias("_newest"))
+        return rows.join(newest, self.key, "inner").where(F.col("batch") == F.col("_newest")).drop("_newest")

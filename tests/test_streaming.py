@@ -8,9 +8,10 @@ import pytest
 
 from builders import Tree, account_doc, report_doc, rows
 from scorewise.plans import insights
-from scorewise.plans.reports import latest_report_files
+from scorewise.plans.reports import latest_lines, latest_report_files
 from scorewise.streaming import insights as streams
 from scorewise.streaming.feeds import table_stream
+from scorewise.streaming.latest import LatestLinesLog, landing_events
 
 
 def _arrivals() -> list[Tree]:
@@ -118,7 +119,7 @@ def test_long_file_numbers_compare_exactly(spark, tmp_path):
     tables = tree.tables(spark)
     for feed in ("landed_files", "reports"):
         getattr(tables, feed).coalesce(1).write.parquet(f"{tmp_path}/{feed}/batch-0")
-    job = streams.ScoreRangesStream(spark, f"{tmp_path}/out", f"{tmp_path}/checkpoint", state_partitions=2)
+    job = streams.ScoreRangesStream(spark, f"{tmp_path}/out", f"{tmp_path}/checkpoint")
     listing, reports = (table_stream(spark, f"{tmp_path}/{feed}/batch-*", getattr(tables, feed).schema) for feed in ("landed_files", "reports"))
     job.start(listing, reports).awaitTermination()
     assert [r.score_range for r in job.read().where("number_of_elements > 0").collect()] == ["[201-250]"]
@@ -138,6 +139,35 @@ def test_enriched_stream(spark, staged):
     assert sorted(r[0] for r in got) == ["a", "a", "a", "a", "b", "c"]
 
 
+def test_outranked_lines_leave_the_log(spark, staged, tmp_path):
+    """Folding in every batch gives the same rows and keeps no line of an older file."""
+    _, batches, everything = staged
+    log = LatestLinesLog(spark, str(tmp_path / "log"), compact_every=1)
+    for i, t in enumerate([*batches, batches[0]]):  # the first files are listed and read once more
+        reports = t.reports if i < len(batches) else t.reports.limit(0)
+        accounts = t.accounts if i < len(batches) else t.accounts.limit(0)
+        log.write(landing_events(t.landed_files, reports, accounts), i)
+    assert rows(log.latest_lines().select("source_path", "is_malformed")) == rows(
+        latest_lines(everything.reports, everything.landed_files).select("source_path", "is_malformed")
+    )
+    kept = {r.source_path for r in log.rows().where("event = 'line'").collect()}
+    assert kept == {"reports/d1/a/10.json", "reports/d2/c/1.json", "reports/d3/b/5.json"}
+
+
+def test_lines_read_before_their_file_is_listed_are_kept(spark, tmp_path):
+    tree = Tree()
+    tree.add("reports/d/a/1.json", [report_doc("a", ["120"], "1", "1")])
+    tree.add("reports/d/a/2.json", [report_doc("a", ["220"], "1", "1")])
+    t = tree.tables(spark)
+    older = t.landed_files.where("path like '%/1.json'")
+    log = LatestLinesLog(spark, str(tmp_path / "log"), compact_every=1)
+    log.write(landing_events(older, t.reports), 0)
+    log.write(landing_events(older, t.reports.limit(0)), 1)
+    assert [r.scores for r in log.latest_lines().collect()] == [[120.0]]
+    log.write(landing_events(t.landed_files, t.reports.limit(0)), 2)
+    assert [r.scores for r in log.latest_lines().collect()] == [[220.0]]
+
+
 def test_change_log_compaction_keeps_the_newest_rows_per_key(spark, tmp_path):
     from scorewise.streaming.sinks import ChangeLogSink
 

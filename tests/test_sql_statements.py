@@ -13,7 +13,7 @@ import os
 import duckdb
 import pytest
 
-from scorewise.plans import files, history, incremental, ingest, insights, job, quality, upsert
+from scorewise.plans import files, history, incremental, ingest, insights, job, people, quality, upsert
 
 CASES = {
     "average_score": (insights.run_average_score, insights.AVERAGE_SCORE_SQL),
@@ -41,6 +41,8 @@ CASES = {
     "score_range_moves": (insights.run_score_range_moves, insights.SCORE_RANGE_MOVES_SQL),
     "account_history": (history.run_account_history, history.ACCOUNT_HISTORY_SQL),
     "score_after_status_change": (history.run_score_after_status_change, history.SCORE_AFTER_STATUS_CHANGE_SQL),
+    "score_standing": (people.run_score_standing, people.SCORE_STANDING_SQL),
+    "linked_accounts": (people.run_linked_accounts, people.LINKED_ACCOUNTS_SQL),
     "landing_reconciliation": (files.run_landing_reconciliation, files.LANDING_RECONCILIATION_SQL),
     "file_manifest": (files.run_file_manifest, files.FILE_MANIFEST_SQL),
     "ignored_files": (files.run_ignored_files, files.IGNORED_FILES_SQL),

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scorewise.functions.paths import file_name, parent_folder
 from scorewise.plans.job import read_insights, run_over_tables
 from scorewise.schemas import CORRUPT_RECORD
 from scorewise.sources import fs
@@ -21,6 +20,10 @@ from scorewise.workspace import new_folder
 
 PERSONAL_FIELDS = ("emails", "phones", "legacy", "user.id", "user.name", "user.date_of_birth", "user.address_history")
 
+# What stands before, in and after the part of a path that names an account.
+_DOCUMENT = r"(?s)^(accounts/(?:.*/)?)([^/]*?)((?:\.[^./]*)?)$"
+_REPORT = r"(?s)^(reports/(?:.*/)?)([^/]+)(/[^/]*)$"
+
 
 class Pseudonyms:
     """Keyed hashes of account keys.
@@ -41,27 +44,25 @@ class Pseudonyms:
 
     def in_path(self, path: Column) -> Column:
         """The path with the account it names replaced: a report's folder, an account document's file name."""
-        name = file_name(path)
-        suffix = F.when(name.contains("."), F.concat(F.lit("."), F.substring_index(name, ".", -1))).otherwise(F.lit(""))
-        stem = F.left(name, F.length(name) - F.length(suffix))
-        above_file = F.left(path, F.length(path) - F.length(name))
-        folder = parent_folder(path)
-        above_folder = F.left(path, F.length(path) - F.length(name) - F.length(folder) - 1)
-        return (
-            F.when(path.startswith("accounts/"), F.concat(above_file, self.of(stem), suffix))
-            .when(path.rlike("^reports/.*/"), F.concat(above_folder, self.of(folder), F.lit("/"), name))
-            .otherwise(path)
-        )
-
-
-def _emptied(account: Column, fields: StructType) -> Column:
-    for path in PERSONAL_FIELDS:
-        dtype = fields
-        for step in path.split("."):
-            dtype = dtype[step].dataType if isinstance(dtype, StructType) and step in dtype.fieldNames() else None
-        if dtype is not None:
-            account = account.withField(path, F.lit(None).cast(dtype))
-    return account
+        above, key, below = (F.concat(F.regexp_extract(path, _DOCUMENT, i), F.regexp_extract(path, _REPORT, i)) for i in (1, 2, 3))
+        return F.when(above != "", F.concat(above, self.of(key), below)).otherwise(path)
+
+
+def _emptied(record: Column, dtype: StructType, below: str = "") -> Column:
+    """The record with its personal fields set to null.
+
+    It is put together anew: a chain of ``withField`` calls reads the record
+    once per field at every level, which is more code than Spark compiles.
+    """
+    fields = []
+    for field in dtype.fields:
+        path, value = below + field.name, record[field.name]
+        if path in PERSONAL_FIELDS:
+            value = F.lit(None).cast(field.dataType)
+        elif any(p.startswith(f"{path}.") for p in PERSONAL_FIELDS):
+            value = _emptied(value, field.dataType, f"{path}.")
+        fields.append(value.alias(field.name))
+    return F.when(record.isNotNull(), F.struct(*fields))
 
 
 def pseudonymised(tables: Tables, secret: str) -> Tables:

@@ -62,7 +62,7 @@ def landing_listing_stream(
 
 def table_stream(
     spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None,
-    max_bytes_per_trigger: str | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """Rows of Parquet files arriving in the folders matched by ``path``.
 

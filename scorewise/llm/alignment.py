@@ -7,7 +7,9 @@ begins. Within a group, every two tokens whose ranges overlap are linked.
 
 Each link is then judged by the whole corpus: in how many documents are the
 two token ids linked, and is that the most for the first one's id? Texts are
-taken in slices, and a slice asks for each of its distinct links once.
+taken in slices, and a slice asks for each of its distinct links once. In
+between, each text is a row of its own: Spark reads thousands of rows at a
+time, so a row must not hold a whole slice.
 """
 
 from __future__ import annotations
@@ -20,15 +22,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import LongType, StructField, StructType, _parse_datatype_string
 
 from scorewise.llm.bpe import PATTERN
-from scorewise.llm.texts import gathered, parts, short_batches
+from scorewise.llm.texts import extended, gathered, parts, release_memory, short_batches
 from scorewise.sources.tables import read_table
 from scorewise.workspace import new_folder
 
@@ -163,33 +166,37 @@ class Slice:
         self.counts.append(np.stack([found.n_a, found.n_b, found.n_groups, np.bincount(found.text, minlength=len(found.groups))], axis=1))
         self.texts += len(found.groups)
 
-    def row(self, number: int, id: pa.Array) -> pa.RecordBatch:
-        pairs, place = np.unique(np.concatenate(self.pairs), return_inverse=True)
-        at, text = place[np.concatenate(self.at)], np.concatenate(self.text)
-        counts = np.concatenate(self.counts)
-        groups = pa.array([g for own in self.groups for g in own], pa.string())
-        texts = pa.StructArray.from_arrays([id, *(pa.array(c) for c in counts.T), groups], names=["doc_id", *_COUNTS, "groups"])
+    def rows(self, number: int, id: pa.Array) -> pa.RecordBatch:
+        """One row per text. A link is a place in the slice's list of pairs; the first text that holds a pair carries it."""
+        pairs, first, place = np.unique(np.concatenate(self.pairs)[np.concatenate(self.at)], return_index=True, return_inverse=True)
+        text, order = np.concatenate(self.text), np.argsort(first)
+        links = np.argsort(order)[place]
+        held, carried = (np.searchsorted(own, np.arange(self.texts + 1)).astype(np.int32) for own in (text, text[first[order]]))
         lists = {
-            "texts": texts,
-            "pairs": pa.array(pairs),
-            "holding": pa.array(np.bincount(at, minlength=len(pairs))),
-            "links": pa.array(at.astype(np.int32)),
-            "times": pa.array(np.concatenate(self.times).astype(np.int32)),
-            "ends": pa.array(np.searchsorted(text, np.arange(1, self.texts + 1)).astype(np.int32)),
+            "links": (held, links.astype(np.int32)),
+            "times": (held, np.concatenate(self.times).astype(np.int32)),
+            "pairs": (carried, pairs[order]),
+            "holding": (carried, np.bincount(links, minlength=len(pairs))),
         }
-        columns = [pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own) for own in lists.values()]
-        return pa.RecordBatch.from_arrays([pa.array([number], pa.int64()), *columns], names=["slice", *lists])
+        columns = {
+            "slice": pa.array(np.full(self.texts, number, np.int64)),
+            "doc_id": id,
+            **dict(zip(_COUNTS, map(pa.array, np.concatenate(self.counts).T))),
+            "groups": pa.array([g for own in self.groups for g in own], pa.string()),
+            "start": pa.array(carried[:-1]),
+            **{name: pa.ListArray.from_arrays(pa.array(ends), pa.array(own)) for name, (ends, own) in lists.items()},
+        }
+        return pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
 
 
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
 def _slices(rows: DataFrame, first: bytes, second: bytes, digest: bool) -> DataFrame:
-    """One row per slice of texts: their tokens' counts and groups, and the links they hold."""
+    """One row per text: its slice, its tokens' counts and groups, and the links it holds."""
     short_batches(rows.sparkSession)
-    texts = StructType([rows.schema["doc_id"], *_parse_datatype_string(", ".join(f"{c} long" for c in _COUNTS) + ", groups string")])
-    schema = _parse_datatype_string("slice long, pairs array<long>, holding array<long>, links array<int>, times array<int>, ends array<int>")
-    schema = StructType([schema[0], StructField("texts", ArrayType(texts)), *schema[1:]])
+    more = ", ".join(f"{c} long" for c in _COUNTS) + ", groups string, start int, links array<int>, times array<int>, pairs array<long>, holding array<long>"
+    schema = StructType([StructField("slice", LongType()), rows.schema["doc_id"], *_parse_datatype_string(more)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, number = None, TaskContext.get().partitionId() << 32
@@ -201,8 +208,9 @@ def _slices(rows: DataFrame, first: bytes, second: bytes, digest: bool) -> DataF
                 if digest:
                     found.groups = [g and hashlib.sha256(g.encode()).hexdigest() for g in found.groups]
                 held.add(found)
-            yield held.row(number, batch.column("doc_id"))
+            yield held.rows(number, batch.column("doc_id"))
             number += 1
+        release_memory()
 
     return rows.mapInArrow(run, schema)
 
@@ -229,25 +237,28 @@ def align(docs: DataFrame, first: bytes, second: bytes, id: str = "doc_id", text
     folder = new_folder(spark, "alignment")
     _slices(docs.select(docs[id].alias("doc_id"), docs[text].alias("text")), first, second, digest).write.parquet(folder)
     slices = spark.read.parquet(folder)
-    asked = slices.select("slice", F.posexplode(F.arrays_zip("pairs", "holding")).alias("at", "link")).select("slice", "at", "link.*")
+    asked = slices.select("slice", "start", F.posexplode(F.arrays_zip("pairs", "holding")).alias("at", "link"))
+    asked = asked.select("slice", (F.col("start") + F.col("at")).alias("at"), "link.*")
     counts = asked.groupBy("pairs").agg(F.sum("holding").alias("count"))
     most = F.max("count").over(Window.partitionBy(F.shiftright("pairs", 32)))
     answers = asked.join(counts.withColumn("best", F.col("count") == most), "pairs").select("slice", "at", "count", "best")
-    fields = slices.schema["texts"].dataType.elementType
-    result = StructType([*fields, *_parse_datatype_string("n_best long, count_sum long")])
+    kept = ["doc_id", *_COUNTS, "groups"]
+    result = extended(slices.select(*kept).schema, "n_best long, count_sum long")
 
     def judge(own: pa.Table, answers: pa.Table) -> pa.Table:
-        texts, links, times, ends = (own.column(c).combine_chunks().flatten() for c in ("texts", "links", "times", "ends"))
+        own = own.combine_chunks()
+        links, times = (own.column(c).combine_chunks().flatten().to_numpy() for c in ("links", "times"))
+        ends = np.cumsum(pc.list_value_length(own.column("links")).to_numpy())
         judged = np.zeros((answers.num_rows, 2), np.int64)
         at = answers.column("at").to_numpy()
         judged[at, 0] = answers.column("best").to_numpy()
         judged[at, 1] = answers.column("count").to_numpy()
         sums = np.zeros((len(links) + 1, 2), np.int64)
-        np.cumsum(judged[links.to_numpy()] * times.to_numpy()[:, None], axis=0, out=sums[1:])
-        found = np.diff(sums[ends.to_numpy()], axis=0, prepend=0)
-        return pa.table([*texts.flatten(), pa.array(found[:, 0]), pa.array(found[:, 1])], names=result.names)
+        np.cumsum(judged[links] * times[:, None], axis=0, out=sums[1:])
+        found = np.diff(sums[ends], axis=0, prepend=0)
+        return pa.table([*own.select(kept).columns, pa.array(found[:, 0]), pa.array(found[:, 1])], names=result.names)
 
-    own = spark.read.parquet(folder).select("slice", "texts", "links", "times", "ends")
+    own = spark.read.parquet(folder).select("slice", *kept, "links", "times")
     return own.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(judge, result)
 
 

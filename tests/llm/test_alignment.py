@@ -10,7 +10,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from scorewise.llm.alignment import align
+from scorewise.llm.alignment import _slices, align
 
 SCHEMA = "doc_id long, text string, groups string, n_a int, slice string"
 
@@ -65,3 +65,14 @@ def test_alignment_matches_bytes(spark, files):
     assert Counter((r.doc_id, r.n_a, r.n_b, r.n_groups, r.n_links, r.n_best, r.count_sum, r.groups) for r in found) == expected(rows, files)
     assert align(documents.limit(0), *contents).count() == 0
     assert [tuple(r)[1:] for r in align(documents.where("text = ''"), *contents).collect()] == [(0, 0, 0, 0, "", 0, 0)]
+
+
+def test_no_row_in_between_holds_more_than_one_text(spark, files):
+    contents = [open(f, "rb").read() for f in files]
+    # texts made up for the test
+    texts = spark.createDataFrame([(i, f"the {i} end of line {i % 7}") for i in range(300)], "doc_id long, text string").coalesce(1)
+    found = _slices(texts, *contents, digest=True).collect()
+    assert sorted(r.doc_id for r in found) == list(range(300))
+    assert {r.slice for r in found} == {0}
+    assert all(len(r.pairs) <= len(r.links) <= r.n_links for r in found)
+    assert sum(len(r.pairs) for r in found) == len({p for r in found for p in r.pairs})

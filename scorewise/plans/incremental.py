@@ -8,8 +8,11 @@ every listed file, the results equal one batch run over the same files.
 
 State, under ``<state>/``, one folder per run ``run=<r>``:
 
+* ``taken``         the paths of the files taken in that run;
 * ``accounts``      account rows of the files taken in that run;
 * ``scores``        one row: sum and count of the readable scores taken;
+* ``new_lines``     the typed lines of the files taken in that run, read from
+  the report tree in one pass; those of outranked files keep only their scores;
 * ``latest``        the latest report file per account key after that run;
 * ``latest_lines``  the typed lines of those latest files;
 * ``progress``      one row: the watermark and file count, written last.
@@ -36,15 +39,15 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampNTZType,
 )
 
+from scorewise.functions.paths import is_report_file, parent_folder, report_number
 from scorewise.functions.times import wall_clock_literal
 from scorewise.operators.histogram import dense_histogram
 from scorewise.operators.latest import latest_per_key
 from scorewise.plans.insights import RANGE_WIDTH, account_rows, employment_counts, enrich_rows
 from scorewise.plans.job import Insights, read_insights, write_insights
-from scorewise.plans.reports import report_files, report_lines, scores_of
+from scorewise.plans.reports import report_lines
 from scorewise.sources import fs
 from scorewise.sources.tables import Tables, load_tables
 from scorewise.workspace import new_folder
@@ -68,9 +71,7 @@ _LINES = StructType(
         StructField("is_malformed", BooleanType()),
     ]
 )
-_TAKEN = StructType(
-    [StructField("path", StringType()), StructField("size_bytes", LongType()), StructField("modified_at", TimestampNTZType())]
-)
+_TAKEN = StructType([StructField("path", StringType())])
 
 
 class IncrementalInsights:
@@ -118,30 +119,37 @@ class IncrementalInsights:
         files = tables.landed_files.join(seen, "path", "left_anti")
         if until is not None:
             files = files.where(F.col("modified_at") <= wall_clock_literal(until))
-        files.write.mode("overwrite").parquet(self._part("taken", run))
-        files = self._read("taken", _TAKEN, run)
-        taken = files.select("path")
+        files.select("path").write.mode("overwrite").parquet(self._part("taken", run))
+        taken = self._read("taken", _TAKEN, run)
 
         new_accounts = tables.accounts.join(taken, tables.accounts["source_path"] == taken["path"], "left_semi")
         account_rows(new_accounts).write.mode("overwrite").parquet(self._part("accounts", run))
 
-        new_reports = tables.reports.join(taken, tables.reports["source_path"] == taken["path"], "left_semi")
-        scores_of(new_reports).agg(
-            F.coalesce(F.sum("score"), F.lit(0.0)).alias("score_sum"), F.count("score").alias("score_count")
-        ).write.mode("overwrite").parquet(self._part("scores", run))
-
-        candidates = report_files(files).select("account_key", F.col("path").alias("source_path"), "report_number")
+        candidates = taken.where(is_report_file("path")).select(
+            parent_folder("path").alias("account_key"), F.col("path").alias("source_path"), report_number("path").alias("report_number")
+        )
         latest = latest_per_key(
             self._read("latest", _LATEST, last).unionByName(candidates), "account_key", "report_number", "source_path"
         )
         latest.write.mode("overwrite").parquet(self._part("latest", run))
         latest = self._read("latest", _LATEST, run).select("source_path")
 
+        lines = report_lines(tables.reports).select(*_LINES.fieldNames())
+        lines = lines.join(taken.withColumnRenamed("path", "source_path"), "source_path", "left_semi")
+        lines = lines.join(latest.withColumn("is_latest", F.lit(True)), "source_path", "left")
+        others = [F.when(F.col("is_latest"), F.col(c)).alias(c) for c in _LINES.fieldNames() if c != "scores"]
+        lines.select("is_latest", "scores", *others).write.mode("overwrite").parquet(self._part("new_lines", run))
+        lines = self._read("new_lines", StructType([*_LINES, StructField("is_latest", BooleanType())]), run)
+
+        lines.select(F.explode("scores").alias("score")).agg(
+            F.coalesce(F.sum("score"), F.lit(0.0)).alias("score_sum"), F.count("score").alias("score_count")
+        ).write.mode("overwrite").parquet(self._part("scores", run))
+
         kept = self._read("latest_lines", _LINES, last).join(latest, "source_path", "left_semi")
-        fresh = report_lines(new_reports).select(*_LINES.fieldNames()).join(latest, "source_path", "left_semi")
+        fresh = lines.where(F.col("is_latest")).drop("is_latest")
         kept.unionByName(fresh).write.mode("overwrite").parquet(self._part("latest_lines", run))
 
-        files.agg(F.count(F.lit(1)).alias("files")).write.mode("overwrite").parquet(self._part("progress", run))
+        taken.agg(F.count(F.lit(1)).alias("files")).write.mode("overwrite").parquet(self._part("progress", run))
 
         write_insights(self.insights(run), self.output)
         return run

@@ -43,6 +43,17 @@ def test_a_file_landing_at_the_same_instant_with_a_smaller_path_is_taken(spark,
     assert average.value == 400.0
 
 
+def test_one_pass_over_new_lines_keeps_only_the_scores_of_outranked_files(spark, scratch):
+    tree = Tree()
+    tree.add("reports/d/a/1.json", [report_doc("a", ["300"])])
+    tree.add("reports/d/a/2.json", [report_doc("a", ["500"])])
+    os.makedirs(out := os.path.join(scratch, "out"))
+    run = IncrementalInsights(spark, os.path.join(scratch, "state"), out).run(tree.tables(spark))
+    lines = spark.read.parquet(os.path.join(scratch, "state", "new_lines", f"run={run}"))
+    assert sorted((r.scores[0], r.source_path, r.user_uuid) for r in lines.collect()) == [(300.0, None, None), (500.0, "reports/d/a/2.json", "a")]
+    assert job.read_insights(spark, out).where("result = 'average_score'").first().value == 400.0
+
+
 def test_an_average_without_scores_is_a_null_row(spark, scratch):
     tree = Tree()
     tree.add("reports/d/a/1.json", [report_doc("a", ["none"])])

@@ -21,12 +21,12 @@ from pyspark.sql.types import (
     BooleanType,
     DoubleType,
     IntegerType,
-    LongType,
     StringType,
     StructField,
     StructType,
 )
 
+from scorewise.functions.paths import parent_folder, report_number
 from scorewise.operators.latest import latest_per_key, version_order
 from scorewise.plans.insights import account_rows
 from scorewise.plans.reports import report_files, report_lines
@@ -37,9 +37,7 @@ FILE, LINE, ACCOUNT = "file", "line", "account"
 EVENTS = StructType(
     [
         StructField("event", StringType()),
-        StructField("account_key", StringType()),
         StructField("source_path", StringType()),
-        StructField("report_number", LongType()),
         StructField("user_uuid", StringType()),
         StructField("scores", ArrayType(DoubleType())),
         StructField("number_of_active_accounts", IntegerType()),
@@ -78,6 +76,12 @@ class LatestLinesLog(LogSink):
     def __init__(self, spark: SparkSession, path: str, compact_every: int | None = 50):
         super().__init__(spark, path, EVENTS, compact_every)
 
+    def rows(self) -> DataFrame:
+        """Logged events with the account key and report number, which are read from the path instead of stored beside it."""
+        return super().rows().withColumns(
+            {"account_key": parent_folder("source_path"), "report_number": report_number("source_path")}
+        )
+
     def current(self, rows: DataFrame) -> DataFrame:
         order = version_order("report_number", "source_path")
         best = _latest_files(rows).select("account_key", order.alias("_best"))

@@ -33,6 +33,10 @@ def _complete_batches(spark: SparkSession, path: str) -> list[int]:
     return sorted(ids)
 
 
+# Ids and paths, most of what is stored, take little more than half the room that Spark's default codec needs.
+CODEC = "zstd"
+
+
 class _Sink:
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
@@ -40,7 +44,8 @@ class _Sink:
         self.schema = schema
 
     def write(self, df: DataFrame, batch_id: int) -> None:
-        df.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
+        rows = df.select(*self.schema.fieldNames())
+        rows.write.mode("overwrite").option("compression", CODEC).parquet(f"{self.path}/batch={batch_id}")
 
 
 class SnapshotSink(_Sink):
@@ -117,7 +122,8 @@ class LogSink(_Sink):
     def compact(self, upto: int) -> None:
         """Fold everything up to batch ``upto`` into ``base=<upto>``."""
         current = self.current(self.rows().where(F.col("batch") <= upto))
-        current.write.mode("overwrite").parquet(f"{self.path}/base={upto}")
+        stored = current.select(*self.schema.fieldNames(), "batch")
+        stored.write.mode("overwrite").option("compression", CODEC).parquet(f"{self.path}/base={upto}")
         covered = [n for n in self._written if int(n.split("=")[1]) <= upto and n != f"base={upto}"]
         for name in covered:
             fs.remove_folder(self.spark, f"{self.path}/{name}")

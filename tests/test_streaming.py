@@ -154,6 +154,19 @@ def test_outranked_lines_leave_the_log(spark, staged, tmp_path):
     assert kept == {"reports/d1/a/10.json", "reports/d2/c/1.json", "reports/d3/b/5.json"}
 
 
+def test_log_stores_each_path_once(spark, staged, tmp_path):
+    """Account key and report number are part of the path, in batches and in the folded base alike."""
+    _, (first, second, _), _ = staged
+    log = LatestLinesLog(spark, str(tmp_path / "log"), compact_every=1)
+    log.write(landing_events(first.landed_files, first.reports, first.accounts), 0)
+    stored = spark.read.parquet(str(tmp_path / "log" / "batch=0")).columns
+    assert "source_path" in stored and not {"account_key", "report_number"} & set(stored)
+    log.write(landing_events(second.landed_files, second.reports, second.accounts), 1)
+    assert spark.read.parquet(str(tmp_path / "log" / "base=1")).columns == [*stored, "batch"]
+    files = log.rows().where("event = 'file'").select("account_key", "report_number")
+    assert rows(files) == [("a", 10), ("b", 2), ("c", 1)]
+
+
 def test_lines_read_before_their_file_is_listed_are_kept(spark, tmp_path):
     tree = Tree()
     tree.add("reports/d/a/1.json", [report_doc("a", ["120"], "1", "1")])
